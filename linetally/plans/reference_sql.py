@@ -2,8 +2,8 @@
 
 Each ``sql/<name>.sql`` file states, in plain SQL over the landing tables
 registered as views, what the function of the same name in ``plans``
-returns.  ``{visible_corpus}`` and ``{flowlog_parsed}`` expand to the shared
-input steps in ``sql/_visible_corpus.sql`` and ``sql/_flowlog_parsed.sql``.
+returns.  ``{visible_corpus}``, ``{flowlog_parsed}`` and ``{counts_parsed}``
+expand to the shared input steps in the ``sql/_*.sql`` files.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def reference_sql(name: str) -> str:
         text = text.replace("{visible_corpus}", _read("_visible_corpus"))
     if "{flowlog_parsed}" in text:
         text = text.replace("{flowlog_parsed}", _read("_flowlog_parsed"))
+    if "{counts_parsed}" in text:
+        text = text.replace("{counts_parsed}", _read("_counts_parsed"))
     return text
 
 

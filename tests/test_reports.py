@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, tables_dir
-from linetally.plans import corpus, traffic
+from linetally.plans import corpus, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
 
 REPORTS = {
@@ -28,6 +28,18 @@ REPORTS = {
     "phone_up_bytes_median": traffic.phone_up_bytes_median,
     "flowlog_records": traffic.flowlog_records,
     "all_sources_phone_totals": traffic.all_sources_phone_totals,
+    "count_output_records": jobs.count_output_records,
+    "count_output_quarantine": jobs.count_output_quarantine,
+    "flowlog_quarantine": jobs.flowlog_quarantine,
+}
+
+# Jobs that write files, with the reference SQL of what they return.
+JOBS = {
+    "corpus_word_counts": jobs.run_corpus_word_count_job,
+    "flowlog_word_counts": jobs.run_flowlog_word_count_job,
+    "flowlog_phone_totals": jobs.run_flow_totals_job,
+    "merged_count_outputs": jobs.run_merge_count_outputs,
+    "all_line_count_lines": jobs.all_line_counts_round_trip,
 }
 
 
@@ -43,6 +55,15 @@ def test_report_matches_reference_sql(spark, name, scale):
     assert_same_rows(actual.collect(), expected)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sql_name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, sql_name, scale):
+    root = tables_dir(scale)
+    actual = JOBS[sql_name](spark, root)
+    expected = duck(root).execute(reference_sql(sql_name)).fetchall()
+    assert_same_rows(actual.collect(), expected)
+
+
 def test_sorted_report_is_in_byte_order(spark):
     rows = traffic.phone_totals_by_phone_order(spark, tables_dir("odd")).collect()
     phones = [r.phone for r in rows if r.phone is not None]
