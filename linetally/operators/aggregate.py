@@ -30,9 +30,13 @@ def sum_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(F.col(key).alias("key")).agg(_sum(value).alias("value"))
 
 
-def field_totals(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Total each of ``measures`` per distinct ``key``: columns (key, *measures)."""
-    return df.groupBy(key).agg(*[_sum(m).alias(m) for m in measures])
+def field_totals(df: DataFrame, key: str | Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Total each of ``measures`` per distinct ``key``: columns (key, *measures).
+
+    ``key`` may name several columns; NULL key values form one group.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(*[_sum(m).alias(m) for m in measures])
 
 
 def count_tokens(tokens: DataFrame, by: Sequence[str] = (), word: str = "word") -> DataFrame:

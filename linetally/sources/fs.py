@@ -58,3 +58,13 @@ def parent_and_name(path: str) -> tuple[str, str]:
     if cut < 0:
         return ".", trimmed
     return trimmed[:cut] or "/", trimmed[cut + 1:]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself in the current run.
+
+    Only for private staging folders; never call it on a path that came from
+    an argument, a setting or the data.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

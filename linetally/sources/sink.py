@@ -72,12 +72,14 @@ def read_kv_text(spark, path: str, value_names: tuple[str, ...] = ("cnt",),
     """Read ``key<TAB>value...`` lines back as typed columns (values as BIGINT).
 
     The key is the text before the first tab, kept as is; an empty value field
-    reads as NULL.
+    reads as NULL.  Columns found from ``name=value`` folder names come first.
     """
     parts = F.split(F.col("value"), "\t", -1)
     cols = [parts.getItem(0).alias(key_name)]
     for i, name in enumerate(value_names, start=1):
         field = parts.getItem(i)
         cols.append(F.when(field != "", field.cast("bigint")).alias(name))
-    return spark.read.text(path).select(*cols)
+    frame = spark.read.text(path)
+    extra = [c for c in frame.columns if c != "value"]
+    return frame.select(*extra, *cols)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, tables_dir
-from linetally.plans import corpus, jobs, traffic
+from linetally.plans import corpus, count_table, daily, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
 
 REPORTS = {
@@ -40,6 +40,9 @@ JOBS = {
     "flowlog_phone_totals": jobs.run_flow_totals_job,
     "merged_count_outputs": jobs.run_merge_count_outputs,
     "all_line_count_lines": jobs.all_line_counts_round_trip,
+    "daily_word_counts": daily.run_daily_word_count,
+    "daily_flow_totals": daily.run_daily_flow_totals,
+    "upserted_word_counts": count_table.run_word_count_upsert,
 }
 
 
