@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck, tables_dir
 from linetally.plans import corpus, count_table, daily, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
+from linetally.streaming import flow_totals, word_count
 
 REPORTS = {
     "all_line_word_counts": corpus.all_line_word_counts,
@@ -45,6 +46,12 @@ JOBS = {
     "upserted_word_counts": count_table.run_word_count_upsert,
 }
 
+# Streams run to completion over the tables, ending with the batch results.
+STREAMS = {
+    "corpus_word_counts": word_count.run_word_count_stream,
+    "flowlog_phone_totals": flow_totals.run_flow_totals_stream,
+}
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORTS))
@@ -67,6 +74,13 @@ def test_job_matches_reference_sql(spark, sql_name, scale):
     assert_same_rows(actual.collect(), expected)
 
 
+@pytest.mark.parametrize("sql_name", sorted(STREAMS))
+def test_stream_ends_with_batch_result(spark, sql_name):
+    root = tables_dir("odd")
+    expected = duck(root).execute(reference_sql(sql_name)).fetchall()
+    assert_same_rows(STREAMS[sql_name](spark, root).collect(), expected)
+
+
 def test_sorted_report_is_in_byte_order(spark):
     rows = traffic.phone_totals_by_phone_order(spark, tables_dir("odd")).collect()
     phones = [r.phone for r in rows if r.phone is not None]
