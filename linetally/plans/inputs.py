@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from linetally.functions.lines import drop_leading_bom
 from linetally.sources.landing import (COUNTS, CORPUS, FLOWLOG, read_table,
-                                       visible_lines)
+                                       visible_files, visible_lines)
+
+
+def input_file_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every visible file of the listing: what a folder read of the landing area takes."""
+    return visible_files(read_table(spark, root, "source_files")).select(
+        "file_id", "path", "dataset", "size_bytes", "modified_at")
 
 
 def corpus_text(spark: SparkSession, root: str) -> DataFrame:

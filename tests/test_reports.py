@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, tables_dir
-from linetally.plans import corpus, count_table, daily, jobs, traffic
+from linetally.plans import corpus, count_table, daily, inputs, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
 from linetally.streaming import flow_totals, word_count
 
 REPORTS = {
+    "visible_file_listing": inputs.input_file_listing,
     "all_line_word_counts": corpus.all_line_word_counts,
     "all_line_tokens": corpus.all_line_tokens,
     "all_line_token_bytes": corpus.all_line_token_bytes,
