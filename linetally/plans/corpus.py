@@ -16,7 +16,8 @@ from linetally.operators.ranking import top_k
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.tokenize import tokenize
 from linetally.plans.inputs import corpus_text
-from linetally.sources.landing import CORPUS, read_table, visible_files, visible_lines
+from linetally.sources.landing import (CORPUS, read_table, spread_small_input, visible_files,
+                                       visible_lines)
 from linetally.sources.text import split_line_breaks
 
 TOP_WORDS = 100
@@ -24,28 +25,33 @@ TOP_WORDS = 100
 
 def all_line_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count every token over every stored corpus line, hidden files and copies included."""
-    return word_count(read_table(spark, root, "text_lines"), "line")
+    return word_count(_all_lines(spark, root), "line")
+
+
+def _all_lines(spark: SparkSession, root: str) -> DataFrame:
+    return spread_small_input(read_table(spark, root, "text_lines"))
 
 
 def all_line_tokens(spark: SparkSession, root: str) -> DataFrame:
     """One row per token of every stored corpus line, with its file_id and byte_offset."""
-    return tokenize(read_table(spark, root, "text_lines"), "line",
+    return tokenize(_all_lines(spark, root), "line",
                     keep=("file_id", "byte_offset"))
 
 
 def all_line_token_bytes(spark: SparkSession, root: str) -> DataFrame:
     """UTF-8 bytes taken by each distinct token over every stored corpus line."""
-    return token_byte_totals(read_table(spark, root, "text_lines"), "line")
+    return token_byte_totals(_all_lines(spark, root), "line")
 
 
 def all_line_token_lengths(spark: SparkSession, root: str) -> DataFrame:
     """(token, UTF-8 length) pairs from a per-line Python mapper over every stored line."""
-    return flat_map_pairs(read_table(spark, root, "text_lines"), "line", token_lengths)
+    return flat_map_pairs(_all_lines(spark, root), "line", token_lengths)
 
 
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Count every token of the ``documents`` table's ``text``."""
-    return word_count(read_table(spark, root, "documents"), "text")
+    documents = read_table(spark, root, "documents").select("text")
+    return word_count(spread_small_input(documents), "text")
 
 
 def corpus_word_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linetally.operators.aggregate import field_totals, word_count
 from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
 from linetally.session import new_work_dir
-from linetally.sources.landing import read_table
+from linetally.sources.landing import read_table, spread_small_input
 from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
 from linetally.sources.text import text_scan
 from linetally.sources.tsv import parse_count_lines, parse_flow_lines
@@ -107,7 +107,7 @@ def all_line_counts_round_trip(spark: SparkSession, root: str) -> DataFrame:
     Returns the written lines in file-name order and then file order, which
     is ascending UTF-8 byte order of the word.
     """
-    counts = word_count(read_table(spark, root, "text_lines"), "line")
+    counts = word_count(spread_small_input(read_table(spark, root, "text_lines")), "line")
     path = new_work_dir(spark, "kv-text")
     kv_text_sink(counts, path, "word", "cnt")
     line = F.col("value")

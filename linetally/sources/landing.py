@@ -27,6 +27,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Inputs below this estimated size are spread over the cores before per-row
+# work (one cheap shuffle).  Larger inputs come from many files and row
+# groups, which the scan already splits across tasks, so they are left alone.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no data is read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Round-robin a small input over the session's cores; return large ones as they are.
+
+    A small table written as a single Parquet row group is read by one task,
+    which then tokenizes everything alone.  Spreading it first lets every
+    core tokenize and pre-aggregate a share.  At large sizes the scan is
+    already parallel and a shuffle of raw text would only cost, so nothing
+    changes there.
+    """
+    spark = df.sparkSession
+    if estimated_bytes(df) > limit:
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
 def visible_files(files: DataFrame, dataset: str | None = None) -> DataFrame:
     """Rows of ``source_files`` a folder read takes, optionally of one dataset."""
     keep = is_visible(F.col("path"))
