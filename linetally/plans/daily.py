@@ -30,6 +30,7 @@ from linetally.sources.tsv import parse_flow_lines
 
 MARKER = "_FILES-"
 DAY = "day"
+BYTES = ("up_bytes", "down_bytes")
 
 # One output of a daily job: (sub-folder, format, frame with a ``day`` column).
 DailyOutput = tuple[str, str, DataFrame]
@@ -147,13 +148,14 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
     files = day_files(read_table(spark, root, "source_files"), FLOWLOG)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        lines = _day_lines(spark, root, "flow_lines", changed)
-        parsed, rejected = parse_flow_lines(lines.drop(DAY))
+        rows = read_table(spark, root, "flow_lines").join(
+            changed.select("file_id"), "file_id", "left_semi")
+        parsed, rejected = parse_flow_lines(rows)
         days = changed.select("file_id", DAY)
-        totals = field_totals(parsed.join(days, "file_id"), [DAY, "phone"],
-                              ("up_bytes", "down_bytes"))
+        amounts = parsed.select("file_id", "byte_offset", "phone", *BYTES).distinct()
+        totals = field_totals(amounts.join(days, "file_id"), [DAY, "phone"], BYTES)
         return [("", "parquet", totals),
-                ("_quarantine", "parquet", rejected.join(days, "file_id"))]
+                ("_quarantine", "parquet", rejected.distinct().join(days, "file_id"))]
 
     return refresh_days(spark, out_root, files, build)
 

@@ -35,6 +35,17 @@ def flowlog_lines(spark: SparkSession, root: str) -> DataFrame:
                          read_table(spark, root, "flow_lines"), FLOWLOG)
 
 
+def flowlog_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Visible traffic-log rows with re-delivered copies still in.
+
+    Copies are exact, so whatever is derived from a row (its parsed fields,
+    its validity) is equal across copies; callers drop copies after parsing
+    and projecting, which shuffles only the columns they keep.
+    """
+    ids = visible_files(read_table(spark, root, "source_files"), FLOWLOG).select("file_id")
+    return read_table(spark, root, "flow_lines").join(ids, "file_id", "left_semi")
+
+
 def count_output_lines(spark: SparkSession, root: str) -> DataFrame:
     """Visible lines of earlier ``word<TAB>count`` outputs, exactly as stored."""
     return visible_lines(read_table(spark, root, "source_files"),

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import field_totals, word_count
 from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
+from linetally.plans.traffic import flowlog_phone_amounts, flowlog_rejects
 from linetally.session import new_work_dir
 from linetally.sources.landing import read_table, spread_small_input
 from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
 from linetally.sources.text import text_scan
-from linetally.sources.tsv import parse_count_lines, parse_flow_lines
+from linetally.sources.tsv import parse_count_lines
 
 BYTES = ("up_bytes", "down_bytes")
 
@@ -80,9 +81,8 @@ def flow_totals_job(spark: SparkSession, root: str, dst: str, table_dst: str,
     as a table at ``quarantine_dst``.
     """
     _require(root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
-    parsed, rejected = parse_flow_lines(flowlog_lines(spark, root))
-    write_table(rejected, quarantine_dst)
-    totals = field_totals(parsed, "phone", BYTES)
+    write_table(flowlog_rejects(spark, root), quarantine_dst)
+    totals = field_totals(flowlog_phone_amounts(spark, root), "phone", BYTES)
     return export_result(totals, table_dst, dst, "phone", BYTES)
 
 
@@ -150,9 +150,8 @@ def run_merge_count_outputs(spark: SparkSession, root: str) -> DataFrame:
 
 def flowlog_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the malformed visible traffic-log lines to their own table and return it."""
-    _, rejected = parse_flow_lines(flowlog_lines(spark, root))
     path = new_work_dir(spark, "flowlog-quarantine")
-    write_table(rejected, path)
+    write_table(flowlog_rejects(spark, root), path)
     return spark.read.parquet(path)
 
 

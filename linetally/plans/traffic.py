@@ -15,7 +15,7 @@ from linetally.operators.aggregate import field_totals, sum_by_key
 from linetally.operators.custom import lower_median, reduce_groups
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
-from linetally.plans.inputs import flowlog_lines
+from linetally.plans.inputs import flowlog_rows
 from linetally.sources.landing import read_table
 from linetally.sources.tsv import parse_flow_lines
 
@@ -79,20 +79,35 @@ def distinct_phones_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flowlog_records(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed visible traffic-log lines as typed five-field records."""
-    parsed, _ = parse_flow_lines(flowlog_lines(spark, root))
-    return parsed
+    """Well-formed visible traffic-log lines as typed five-field records, one per line."""
+    parsed, _ = parse_flow_lines(flowlog_rows(spark, root))
+    return parsed.distinct()
 
 
 def flowlog_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Visible traffic-log lines that are not well-formed records, as stored."""
-    _, rejected = parse_flow_lines(flowlog_lines(spark, root))
-    return rejected
+    """Visible traffic-log lines that are not well-formed records, as stored, one per line.
+
+    The validity test runs before copies are dropped, so only rejected
+    lines reach the shuffle.
+    """
+    _, rejected = parse_flow_lines(flowlog_rows(spark, root))
+    return rejected.distinct()
+
+
+def flowlog_phone_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """(phone, up_bytes, down_bytes) of each well-formed visible log line, copies dropped.
+
+    Copies are dropped on the parsed, projected columns, so the shuffle that
+    finds them carries no record ids or hosts.
+    """
+    parsed, _ = parse_flow_lines(flowlog_rows(spark, root))
+    return (parsed.select("file_id", "byte_offset", "phone", *BYTES).distinct()
+            .select("phone", *BYTES))
 
 
 def flowlog_phone_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-phone totals of the well-formed visible traffic-log lines."""
-    return field_totals(flowlog_records(spark, root), "phone", BYTES)
+    return field_totals(flowlog_phone_amounts(spark, root), "phone", BYTES)
 
 
 def all_sources_phone_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -102,6 +117,5 @@ def all_sources_phone_totals(spark: SparkSession, root: str) -> DataFrame:
     two per-source totals while shuffling only partial sums.
     """
     cols = ["phone", *BYTES]
-    both = records(spark, root).select(*cols).unionByName(
-        flowlog_records(spark, root).select(*cols))
+    both = records(spark, root).select(*cols).unionByName(flowlog_phone_amounts(spark, root))
     return field_totals(both, "phone", BYTES)
