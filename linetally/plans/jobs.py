@@ -21,6 +21,7 @@ from linetally.operators.aggregate import field_totals, word_count
 from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
 from linetally.plans.traffic import flowlog_phone_amounts, flowlog_rejects
 from linetally.session import new_work_dir
+from linetally.sources import fs
 from linetally.sources.landing import read_table, spread_small_input
 from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
 from linetally.sources.text import text_scan
@@ -29,10 +30,18 @@ from linetally.sources.tsv import parse_count_lines
 BYTES = ("up_bytes", "down_bytes")
 
 
-def _require(**args: str | None) -> None:
+def _require(spark: SparkSession | None = None, **args: str | None) -> None:
+    """Fail before any work on a missing argument or an existing destination.
+
+    Every keyword except ``root``/``src`` names an output folder.
+    """
     missing = [name for name, value in args.items() if not value]
     if missing:
         raise ValueError(f"missing argument: {', '.join(missing)}")
+    if spark is not None:
+        for name, path in args.items():
+            if name not in ("root", "src") and fs.exists(spark, path):
+                raise FileExistsError(f"output folder already exists: {path}")
 
 
 def word_count_job(spark: SparkSession, src: str, dst: str, single_file: bool = False) -> str:
@@ -43,7 +52,7 @@ def word_count_job(spark: SparkSession, src: str, dst: str, single_file: bool =
     tokens split on space, tab, LF, CR and form feed.  A missing argument or
     input path fails before anything is written.
     """
-    _require(src=src, dst=dst)
+    _require(spark, src=src, dst=dst)
     counts = word_count(text_scan(spark, src), "line")
     return kv_text_sink(counts, dst, "word", "cnt", single_file=single_file)
 
@@ -60,14 +69,14 @@ def export_result(result: DataFrame, table_path: str, text_path: str, key: str,
 
 def corpus_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
     """Word counts of the visible corpus files, written as sorted text at ``dst``."""
-    _require(root=root, dst=dst, table_dst=table_dst)
+    _require(spark, root=root, dst=dst, table_dst=table_dst)
     counts = word_count(corpus_text(spark, root), "line")
     return export_result(counts, table_dst, dst, "word", ["cnt"])
 
 
 def flowlog_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
     """The word count job over the visible traffic-log lines, unparsed."""
-    _require(root=root, dst=dst, table_dst=table_dst)
+    _require(spark, root=root, dst=dst, table_dst=table_dst)
     counts = word_count(flowlog_lines(spark, root), "line")
     return export_result(counts, table_dst, dst, "word", ["cnt"])
 
@@ -80,7 +89,7 @@ def flow_totals_job(spark: SparkSession, root: str, dst: str, table_dst: str,
     as empty fields) and the malformed lines, with file_id and byte_offset,
     as a table at ``quarantine_dst``.
     """
-    _require(root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
+    _require(spark, root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
     write_table(flowlog_rejects(spark, root), quarantine_dst)
     totals = field_totals(flowlog_phone_amounts(spark, root), "phone", BYTES)
     return export_result(totals, table_dst, dst, "phone", BYTES)
@@ -94,7 +103,7 @@ def merge_count_outputs_job(spark: SparkSession, root: str, dst: str, table_dst:
     written sorted by word at ``dst``.  Merging is a sum, so merging the
     files in any grouping gives the same rows.
     """
-    _require(root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
+    _require(spark, root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
     parsed, rejected = parse_count_lines(count_output_lines(spark, root))
     write_table(rejected, quarantine_dst)
     merged = parsed.groupBy("word").agg(F.sum("cnt").alias("cnt"))

@@ -59,6 +59,17 @@ def test_word_count_job_refuses_existing_folder(spark, tmp_path):
         word_count_job(spark, src, str(tmp_path / "out"))
 
 
+def test_jobs_refuse_any_existing_output_before_writing(spark, tmp_path):
+    from linetally.plans.jobs import flow_totals_job
+    from conftest import tables_dir
+
+    (tmp_path / "quarantine").mkdir()
+    with pytest.raises(FileExistsError):
+        flow_totals_job(spark, tables_dir("sf0.001"), str(tmp_path / "out"),
+                        str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    assert not (tmp_path / "out").exists() and not (tmp_path / "table").exists()
+
+
 def test_word_count_job_fails_on_missing_input_or_argument(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         word_count_job(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
