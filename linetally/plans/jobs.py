@@ -25,7 +25,7 @@ from linetally.sources import fs
 from linetally.sources.landing import read_table, spread_small_input
 from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
 from linetally.sources.text import text_scan
-from linetally.sources.tsv import parse_count_lines
+from linetally.sources.tsv import parse_count_lines, parse_flow_lines
 
 BYTES = ("up_bytes", "down_bytes")
 
@@ -57,6 +57,24 @@ def word_count_job(spark: SparkSession, src: str, dst: str, single_file: bool =
     return kv_text_sink(counts, dst, "word", "cnt", single_file=single_file)
 
 
+def flow_totals_file_job(spark: SparkSession, src: str, dst: str, quarantine_dst: str) -> str:
+    """Total the byte fields per phone over the traffic-log files at ``src``.
+
+    The file-to-file form of the traffic job: every line a line reader sees
+    is parsed strictly as five tab-separated fields; well-formed lines are
+    totalled into ``phone<TAB>up<TAB>down`` lines sorted by phone at ``dst``,
+    and the others go, with the path of their file, to a table at
+    ``quarantine_dst``.  Files carry no line identity, so a line repeated in
+    the files counts each time.
+    """
+    _require(spark, src=src, dst=dst, quarantine_dst=quarantine_dst)
+    lines = spark.read.text(src).select(F.col("_metadata.file_path").alias("file"),
+                                        F.col("value").alias("line"))
+    parsed, rejected = parse_flow_lines(lines, keep=("file",))
+    write_table(rejected, quarantine_dst)
+    return kv_text_sink(field_totals(parsed, "phone", BYTES), dst, "phone", BYTES)
+
+
 def export_result(result: DataFrame, table_path: str, text_path: str, key: str,
                   values: Sequence[str]) -> DataFrame:
     """Write ``result`` as a table, export it as sorted text, and return the table."""

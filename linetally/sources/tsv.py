@@ -44,8 +44,9 @@ def flow_line_is_valid(line: Column) -> Column:
             & ((down == "") | is_strict_long(down)))
 
 
-def parse_flow_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split (file_id, byte_offset, line) rows into parsed records and rejects.
+def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_id", "byte_offset")
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Split ``line`` rows into parsed records and rejects, keeping the ``keep`` columns.
 
     A line, less one trailing CR, is well formed with exactly five
     tab-separated fields whose 4th and 5th are empty or an optional sign and
@@ -56,11 +57,11 @@ def parse_flow_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = lines.withColumn("_ok", flow_line_is_valid(F.col("line")))
     parts = _fields(F.col("line"))
     records = flagged.filter("_ok").select(
-        "file_id", "byte_offset",
+        *keep,
         *[_nullif_empty(parts.getItem(i)).alias(name) for i, name in enumerate(FLOW_FIELDS[:3])],
         strict_long(parts.getItem(3)).alias("up_bytes"),
         strict_long(parts.getItem(4)).alias("down_bytes"))
-    quarantine = flagged.filter(~F.col("_ok")).select("file_id", "byte_offset", "line")
+    quarantine = flagged.filter(~F.col("_ok")).select(*keep, "line")
     return records, quarantine
 
 

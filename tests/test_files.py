@@ -52,6 +52,16 @@ def test_word_count_job_output_bytes(spark, tmp_path, data, expected):
     assert not [p for p in os.listdir(tmp_path) if p.startswith(".out")]
 
 
+def test_flow_totals_file_job_totals_and_quarantines(spark, tmp_path):
+    from linetally.plans.jobs import flow_totals_file_job
+
+    src = _write(tmp_path / "in" / "log.tsv", ACCESS_LOG + b"\r\nheader\tonly\r\n")
+    out, bad = tmp_path / "out", tmp_path / "bad"
+    flow_totals_file_job(spark, src, str(out), str(bad))
+    assert _part_bytes(out) == b"00000000002\t7\t12\n10000000001\t20\t400\n"
+    assert [r.line for r in spark.read.parquet(str(bad)).collect()] == ["header\tonly"]
+
+
 def test_word_count_job_refuses_existing_folder(spark, tmp_path):
     src = _write(tmp_path / "in" / "a.txt", PROSE)
     (tmp_path / "out").mkdir()
