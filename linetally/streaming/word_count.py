@@ -68,7 +68,6 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
     """
     use_rocksdb_state(lines.sparkSession)
     writer = (corpus_word_count_stream(lines, files).writeStream
-              .queryName(f"word-count-{abs(hash(table_path)) % 10**8}")
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table_path)))
