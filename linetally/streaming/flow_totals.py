@@ -1,25 +1,33 @@
 """Per-phone traffic totals kept current while log lines arrive as a stream.
 
-Two streaming queries read the same arriving lines: one keeps the totals of
-the well-formed lines in a durable update table, the other appends the
-malformed lines to a quarantine table as they arrive.  Each de-duplicates
-(file_id, byte_offset) in its own state with no watermark, so re-delivered
-lines are ignored however late, and each restarts from its own checkpoint
-without loss or double counting.  The quarantine uses Spark's file sink,
-whose commit log makes each micro-batch's files appear exactly once.
+One streaming query de-duplicates arriving lines by (file_id, byte_offset)
+in its state, with no watermark: a re-delivered line is ignored however late
+it comes, and no line is dropped for lateness.  Each micro-batch of new
+lines is then handled by ``foreachBatch``: it is persisted once, its
+malformed lines are appended to the quarantine table, and its well-formed
+lines are summed per phone into a delta table.  Both writes publish one
+``batch_id=N`` folder each and skip a folder that already exists, so a batch
+replayed after a restart is applied once.  The running totals are the sums
+of the deltas (:func:`read_flow_totals`); :func:`compact_flow_totals` folds
+them into a snapshot.
+
+The query's only state is the set of line keys seen, kept in RocksDB; the
+totals themselves live in the durable delta table, not in the state store.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.aggregate import field_totals
 from linetally.session import new_work_dir
+from linetally.sources import fs
 from linetally.sources.landing import FLOWLOG, read_table
 from linetally.sources.tsv import parse_flow_lines
-from linetally.streaming.update_table import batch_writer, read_latest
+from linetally.streaming.update_table import compact, read_sums, write_batch_once
 from linetally.streaming.word_count import (read_line_stream, table_stream_path,
                                             unique_visible_lines, use_rocksdb_state)
 
@@ -27,28 +35,54 @@ TOTALS_SCHEMA = "phone STRING, up_bytes BIGINT, down_bytes BIGINT"
 BYTES = ["up_bytes", "down_bytes"]
 
 
+def _apply_batch(table_path: str, quarantine_path: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed, rejected = parse_flow_lines(lines)
+            write_batch_once(rejected, quarantine_path, batch_id)
+            write_batch_once(field_totals(parsed, "phone", BYTES), table_path, batch_id)
+        finally:
+            lines.unpersist()
+    return apply
+
+
 def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str,
-                             available_now: bool = False) -> list[StreamingQuery]:
-    """Start the totals query and the quarantine query; returns both."""
+                             available_now: bool = False) -> StreamingQuery:
+    """Start keeping per-phone totals of ``lines`` and quarantining bad lines.
+
+    ``checkpoint`` holds the query's progress and its de-duplication state;
+    restart with the same checkpoint and tables to resume.
+    """
     use_rocksdb_state(lines.sparkSession)
-    parsed, rejected = parse_flow_lines(unique_visible_lines(lines, files, FLOWLOG))
-    totals = field_totals(parsed, "phone", BYTES)
-    totals_writer = (totals.writeStream.outputMode("update")
-                     .option("checkpointLocation", f"{checkpoint}/totals")
-                     .foreachBatch(batch_writer(table_path)))
-    quarantine_writer = (rejected.writeStream.outputMode("append").format("parquet")
-                         .option("checkpointLocation", f"{checkpoint}/quarantine")
-                         .option("path", quarantine_path))
+    fresh = unique_visible_lines(lines, files, FLOWLOG)
+    writer = (fresh.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_apply_batch(table_path, quarantine_path)))
     if available_now:
-        totals_writer = totals_writer.trigger(availableNow=True)
-        quarantine_writer = quarantine_writer.trigger(availableNow=True)
-    return [totals_writer.start(), quarantine_writer.start()]
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_flow_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current (phone, up_bytes, down_bytes) rows of a totals update table."""
-    return read_latest(spark, table_path, "phone", BYTES, TOTALS_SCHEMA)
+    """The current (phone, up_bytes, down_bytes) totals of a delta table."""
+    return read_sums(spark, table_path, "phone", BYTES, TOTALS_SCHEMA)
+
+
+def compact_flow_totals(spark: SparkSession, table_path: str) -> None:
+    """Fold the delta table's batches into one snapshot."""
+    compact(spark, table_path, "phone", BYTES, TOTALS_SCHEMA, sums=True)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every quarantined line: file_id, byte_offset and the line as stored."""
+    names = [n for n in fs.list_names(spark, quarantine_path) if n.startswith("batch_id=")]
+    if not names:
+        return spark.createDataFrame([], "file_id BIGINT, byte_offset BIGINT, line STRING")
+    return (spark.read.option("basePath", quarantine_path)
+            .parquet(*[f"{quarantine_path}/{n}" for n in names])
+            .select("file_id", "byte_offset", F.col("line")))
 
 
 def run_flow_totals_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +90,7 @@ def run_flow_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "flow-totals-stream")
     files = read_table(spark, root, "source_files")
     lines = read_line_stream(spark, table_stream_path(root, "flow_lines"))
-    queries = start_flow_totals_stream(lines, files, f"{work}/table", f"{work}/quarantine",
-                                       f"{work}/checkpoint", available_now=True)
-    for query in queries:
-        query.awaitTermination()
+    query = start_flow_totals_stream(lines, files, f"{work}/table", f"{work}/quarantine",
+                                     f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
     return read_flow_totals(spark, f"{work}/table")
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("file_id", "byte_offset", F.col("line"))

@@ -1,11 +1,17 @@
-"""A durable table of the latest value per key, fed by a streaming query.
+"""Durable tables fed by streaming queries, one folder per micro-batch.
 
-A streaming aggregation in update mode emits, per micro-batch, the new
-totals of the keys that changed.  :func:`batch_writer` stores each
-micro-batch as its own ``batch_id=N`` folder, published with one rename; a
-batch re-run after a restart finds its folder already there and writes
-nothing, so the table never counts a batch twice.  :func:`read_latest` takes,
-for every key, the value from the highest batch.
+:func:`write_batch_once` stores a micro-batch's rows as ``batch_id=N``,
+published with one rename; a batch re-run after a restart finds its folder
+already there and writes nothing, so no batch is ever applied twice.
+
+Two kinds of table are read back from those folders:
+
+* latest-value tables, fed by a streaming aggregation in update mode, which
+  emits the new totals of the keys that changed: :func:`read_latest` takes,
+  for every key, the value from the highest batch;
+* delta tables, fed by per-batch partial sums: :func:`read_sums` adds the
+  deltas of every batch per key (SQL sums, so NULLs are ignored and a key
+  whose values are all NULL stays NULL).
 
 :func:`compact` folds everything up to the newest batch into a
 ``_snapshot-N`` folder; later reads start from the newest snapshot and only
@@ -27,16 +33,21 @@ BATCH = "batch_id"
 SNAPSHOT = "_snapshot-"
 
 
+def write_batch_once(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Publish ``rows`` as the table's ``batch_id=N`` folder unless it exists."""
+    spark = rows.sparkSession
+    target = f"{table_path}/{BATCH}={batch_id}"
+    if fs.exists(spark, target):
+        return
+    staging = f"{table_path}/_attempt-{batch_id}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(staging)
+    fs.rename(spark, staging, target)
+
+
 def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends each micro-batch exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table_path}/{BATCH}={batch_id}"
-        if fs.exists(spark, target):
-            return
-        staging = f"{table_path}/_attempt-{batch_id}-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(staging)
-        fs.rename(spark, staging, target)
+        write_batch_once(batch, table_path, batch_id)
     return write
 
 
@@ -75,14 +86,28 @@ def read_latest(spark: SparkSession, table_path: str, key: str, values: Sequence
     return latest.select(key, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def read_sums(spark: SparkSession, table_path: str, key: str, values: Sequence[str],
+              schema: str) -> DataFrame:
+    """The per-key sums of ``values`` over every batch (an empty frame of ``schema`` if none)."""
+    rows = _rows(spark, table_path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.groupBy(key).agg(*[F.sum(v).alias(v) for v in values])
+
+
 def compact(spark: SparkSession, table_path: str, key: str, values: Sequence[str],
-            schema: str) -> None:
-    """Fold the table up to its newest batch into one snapshot folder."""
+            schema: str, sums: bool = False) -> None:
+    """Fold the table up to its newest batch into one snapshot folder.
+
+    ``sums`` says the table holds deltas (read with :func:`read_sums`)
+    rather than latest values.
+    """
     snapshot, batches = _layout(spark, table_path)
     if not batches or (snapshot is not None and snapshot >= batches[-1]):
         return
     newest = batches[-1]
-    folded = read_latest(spark, table_path, key, values, schema).withColumn(
+    read = read_sums if sums else read_latest
+    folded = read(spark, table_path, key, values, schema).withColumn(
         BATCH, F.lit(newest).cast("long"))
     staging = f"{table_path}/_attempt-compact-{uuid.uuid4().hex}"
     folded.write.mode("errorifexists").parquet(staging)

@@ -7,7 +7,8 @@ from pathlib import Path
 
 from linetally.operators.aggregate import field_totals, word_count
 from linetally.sources.tsv import parse_flow_lines
-from linetally.streaming.flow_totals import read_flow_totals, read_quarantine, start_flow_totals_stream
+from linetally.streaming.flow_totals import (compact_flow_totals, read_flow_totals, read_quarantine,
+                                            start_flow_totals_stream)
 from linetally.streaming.update_table import batch_writer, compact, read_latest
 from linetally.streaming.word_count import (LINE_SCHEMA, read_line_stream, read_word_counts,
                                             start_word_count_stream)
@@ -30,9 +31,7 @@ def _deliver(spark, folder: Path, name: str, rows):
 
 
 def _run(start):
-    queries = start()
-    for query in (queries if isinstance(queries, list) else [queries]):
-        query.awaitTermination()
+    start().awaitTermination()
 
 
 def test_word_count_stream_survives_restart_and_redelivery(spark, tmp_path):
@@ -74,6 +73,7 @@ def test_flow_totals_stream_quarantines_once(spark, tmp_path):
 
     _deliver(spark, src, "part-1", first)
     _run(start)
+    compact_flow_totals(spark, table)
     _deliver(spark, src, "part-2", second)
     _run(start)
     rows = sorted({r for r in first + second if r[0] != 3})
@@ -95,3 +95,15 @@ def test_update_table_batches_apply_once_and_compact(spark, tmp_path):
     compact(spark, table, "word", ["cnt"], schema)
     write(spark.createDataFrame([("b", 2)], schema), 2)
     assert {tuple(r) for r in read_latest(spark, table, "word", ["cnt"], schema).collect()} == {("a", 3), ("b", 2)}
+
+
+def test_replayed_flow_batch_is_applied_once(spark, tmp_path):
+    from linetally.streaming.flow_totals import _apply_batch
+
+    table, q = str(tmp_path / "t"), str(tmp_path / "q")
+    apply = _apply_batch(table, q)
+    batch = spark.createDataFrame([(1, 0, "r\tp\th\t1\t2"), (1, 9, "bad")], LINE_SCHEMA)
+    apply(batch, 0)
+    apply(batch, 0)
+    assert [tuple(r) for r in read_flow_totals(spark, table).collect()] == [("p", 1, 2)]
+    assert [r.line for r in read_quarantine(spark, q).collect()] == ["bad"]
