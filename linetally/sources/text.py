@@ -8,7 +8,7 @@ byte-order mark, with exact byte offsets for every resulting line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.lines import BOM, CR
@@ -25,34 +25,36 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def _prefix_bytes(pieces: Column, index: Column) -> Column:
-    # UTF-8 bytes of the pieces before ``index`` plus one CR after each.
-    return F.aggregate(
-        F.slice(pieces, 1, index), F.lit(0).cast("bigint"),
-        lambda acc, piece: acc + F.octet_length(piece) + 1)
-
-
 def split_line_breaks(lines: DataFrame) -> DataFrame:
     """Re-split stored lines at CR, as a line reader would.
 
-    Input columns: file_id, byte_offset, line (a line split at LF only).
-    A line at byte_offset 0 loses a leading U+FEFF; every line loses one
-    trailing CR and is then cut at each remaining CR.  Each piece becomes a
-    row whose byte_offset is the stored offset plus the UTF-8 bytes before
-    it in the stored line.  Empty pieces are kept as empty lines.
+    Input columns: file_id, byte_offset, line (a line split at LF only, one
+    row per (file_id, byte_offset)).  A line at byte_offset 0 loses a
+    leading U+FEFF; every line loses one trailing CR and is then cut at each
+    remaining CR.  Each piece becomes a row whose byte_offset is the stored
+    offset plus the UTF-8 bytes before it in the stored line.  Empty pieces
+    are kept as empty lines.
+
+    Most lines hold no inner CR and pass through as one piece.  Only lines
+    that do are exploded, and their piece offsets are a running sum over a
+    window holding that one line, so the work stays linear in the line's
+    length however many CRs it holds.
     """
     line = F.col("line")
     has_bom = (F.col("byte_offset") == 0) & line.startswith(BOM)
     bom_bytes = F.when(has_bom, F.lit(len(BOM.encode("utf-8")))).otherwise(F.lit(0))
     body = F.when(has_bom, F.substr(line, F.lit(2))).otherwise(line)
     body = F.when(body.endswith(CR), F.left(body, F.char_length(body) - 1)).otherwise(body)
-    staged = lines.select(
-        "file_id", "byte_offset", bom_bytes.alias("_bom"),
-        F.split(body, CR, -1).alias("_pieces"))
-    exploded = staged.select(
-        "file_id", "byte_offset", "_bom", "_pieces",
-        F.posexplode("_pieces").alias("_pos", "line"))
-    offset = (F.col("byte_offset") + F.col("_bom")
-              + F.when(F.col("_pos") == 0, F.lit(0).cast("bigint"))
-              .otherwise(_prefix_bytes(F.col("_pieces"), F.col("_pos"))))
-    return exploded.select("file_id", offset.alias("byte_offset"), "line")
+    staged = lines.select("file_id", (F.col("byte_offset") + bom_bytes).alias("_start"),
+                          "byte_offset", body.alias("_body"))
+    single = (staged.filter(~F.col("_body").contains(CR))
+              .select("file_id", F.col("_start").alias("byte_offset"), F.col("_body").alias("line")))
+    pieces = (staged.filter(F.col("_body").contains(CR))
+              .select("file_id", "byte_offset", "_start",
+                      F.posexplode(F.split("_body", CR, -1)).alias("_pos", "line")))
+    before = (Window.partitionBy("file_id", "byte_offset").orderBy("_pos")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offset = F.col("_start") + F.coalesce(
+        F.sum(F.octet_length("line") + 1).over(before), F.lit(0)).cast("bigint")
+    split = pieces.select("file_id", offset.alias("byte_offset"), "line")
+    return single.unionByName(split)
