@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.lines import drop_leading_bom
 from linetally.operators.aggregate import field_totals, word_count
 from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
 from linetally.plans.traffic import flowlog_phone_amounts, flowlog_rejects
@@ -93,9 +94,14 @@ def corpus_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: s
 
 
 def flowlog_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
-    """The word count job over the visible traffic-log lines, unparsed."""
+    """The word count job, unchanged, over the visible traffic-log lines, unparsed.
+
+    As for the corpus, a byte-order mark that starts a file is not text.
+    """
     _require(spark, root=root, dst=dst, table_dst=table_dst)
-    counts = word_count(flowlog_lines(spark, root), "line")
+    lines = flowlog_lines(spark, root)
+    counts = word_count(lines.select(
+        drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line")), "line")
     return export_result(counts, table_dst, dst, "word", ["cnt"])
 
 
