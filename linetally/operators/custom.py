@@ -14,8 +14,11 @@ from typing import Any, Tuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 PairFunction = Callable[[Any], Iterable[Tuple[Any, Any]]]
 GroupFunction = Callable[[Any, Iterator[pd.DataFrame]], Iterable[Tuple[Any, ...]]]
@@ -75,25 +78,48 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema
                   .select(F.col(key).alias("_key"), F.col(value).alias("value"), "count"))
     else:
         source = df.select(F.col(key).alias("_key"), F.col(value).alias("value"))
-    ordered = source.repartition("_key").sortWithinPartitions(F.col("_key").asc_nulls_first())
-    names = [part.strip().split()[0] for part in schema.split(",")]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A fixed partition count keeps adaptive execution from merging small
+    # partitions: the Python pass is the costly step and wants every core.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (source.repartition(parts, "_key")
+               .sortWithinPartitions(F.col("_key").asc_nulls_first()))
+    out_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.to_pandas(types_mapper=_exact_dtype) for batch in batches)
         rows: list = []
-        for group_key, runs in itertools.groupby(_key_runs(batches), key=_first):
+        for group_key, runs in itertools.groupby(_key_runs(frames), key=_first):
             rows.extend(fn(group_key, (part for _, part in runs)))
             if len(rows) >= _OUTPUT_BATCH:
-                yield pd.DataFrame.from_records(rows, columns=names)
+                yield _record_batch(rows, out_schema)
                 rows = []
         if rows:
-            yield pd.DataFrame.from_records(rows, columns=names)
+            yield _record_batch(rows, out_schema)
 
-    return ordered.mapInPandas(run, schema)
+    return ordered.mapInArrow(run, schema)
 
 
 _OUTPUT_BATCH = 10_000
 
 
+# Integers become nullable pandas integers, so a NULL never turns a 64-bit
+# column into floats that round values above 2^53.
+_NULLABLE_INTS = {
+    pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype(),
+}
+
+
+def _exact_dtype(arrow_type: pa.DataType):
+    return _NULLABLE_INTS.get(arrow_type)
+
+
+def _record_batch(rows: list, schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(col, type=field.type) for col, field in zip(columns, schema)], schema=schema)
+
+
 def _first(pair: Tuple[Any, Any]) -> Any:
     return pair[0]
 
@@ -139,10 +165,12 @@ def lower_median(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[An
     """
     values_parts, count_parts = [], []
     for batch in batches:
-        present = batch["value"].notna().to_numpy()
-        values_parts.append(batch["value"].to_numpy()[present].astype(np.int64))
+        column = batch["value"].array
+        present = ~column.isna()
+        values_parts.append(column.to_numpy(dtype=np.int64, na_value=0)[present])
         if "count" in batch.columns:
-            count_parts.append(batch["count"].to_numpy()[present].astype(np.int64))
+            counts = batch["count"].array.to_numpy(dtype=np.int64, na_value=0)
+            count_parts.append(counts[present])
         else:
             count_parts.append(np.ones(int(present.sum()), dtype=np.int64))
     values = np.concatenate(values_parts) if values_parts else np.empty(0, np.int64)

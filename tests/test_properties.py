@@ -80,6 +80,18 @@ def test_reduce_groups_sees_a_large_group_in_one_call(spark):
     assert rows["cold"].n == 1
 
 
+def test_lower_median_is_exact_for_large_values_and_nulls(spark):
+    from linetally.operators.custom import lower_median
+
+    big = 2 ** 62
+    rows = [("a", big + 3), ("a", big + 1), ("a", None), ("b", None), (None, 7), ("c", -1), ("c", 5)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    for combine in (False, True):
+        got = {tuple(r) for r in reduce_groups(df, "k", "v", lower_median,
+                                               "key string, value bigint", combine=combine).collect()}
+        assert got == {("a", big + 1), ("b", None), (None, 7), ("c", -1)}
+
+
 def test_flat_map_pairs_yields_nothing_for_some_lines(spark):
     df = spark.createDataFrame([("a bb",), ("",), (None,)], "t string")
     assert sorted(tuple(r) for r in flat_map_pairs(df, "t", token_lengths).collect()) == [("a", 1), ("bb", 2)]
