@@ -95,21 +95,28 @@ def refresh_days(spark: SparkSession, out_root: str, files: DataFrame,
     for index, (sub, fmt, frame) in enumerate(outputs):
         (frame.write.mode("errorifexists").partitionBy(DAY)
          .format(fmt).save(f"{staging}/{index}"))
-    for day in todo:
-        for index, (sub, _, _) in enumerate(outputs):
-            built = f"{staging}/{index}/{DAY}={day}"
-            if not fs.exists(spark, built):
+    # The main output carries the file-set marker, so it is published last:
+    # a run that stops part-way leaves old or missing marks, and the next
+    # run recomputes those days in full.
+    for index in reversed(range(len(outputs))):
+        sub = outputs[index][0]
+        built_root = f"{staging}/{index}"
+        built_days = set(fs.list_names(spark, built_root))
+        target_root = f"{out_root}/{sub}" if sub else out_root
+        fs.mkdirs(spark, target_root)
+        published = set(fs.list_names(spark, target_root))
+        for day in todo:
+            name = f"{DAY}={day}"
+            built = f"{built_root}/{name}"
+            if name not in built_days:
                 fs.mkdirs(spark, built)
             if index == 0:
                 fs.touch(spark, f"{built}/{MARKER}{wanted[day]}")
-            target_root = f"{out_root}/{sub}" if sub else out_root
-            target = f"{target_root}/{DAY}={day}"
-            if fs.exists(spark, target):
-                aside = f"{out_root}/_superseded/{sub or 'main'}/{DAY}={day}.{run}"
+            if name in published:
+                aside = f"{out_root}/_superseded/{sub or 'main'}/{name}.{run}"
                 fs.mkdirs(spark, fs.parent_and_name(aside)[0])
-                fs.rename(spark, target, aside)
-            fs.mkdirs(spark, target_root)
-            fs.rename(spark, built, target)
+                fs.rename(spark, f"{target_root}/{name}", aside)
+            fs.rename(spark, built, f"{target_root}/{name}")
     fs.remove_own(spark, staging)
     return todo
 
