@@ -169,6 +169,6 @@ def test_sum_by_key_widens_to_64_bits(spark):
 
 
 def test_sort_by_key_uses_utf8_byte_order(spark):
-    keys = ["a", "B", "10", "2", "é", "～", "\U0001F600"]
+    keys = ["a", "B", "10", "2", "\u00e9", "\uff5e", "\U0001F600"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     assert [r.k for r in sort_by_key(df, "k").collect()] == sorted(keys, key=lambda k: k.encode())
