@@ -29,7 +29,7 @@ def _plan(df) -> str:
 
 
 def test_tokenize_keeps_odd_spaces_inside_tokens(spark):
-    df = spark.createDataFrame([("a\x0bb c d",), ("",), (None,), (" \t\f\r\n",)], "t string")
+    df = spark.createDataFrame([("a\x0bb c\u00a0d",), ("",), (None,), (" \t\f\r\n",)], "t string")
     assert [r.word for r in tokenize(df, "t").collect()] == ["a\x0bb", "c\u00a0d"]
 
 
