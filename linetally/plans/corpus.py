@@ -15,7 +15,8 @@ from linetally.operators.custom import flat_map_pairs, token_lengths
 from linetally.operators.ranking import top_k
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.tokenize import tokenize
-from linetally.plans.inputs import corpus_text
+from linetally.operators.once import count_tokens_once
+from linetally.plans.inputs import corpus_rows
 from linetally.sources.landing import (CORPUS, read_table, spread_small_input, visible_files,
                                        visible_lines)
 from linetally.sources.text import split_line_breaks
@@ -55,13 +56,16 @@ def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts of the visible corpus files, the result of the word count job."""
-    return word_count(corpus_text(spark, root), "line")
+    """Word counts of the visible corpus files, the result of the word count job.
+
+    Each (file_id, byte_offset) line counts once however often it was delivered.
+    """
+    return count_tokens_once(corpus_rows(spark, root), "line")
 
 
 def letter_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Count words made of Unicode letters only over the visible corpus files."""
-    return word_count(corpus_text(spark, root), "line", pattern=LETTER_PATTERN)
+    return count_tokens_once(corpus_rows(spark, root), "line", pattern=LETTER_PATTERN)
 
 
 def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS) -> DataFrame:
@@ -70,8 +74,12 @@ def top_words(spark: SparkSession, root: str, k: int = TOP_WORDS) -> DataFrame:
 
 
 def distinct_words_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct tokens in the visible corpus (one row)."""
-    tokens = tokenize(corpus_text(spark, root), "line")
+    """Estimated number of distinct tokens in the visible corpus (one row).
+
+    A copy of a line adds no new token, so copies are not dropped: the
+    sketches are built straight from the scan with no shuffle of lines.
+    """
+    tokens = tokenize(corpus_rows(spark, root), "line")
     return approx_distinct(tokens, "word", alias="distinct_words")
 
 
@@ -81,7 +89,7 @@ def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     Counting happens before the path is attached, so the join carries one row
     per (file, token) instead of one per occurrence.
     """
-    counts = word_count(corpus_text(spark, root), "line", by=("file_id",))
+    counts = count_tokens_once(corpus_rows(spark, root), "line", by=("file_id",))
     paths = visible_files(read_table(spark, root, "source_files"), CORPUS).select("file_id", "path")
     return counts.join(paths, "file_id").select("file_id", "path", "word", "cnt")
 

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.lines import day_of_path, drop_leading_bom
-from linetally.operators.aggregate import field_totals, word_count
+from linetally.operators.aggregate import field_totals
+from linetally.operators.once import count_tokens_once
 from linetally.session import new_work_dir
 from linetally.sources import fs
-from linetally.sources.landing import (CORPUS, FLOWLOG, read_table, unique_lines,
-                                       visible_files)
+from linetally.sources.landing import CORPUS, FLOWLOG, read_table, visible_files
 from linetally.sources.sink import kv_line, read_kv_text
 from linetally.sources.tsv import parse_flow_lines
 
@@ -121,13 +121,6 @@ def refresh_days(spark: SparkSession, out_root: str, files: DataFrame,
     return todo
 
 
-def _day_lines(spark: SparkSession, root: str, table: str, files: DataFrame) -> DataFrame:
-    """Unique lines of ``files`` with each line's day."""
-    lines = unique_lines(read_table(spark, root, table).join(
-        files.select("file_id"), "file_id", "left_semi"))
-    return lines.join(files.select("file_id", DAY), "file_id")
-
-
 def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[str]:
     """Bring the per-day word counts of the visible corpus files up to date.
 
@@ -137,9 +130,11 @@ def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[
     files = day_files(read_table(spark, root, "source_files"), CORPUS)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        lines = _day_lines(spark, root, "text_lines", changed)
-        text = lines.select(DAY, drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
-        counts = word_count(text, "line", by=(DAY,)).orderBy(DAY, "word")
+        rows = read_table(spark, root, "text_lines").join(
+            changed.select("file_id", DAY), "file_id")
+        text = rows.select("file_id", "byte_offset", DAY,
+                           drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
+        counts = count_tokens_once(text, "line", by=(DAY,)).orderBy(DAY, "word")
         return [("", "text", counts.select(DAY, kv_line("word", "cnt").alias("value")))]
 
     return refresh_days(spark, out_root, files, build)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.lines import drop_leading_bom
 from linetally.sources.landing import (COUNTS, CORPUS, FLOWLOG, read_table,
-                                       visible_files, visible_lines)
+                                       visible_files, visible_lines, visible_rows)
 
 
 def input_file_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -21,14 +21,34 @@ def input_file_listing(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "path", "dataset", "size_bytes", "modified_at")
 
 
-def corpus_text(spark: SparkSession, root: str) -> DataFrame:
-    """Visible corpus lines with a file's leading byte-order mark removed."""
-    lines = visible_lines(read_table(spark, root, "source_files"),
-                          read_table(spark, root, "text_lines"), CORPUS)
+def _without_bom(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "byte_offset",
                         drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
 
 
+def corpus_text(spark: SparkSession, root: str) -> DataFrame:
+    """Visible corpus lines, one per (file_id, byte_offset), leading byte-order mark removed."""
+    return _without_bom(visible_lines(read_table(spark, root, "source_files"),
+                                      read_table(spark, root, "text_lines"), CORPUS))
+
+
+def corpus_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Visible corpus rows with re-delivered copies still in, leading byte-order mark removed.
+
+    For counts that drop copies themselves
+    (:func:`linetally.operators.once.count_tokens_once`) or that copies
+    cannot change, such as distinct tokens.
+    """
+    return _without_bom(visible_rows(read_table(spark, root, "source_files"),
+                                     read_table(spark, root, "text_lines"), CORPUS))
+
+
+def flowlog_text_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Visible traffic-log rows as text, copies still in, leading byte-order mark removed."""
+    return _without_bom(visible_rows(read_table(spark, root, "source_files"),
+                                     read_table(spark, root, "flow_lines"), FLOWLOG))
+
+
 def flowlog_lines(spark: SparkSession, root: str) -> DataFrame:
     """Visible traffic-log lines, exactly as stored."""
     return visible_lines(read_table(spark, root, "source_files"),

@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.lines import drop_leading_bom
 from linetally.operators.aggregate import field_totals, word_count
-from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
+from linetally.operators.once import count_tokens_once
+from linetally.plans.corpus import corpus_word_counts
+from linetally.plans.inputs import count_output_lines, flowlog_text_rows
 from linetally.plans.traffic import flowlog_phone_amounts, flowlog_rejects
 from linetally.session import new_work_dir
 from linetally.sources import fs
@@ -89,8 +90,7 @@ def export_result(result: DataFrame, table_path: str, text_path: str, key: str,
 def corpus_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
     """Word counts of the visible corpus files, written as sorted text at ``dst``."""
     _require(spark, root=root, dst=dst, table_dst=table_dst)
-    counts = word_count(corpus_text(spark, root), "line")
-    return export_result(counts, table_dst, dst, "word", ["cnt"])
+    return export_result(corpus_word_counts(spark, root), table_dst, dst, "word", ["cnt"])
 
 
 def flowlog_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
@@ -99,9 +99,7 @@ def flowlog_word_count_job(spark: SparkSession, root: str, dst: str, table_dst:
     As for the corpus, a byte-order mark that starts a file is not text.
     """
     _require(spark, root=root, dst=dst, table_dst=table_dst)
-    lines = flowlog_lines(spark, root)
-    counts = word_count(lines.select(
-        drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line")), "line")
+    counts = count_tokens_once(flowlog_text_rows(spark, root), "line")
     return export_result(counts, table_dst, dst, "word", ["cnt"])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.lines import is_visible
+from linetally.sizing import SMALL_INPUT_BYTES, estimated_bytes
 
 CORPUS = "corpus"
 FLOWLOG = "flowlog"
@@ -27,21 +28,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-# Inputs below this estimated size are spread over the cores before per-row
-# work (one cheap shuffle).  Larger inputs come from many files and row
-# groups, which the scan already splits across tasks, so they are left alone.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no data is read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Round-robin a small input over the session's cores; return large ones as they are.
 
-    A small table written as a single Parquet row group is read by one task,
+    Inputs below ``limit`` (estimated) get one cheap shuffle; larger inputs
+    come from many files and row groups, which the scan already splits
+    across tasks, so they are left alone.  A small table written as a single Parquet row group is read by one task,
     which then tokenizes everything alone.  Spreading it first lets every
     core tokenize and pre-aggregate a share.  At large sizes the scan is
     already parallel and a shuffle of raw text would only cost, so nothing
@@ -71,6 +63,12 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "byte_offset", "line").distinct()
 
 
+def visible_rows(files: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
+    """Rows of the visible files of ``dataset``, re-delivered copies still in."""
+    ids = visible_files(files, dataset).select("file_id")
+    return lines.join(ids, "file_id", "left_semi")
+
+
 def visible_lines(files: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
     """Unique lines of the visible files of ``dataset``.
 
@@ -78,8 +76,7 @@ def visible_lines(files: DataFrame, lines: DataFrame, dataset: str) -> DataFrame
     broadcasts it when its size is under the broadcast threshold, and adaptive
     execution re-checks that with the real size at run time.
     """
-    ids = visible_files(files, dataset).select("file_id")
-    return unique_lines(lines.join(ids, "file_id", "left_semi"))
+    return unique_lines(visible_rows(files, lines, dataset))
 
 
 def visible_lines_with_path(files: DataFrame, lines: DataFrame, dataset: str) -> DataFrame:
