@@ -7,6 +7,15 @@ publishes the next snapshot with one rename: readers see the old table or
 the new one, never a mix, and two concurrent updates cannot both publish the
 same number.  A batch id already applied leaves the table as it is, so a
 rerun with the same input changes nothing.
+
+``counts`` is written bucketed by word (Spark's ``bucketBy``), with the
+bucket count fixed when the table is created and recorded in each snapshot.
+An update registers the current snapshot as an external bucketed table and
+merges the new counts with a full outer join on word: the stored side is
+already hash-partitioned by its buckets, so only the new counts are
+shuffled, and each task writes its bucket of the next snapshot straight
+back.  The stored table, usually far larger than one batch, never crosses
+the network.
 """
 
 from __future__ import annotations
@@ -23,6 +32,7 @@ from linetally.sources import fs
 from linetally.sources.landing import COUNTS, CORPUS, read_table, visible_files
 
 VERSION = "v="
+BUCKETS = "_buckets="
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
@@ -42,30 +52,72 @@ def read_count_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(f"{_snapshot(table_path, versions[-1])}/counts")
 
 
+def _bucket_count(spark: SparkSession, snapshot: str) -> int | None:
+    for name in fs.list_names(spark, snapshot):
+        if name.startswith(BUCKETS):
+            return int(name[len(BUCKETS):])
+    return None
+
+
+def _table_name() -> str:
+    return f"linetally_counts_{uuid.uuid4().hex}"
+
+
+def _write_bucketed(counts: DataFrame, path: str, buckets: int) -> None:
+    name = _table_name()
+    (counts.write.mode("errorifexists").bucketBy(buckets, "word").sortBy("word")
+     .option("path", path).saveAsTable(name))
+    counts.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def _read_bucketed(spark: SparkSession, path: str, buckets: int) -> tuple[DataFrame, str]:
+    name = _table_name()
+    spark.sql(f"CREATE TABLE {name} (word STRING, cnt BIGINT) USING parquet "
+              f"CLUSTERED BY (word) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name), name
+
+
+def merge_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per-word sums of two (word, cnt) tables with unique words, 0 for a missing side."""
+    return stored.alias("s").join(fresh.alias("n"), "word", "full_outer").select(
+        "word", (F.coalesce(F.col("s.cnt"), F.lit(0)) + F.coalesce(F.col("n.cnt"), F.lit(0)))
+        .alias("cnt"))
+
+
 def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
-                  batch_id: str) -> DataFrame:
+                  batch_id: str, buckets: int | None = None) -> DataFrame:
     """Add ``new_counts`` (word, cnt) into the table at ``table_path`` once.
 
     Words present on either side get the existing total (0 if absent) plus
-    the new count (0 if absent).  The sum is computed by stacking both sides
-    and aggregating once, which shuffles partial sums rather than joining.
-    Returns the table's counts after the update.
+    the new count (0 if absent).  ``buckets`` sets the bucket count of a new
+    table (default: ``spark.sql.shuffle.partitions``); an existing table
+    keeps its own.  Returns the table's counts after the update.
     """
     versions = _versions(spark, table_path)
     applied = spark.createDataFrame([(batch_id,)], "batch_id string")
-    rows = new_counts.select("word", F.col("cnt").cast("bigint").alias("cnt"))
+    fresh = new_counts.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
+    registered = None
     if versions:
         current = _snapshot(table_path, versions[-1])
         done = spark.read.parquet(f"{current}/batches")
         if done.filter(F.col("batch_id") == batch_id).limit(1).count():
             return spark.read.parquet(f"{current}/counts")
         applied = done.unionByName(applied)
-        rows = spark.read.parquet(f"{current}/counts").unionByName(rows)
-    merged = rows.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        buckets = _bucket_count(spark, current)
+        stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
+        merged = merge_counts(stored, fresh)
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        merged = fresh
     target = _snapshot(table_path, (versions[-1] if versions else 0) + 1)
     staging = f"{table_path}/.{VERSION}attempt-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(f"{staging}/counts")
+    try:
+        _write_bucketed(merged, f"{staging}/counts", buckets)
+    finally:
+        if registered:
+            spark.sql(f"DROP TABLE {registered}")
     applied.write.mode("errorifexists").parquet(f"{staging}/batches")
+    fs.touch(spark, f"{staging}/{BUCKETS}{buckets}")
     fs.rename(spark, staging, target)
     return spark.read.parquet(f"{target}/counts")
 

@@ -6,7 +6,8 @@ import datetime as dt
 import os
 from pathlib import Path
 
-from linetally.plans.count_table import read_count_table, upsert_counts
+from linetally.plans.count_table import (_read_bucketed, merge_counts, read_count_table,
+                                         upsert_counts)
 from linetally.plans.daily import daily_flow_totals_job, daily_word_count_job, read_daily_word_counts
 
 FILES = "file_id long, path string, dataset string, size_bytes long, modified_at timestamp_ntz"
@@ -85,3 +86,19 @@ def test_upsert_applies_a_batch_once(spark, tmp_path):
     assert {tuple(r) for r in read_count_table(spark, table).collect()} == after
     assert sorted(n for n in os.listdir(table) if n.startswith("v=")) == ["v=00000001", "v=00000002"]
     assert read_count_table(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_upsert_merge_shuffles_only_the_new_counts(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    words = spark.range(2000).selectExpr("concat('w', id) AS word", "1L AS cnt")
+    upsert_counts(spark, table, words, "batch-1", buckets=8)
+    stored, name = _read_bucketed(spark, f"{table}/v=00000001/counts", 8)
+    try:
+        fresh = spark.createDataFrame([("w1", 2), ("new", 1)], "word string, cnt long")
+        plan = merge_counts(stored, fresh.groupBy("word").sum("cnt")
+                            .withColumnRenamed("sum(cnt)", "cnt"))._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1
