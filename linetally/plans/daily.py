@@ -26,11 +26,10 @@ from linetally.session import new_work_dir
 from linetally.sources import fs
 from linetally.sources.landing import CORPUS, FLOWLOG, read_table, visible_files
 from linetally.sources.sink import kv_line, read_kv_text
-from linetally.sources.tsv import parse_flow_lines
+from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
 MARKER = "_FILES-"
 DAY = "day"
-BYTES = ("up_bytes", "down_bytes")
 
 # One output of a daily job: (sub-folder, format, frame with a ``day`` column).
 DailyOutput = tuple[str, str, DataFrame]
@@ -154,8 +153,8 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
             changed.select("file_id"), "file_id", "left_semi")
         parsed, rejected = parse_flow_lines(rows)
         days = changed.select("file_id", DAY)
-        amounts = parsed.select("file_id", "byte_offset", "phone", *BYTES).distinct()
-        totals = field_totals(amounts.join(days, "file_id"), [DAY, "phone"], BYTES)
+        amounts = parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS).distinct()
+        totals = field_totals(amounts.join(days, "file_id"), [DAY, "phone"], BYTE_FIELDS)
         return [("", "parquet", totals),
                 ("_quarantine", "parquet", rejected.distinct().join(days, "file_id"))]
 

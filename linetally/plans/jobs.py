@@ -27,9 +27,8 @@ from linetally.sources import fs
 from linetally.sources.landing import read_table, spread_small_input
 from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
 from linetally.sources.text import text_scan
-from linetally.sources.tsv import parse_count_lines, parse_flow_lines
+from linetally.sources.tsv import BYTE_FIELDS, parse_count_lines, parse_flow_lines
 
-BYTES = ("up_bytes", "down_bytes")
 
 
 def _require(spark: SparkSession | None = None, **args: str | None) -> None:
@@ -74,7 +73,7 @@ def flow_totals_file_job(spark: SparkSession, src: str, dst: str, quarantine_dst
                                         F.col("value").alias("line"))
     parsed, rejected = parse_flow_lines(lines, keep=("file",))
     write_table(rejected, quarantine_dst)
-    return kv_text_sink(field_totals(parsed, "phone", BYTES), dst, "phone", BYTES)
+    return kv_text_sink(field_totals(parsed, "phone", BYTE_FIELDS), dst, "phone", BYTE_FIELDS)
 
 
 def export_result(result: DataFrame, table_path: str, text_path: str, key: str,
@@ -113,8 +112,8 @@ def flow_totals_job(spark: SparkSession, root: str, dst: str, table_dst: str,
     """
     _require(spark, root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
     write_table(flowlog_rejects(spark, root), quarantine_dst)
-    totals = field_totals(flowlog_phone_amounts(spark, root), "phone", BYTES)
-    return export_result(totals, table_dst, dst, "phone", BYTES)
+    totals = field_totals(flowlog_phone_amounts(spark, root), "phone", BYTE_FIELDS)
+    return export_result(totals, table_dst, dst, "phone", BYTE_FIELDS)
 
 
 def merge_count_outputs_job(spark: SparkSession, root: str, dst: str, table_dst: str,

@@ -17,9 +17,8 @@ from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
 from linetally.plans.inputs import flowlog_rows
 from linetally.sources.landing import read_table
-from linetally.sources.tsv import parse_flow_lines
+from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
-BYTES = ("up_bytes", "down_bytes")
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -28,17 +27,17 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 def phone_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
     """Upload and download bytes per phone over all parsed records."""
-    return field_totals(records(spark, root), "phone", BYTES)
+    return field_totals(records(spark, root), "phone", BYTE_FIELDS)
 
 
 def host_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
     """Upload and download bytes per host over all parsed records."""
-    return field_totals(records(spark, root), "host", BYTES)
+    return field_totals(records(spark, root), "host", BYTE_FIELDS)
 
 
 def record_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
     """Upload and download bytes per record_id over all parsed records."""
-    return field_totals(records(spark, root), "record_id", BYTES)
+    return field_totals(records(spark, root), "record_id", BYTE_FIELDS)
 
 
 def host_down_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +52,7 @@ def phone_total_bytes(spark: SparkSession, root: str) -> DataFrame:
     at all have no row.
     """
     pairs = records(spark, root).select(
-        "phone", F.explode(F.array(*[F.col(c) for c in BYTES])).alias("bytes")
+        "phone", F.explode(F.array(*[F.col(c) for c in BYTE_FIELDS])).alias("bytes")
     ).filter(F.col("bytes").isNotNull())
     return pairs.groupBy("phone").agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
 
@@ -101,13 +100,13 @@ def flowlog_phone_amounts(spark: SparkSession, root: str) -> DataFrame:
     finds them carries no record ids or hosts.
     """
     parsed, _ = parse_flow_lines(flowlog_rows(spark, root))
-    return (parsed.select("file_id", "byte_offset", "phone", *BYTES).distinct()
-            .select("phone", *BYTES))
+    return (parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS).distinct()
+            .select("phone", *BYTE_FIELDS))
 
 
 def flowlog_phone_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-phone totals of the well-formed visible traffic-log lines."""
-    return field_totals(flowlog_phone_amounts(spark, root), "phone", BYTES)
+    return field_totals(flowlog_phone_amounts(spark, root), "phone", BYTE_FIELDS)
 
 
 def all_sources_phone_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +115,6 @@ def all_sources_phone_totals(spark: SparkSession, root: str) -> DataFrame:
     The two inputs are stacked and aggregated once, which equals adding the
     two per-source totals while shuffling only partial sums.
     """
-    cols = ["phone", *BYTES]
+    cols = ["phone", *BYTE_FIELDS]
     both = records(spark, root).select(*cols).unionByName(flowlog_phone_amounts(spark, root))
-    return field_totals(both, "phone", BYTES)
+    return field_totals(both, "phone", BYTE_FIELDS)

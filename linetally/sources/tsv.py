@@ -11,6 +11,8 @@ from linetally.functions.numbers import is_strict_long, strict_long
 
 # The five fields of a traffic-log record, in file order.
 FLOW_FIELDS = ("record_id", "phone", "host", "up_bytes", "down_bytes")
+# The two byte counts of a record, the fields the traffic jobs total.
+BYTE_FIELDS = FLOW_FIELDS[3:]
 FLOW_SCHEMA = ("record_id STRING, phone STRING, host STRING, "
                "up_bytes BIGINT, down_bytes BIGINT")
 

@@ -26,13 +26,12 @@ from linetally.operators.aggregate import field_totals
 from linetally.session import new_work_dir
 from linetally.sources import fs
 from linetally.sources.landing import FLOWLOG, read_table
-from linetally.sources.tsv import parse_flow_lines
+from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 from linetally.streaming.update_table import compact, read_sums, write_batch_once
 from linetally.streaming.word_count import (read_line_stream, table_stream_path,
                                             unique_visible_lines, use_rocksdb_state)
 
 TOTALS_SCHEMA = "phone STRING, up_bytes BIGINT, down_bytes BIGINT"
-BYTES = ["up_bytes", "down_bytes"]
 
 
 def _apply_batch(table_path: str, quarantine_path: str):
@@ -41,7 +40,7 @@ def _apply_batch(table_path: str, quarantine_path: str):
         try:
             parsed, rejected = parse_flow_lines(lines)
             write_batch_once(rejected, quarantine_path, batch_id)
-            write_batch_once(field_totals(parsed, "phone", BYTES), table_path, batch_id)
+            write_batch_once(field_totals(parsed, "phone", BYTE_FIELDS), table_path, batch_id)
         finally:
             lines.unpersist()
     return apply
@@ -67,12 +66,12 @@ def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str
 
 def read_flow_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The current (phone, up_bytes, down_bytes) totals of a delta table."""
-    return read_sums(spark, table_path, "phone", BYTES, TOTALS_SCHEMA)
+    return read_sums(spark, table_path, "phone", BYTE_FIELDS, TOTALS_SCHEMA)
 
 
 def compact_flow_totals(spark: SparkSession, table_path: str) -> None:
     """Fold the delta table's batches into one snapshot."""
-    compact(spark, table_path, "phone", BYTES, TOTALS_SCHEMA, sums=True)
+    compact(spark, table_path, "phone", BYTE_FIELDS, TOTALS_SCHEMA, sums=True)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
