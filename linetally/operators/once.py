@@ -59,16 +59,19 @@ def _count_unique(lines: DataFrame, text: str, key: list[str], by: list[str],
 def count_tokens_once(lines: DataFrame, text: str, key: Sequence[str] = DEFAULT_KEYS,
                       by: Sequence[str] = (), pattern: str = TOKEN_PATTERN,
                       max_copied_keys: int | None = None,
-                      key_pass_above_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+                      key_pass_above_bytes: int = SMALL_INPUT_BYTES,
+                      size_of: DataFrame | None = None) -> DataFrame:
     """Token counts (``*by, word, cnt``) counting each keyed line once.
 
     ``by`` columns must be the same on every copy of a line (they are
     derived from the row).  ``max_copied_keys`` overrides the broadcast
     bound; ``key_pass_above_bytes`` the input size from which the key pass
-    is used.
+    is used.  ``size_of`` names the frame whose estimated size decides
+    (default ``lines``): pass the lines before a join that only adds
+    columns, since Spark estimates such a join far above its real size.
     """
     key, by = list(key), list(by)
-    if estimated_bytes(lines) <= key_pass_above_bytes:
+    if estimated_bytes(lines if size_of is None else size_of) <= key_pass_above_bytes:
         return _count_unique(lines, text, key, by, pattern)
     limit = broadcast_row_limit(lines) if max_copied_keys is None else max_copied_keys
     checkpoint_root(lines.sparkSession)

@@ -129,11 +129,12 @@ def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[
     files = day_files(read_table(spark, root, "source_files"), CORPUS)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        rows = read_table(spark, root, "text_lines").join(
-            changed.select("file_id", DAY), "file_id")
+        lines = read_table(spark, root, "text_lines").join(
+            changed.select("file_id"), "file_id", "left_semi")
+        rows = lines.join(changed.select("file_id", DAY), "file_id")
         text = rows.select("file_id", "byte_offset", DAY,
                            drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
-        counts = count_tokens_once(text, "line", by=(DAY,)).orderBy(DAY, "word")
+        counts = count_tokens_once(text, "line", by=(DAY,), size_of=lines).orderBy(DAY, "word")
         return [("", "text", counts.select(DAY, kv_line("word", "cnt").alias("value")))]
 
     return refresh_days(spark, out_root, files, build)
