@@ -34,7 +34,7 @@ from linetally.streaming.word_count import (read_line_stream, table_stream_path,
 TOTALS_SCHEMA = "phone STRING, up_bytes BIGINT, down_bytes BIGINT"
 
 
-def _apply_batch(table_path: str, quarantine_path: str):
+def _apply_batch(table_path: str, quarantine_path: str, compact_every: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -43,22 +43,26 @@ def _apply_batch(table_path: str, quarantine_path: str):
             write_batch_once(field_totals(parsed, "phone", BYTE_FIELDS), table_path, batch_id)
         finally:
             lines.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_flow_totals(batch.sparkSession, table_path)
     return apply
 
 
 def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str,
-                             available_now: bool = False) -> StreamingQuery:
+                             available_now: bool = False,
+                             compact_every: int | None = None) -> StreamingQuery:
     """Start keeping per-phone totals of ``lines`` and quarantining bad lines.
 
     ``checkpoint`` holds the query's progress and its de-duplication state;
-    restart with the same checkpoint and tables to resume.
+    restart with the same checkpoint and tables to resume.  ``compact_every``
+    folds the delta table into a snapshot after every that many micro-batches.
     """
     use_rocksdb_state(lines.sparkSession)
     fresh = unique_visible_lines(lines, files, FLOWLOG)
     writer = (fresh.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply_batch(table_path, quarantine_path)))
+              .foreachBatch(_apply_batch(table_path, quarantine_path, compact_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -23,7 +23,7 @@ from linetally.functions.lines import drop_leading_bom
 from linetally.operators.aggregate import word_count
 from linetally.session import new_work_dir
 from linetally.sources.landing import CORPUS, read_table, visible_files
-from linetally.streaming.update_table import batch_writer, read_latest
+from linetally.streaming.update_table import batch_writer, compact, read_latest
 
 LINE_SCHEMA = "file_id BIGINT, byte_offset BIGINT, line STRING"
 COUNTS_SCHEMA = "word STRING, cnt BIGINT"
@@ -57,20 +57,33 @@ def corpus_word_count_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
     return word_count(text, "line")
 
 
+def _write_and_compact(table_path: str, compact_every: int | None):
+    write = batch_writer(table_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_path, "word", ["cnt"], COUNTS_SCHEMA)
+    return handle
+
+
 def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
                             checkpoint: str, available_now: bool = False,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None,
+                            compact_every: int | None = None) -> StreamingQuery:
     """Start keeping the counts of ``lines`` in the update table at ``table_path``.
 
     ``checkpoint`` holds the query's progress and state; restart with the
     same checkpoint and table to resume.  ``available_now`` processes what
     has arrived and stops; otherwise the query runs until stopped.
+    ``compact_every`` folds the table into a snapshot after every that many
+    micro-batches, keeping reads cheap on a long-running stream.
     """
     use_rocksdb_state(lines.sparkSession)
     writer = (corpus_word_count_stream(lines, files).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(table_path)))
+              .foreachBatch(_write_and_compact(table_path, compact_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -142,6 +142,12 @@ def test_text_scan_line_breaks_bom_hidden_and_compressed(spark, tmp_path):
     assert lines == sorted(["a", "b", "c", "", "d", "g1", "g2", "z1"])
 
 
+def test_text_scan_skips_plain_sub_folders(spark, tmp_path):
+    _write(tmp_path / "in" / "a.txt", b"top\n")
+    _write(tmp_path / "in" / "sub" / "b.txt", b"nested\n")
+    assert [r.line for r in text_scan(spark, str(tmp_path / "in")).collect()] == ["top"]
+
+
 def test_text_scan_missing_path(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         text_scan(spark, str(tmp_path / "missing")).collect()
@@ -163,6 +169,12 @@ def test_tsv_scan_fails_on_bad_number(spark, tmp_path):
         tsv_scan(spark, path).collect()
 
 
+def test_tsv_scan_fails_on_short_record_when_all_columns_are_read(spark, tmp_path):
+    path = _write(tmp_path / "short.tsv", b"1\t2\th\t3\n")
+    with pytest.raises(Exception):
+        tsv_scan(spark, path).collect()
+
+
 def test_sum_by_key_widens_to_64_bits(spark):
     df = spark.createDataFrame([("k", 2147483647), ("k", 1)], "k string, v int")
     assert [tuple(r) for r in sum_by_key(df, "k", "v").collect()] == [("k", 2147483648)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from pathlib import Path
 
 from linetally.operators.aggregate import field_totals, word_count
@@ -43,7 +44,8 @@ def test_word_count_stream_survives_restart_and_redelivery(spark, tmp_path):
 
     def start():
         lines = read_line_stream(spark, str(src / "*"), max_files_per_trigger=1)
-        return start_word_count_stream(lines, files, table, cp, available_now=True)
+        return start_word_count_stream(lines, files, table, cp, available_now=True,
+                                       compact_every=2)
 
     _run(start)
     assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 2), ("b", 2), ("c", 1)}
@@ -57,6 +59,7 @@ def test_word_count_stream_survives_restart_and_redelivery(spark, tmp_path):
                                    "ELSE line END AS line"), "line")
     assert ({tuple(r) for r in read_word_counts(spark, table).collect()}
             == {tuple(r) for r in batch.collect()})
+    assert any(name.startswith("_snapshot-") for name in os.listdir(table))
 
 
 def test_flow_totals_stream_quarantines_once(spark, tmp_path):
