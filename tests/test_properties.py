@@ -143,3 +143,12 @@ def test_scan_reads_only_needed_columns(spark):
     df = traffic.host_down_bytes(spark, root)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<host:string,down_bytes:bigint>" in text
+
+
+def test_corpus_scan_pushes_the_dataset_filter_and_prunes_columns(spark):
+    text = corpus.corpus_word_counts(spark, tables_dir("sf0.001"))._jdf.queryExecution() \
+        .sparkPlan().toString()
+    assert "EqualTo(dataset,corpus)" in text
+    assert "ReadSchema: struct<file_id:bigint,byte_offset:bigint,line:string>" in text
+    assert "ReadSchema: struct<file_id:bigint,path:string,dataset:string>" in text
+    assert not any(node in text for node in PYTHON_NODES)
