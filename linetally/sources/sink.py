@@ -68,14 +68,18 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def read_kv_text(spark, path: str, value_names: tuple[str, ...] = ("cnt",),
-                 key_name: str = "word") -> DataFrame:
+                 key_name: str = "word", empty_key_is_null: bool = False) -> DataFrame:
     """Read ``key<TAB>value...`` lines back as typed columns (values as BIGINT).
 
-    The key is the text before the first tab, kept as is; an empty value field
-    reads as NULL.  Columns found from ``name=value`` folder names come first.
+    The key is the text before the first tab, kept as is (or NULL when empty
+    and ``empty_key_is_null``); an empty value field reads as NULL.  Columns
+    found from ``name=value`` folder names come first.
     """
     parts = F.split(F.col("value"), "\t", -1)
-    cols = [parts.getItem(0).alias(key_name)]
+    key = parts.getItem(0)
+    if empty_key_is_null:
+        key = F.when(key != "", key)
+    cols = [key.alias(key_name)]
     for i, name in enumerate(value_names, start=1):
         field = parts.getItem(i)
         cols.append(F.when(field != "", field.cast("bigint")).alias(name))
