@@ -1,23 +1,12 @@
 """Counting tokens of lines that may arrive more than once.
 
 Lines are identified by a key, and rows sharing a key are exact copies
-(re-delivered chunks).  The plain way to count each line once is a distinct
-on (key, text) before tokenizing, which shuffles the full text of every
-line.  :func:`count_tokens_once` shuffles far less when copies are few:
-
-1. count the rows of each key, reading only the key columns; the keys seen
-   more than once are materialized with ``checkpoint()`` and counted;
-2. if that set fits under the session's broadcast threshold, tokens are
-   counted over all rows (combining map-side, as any word count) and each
-   copied line's tokens are subtracted (copies - 1) times, the copied lines
-   being found through a broadcast join with the small key set;
-3. if the set is too large to broadcast, it falls back to the distinct.
-
-Either way the result is the count over unique lines.  The key pass moves
-two integers per line instead of its text, and a key copied many times is
-combined map-side like any other.  The key pass costs extra jobs, so inputs
-whose estimated size is under :data:`linetally.sizing.SMALL_INPUT_BYTES`
-take the distinct directly: shuffling them whole is cheaper.
+(re-delivered chunks).  :func:`count_tokens_once` drops the copies with
+:func:`linetally.sources.landing.drop_copies`, which on large inputs lets
+rows of uncopied keys pass through a broadcast anti join and shuffles only
+the copied ones, and then counts tokens, combining map-side before the
+shuffle by word.  No line text crosses the network unless many lines are
+copied.
 """
 
 from __future__ import annotations
@@ -25,38 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linetally.functions.tokens import TOKEN_PATTERN
 from linetally.operators.aggregate import count_tokens
 from linetally.operators.tokenize import tokenize
-from linetally.session import checkpoint_root
-from linetally.sizing import SMALL_INPUT_BYTES, broadcast_threshold_bytes, estimated_bytes
-
-# Bytes a key-set row takes in a broadcast hash table (two longs, a count
-# and hash-map overhead), used to turn the byte threshold into rows.
-KEY_ROW_BYTES = 64
-DEFAULT_KEYS = ("file_id", "byte_offset")
-
-
-def copied_keys(lines: DataFrame, key: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Keys that occur on more than one row, with their number of rows (``_copies``)."""
-    return (lines.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-            .filter(F.col("_copies") > 1))
-
+from linetally.sizing import SMALL_INPUT_BYTES
+from linetally.sources.landing import LINE_KEY, drop_copies
 
-def broadcast_row_limit(lines: DataFrame, row_bytes: int = KEY_ROW_BYTES) -> int:
-    """How many key rows fit under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return broadcast_threshold_bytes(lines) // row_bytes
 
-
-def _count_unique(lines: DataFrame, text: str, key: list[str], by: list[str],
-                  pattern: str) -> DataFrame:
-    unique = lines.select(*key, *by, text).distinct()
-    return count_tokens(tokenize(unique, text, keep=by, pattern=pattern), by)
-
-
-def count_tokens_once(lines: DataFrame, text: str, key: Sequence[str] = DEFAULT_KEYS,
+def count_tokens_once(lines: DataFrame, text: str, key: Sequence[str] = LINE_KEY,
                       by: Sequence[str] = (), pattern: str = TOKEN_PATTERN,
                       max_copied_keys: int | None = None,
                       key_pass_above_bytes: int = SMALL_INPUT_BYTES,
@@ -64,27 +30,12 @@ def count_tokens_once(lines: DataFrame, text: str, key: Sequence[str] = DEFAULT_
     """Token counts (``*by, word, cnt``) counting each keyed line once.
 
     ``by`` columns must be the same on every copy of a line (they are
-    derived from the row).  ``max_copied_keys`` overrides the broadcast
-    bound; ``key_pass_above_bytes`` the input size from which the key pass
-    is used.  ``size_of`` names the frame whose estimated size decides
-    (default ``lines``): pass the lines before a join that only adds
-    columns, since Spark estimates such a join far above its real size.
+    derived from the row).  ``max_copied_keys``, ``key_pass_above_bytes``
+    and ``size_of`` are passed to :func:`drop_copies`; pass as ``size_of``
+    the lines before a join that only adds columns, since Spark estimates
+    such a join far above its real size.
     """
     key, by = list(key), list(by)
-    if estimated_bytes(lines if size_of is None else size_of) <= key_pass_above_bytes:
-        return _count_unique(lines, text, key, by, pattern)
-    limit = broadcast_row_limit(lines) if max_copied_keys is None else max_copied_keys
-    checkpoint_root(lines.sparkSession)
-    copies = copied_keys(lines, key).checkpoint(eager=True)
-    copied = copies.count()
-    if copied > limit:
-        return _count_unique(lines, text, key, by, pattern)
-    every = tokenize(lines, text, keep=by, pattern=pattern).withColumn("_weight", F.lit(1))
-    if copied == 0:
-        return every.groupBy(*by, "word").agg(F.sum("_weight").alias("cnt"))
-    repeated = (lines.join(F.broadcast(copies), key)
-                .select(*key, *by, text, "_copies").distinct())
-    extra = tokenize(repeated, text, keep=(*by, "_copies"), pattern=pattern).select(
-        *by, "word", (1 - F.col("_copies")).alias("_weight"))
-    return (every.unionByName(extra).groupBy(*by, "word")
-            .agg(F.sum("_weight").alias("cnt")))
+    unique = drop_copies(lines.select(*key, *by, text), key, max_copied_keys,
+                         key_pass_above_bytes, size_of)
+    return count_tokens(tokenize(unique, text, keep=by, pattern=pattern), by)

@@ -24,7 +24,7 @@ from linetally.operators.aggregate import field_totals
 from linetally.operators.once import count_tokens_once
 from linetally.session import new_work_dir
 from linetally.sources import fs
-from linetally.sources.landing import CORPUS, FLOWLOG, read_table, visible_files
+from linetally.sources.landing import CORPUS, FLOWLOG, drop_copies, read_table, visible_files
 from linetally.sources.sink import kv_line, read_kv_text
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
@@ -154,10 +154,10 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
             changed.select("file_id"), "file_id", "left_semi")
         parsed, rejected = parse_flow_lines(rows)
         days = changed.select("file_id", DAY)
-        amounts = parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS).distinct()
+        amounts = drop_copies(parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS))
         totals = field_totals(amounts.join(days, "file_id"), [DAY, "phone"], BYTE_FIELDS)
         return [("", "parquet", totals),
-                ("_quarantine", "parquet", rejected.distinct().join(days, "file_id"))]
+                ("_quarantine", "parquet", drop_copies(rejected).join(days, "file_id"))]
 
     return refresh_days(spark, out_root, files, build)
 

@@ -16,7 +16,7 @@ from linetally.operators.custom import lower_median, reduce_groups
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
 from linetally.plans.inputs import flowlog_rows
-from linetally.sources.landing import read_table
+from linetally.sources.landing import drop_copies, read_table
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
 
@@ -80,7 +80,7 @@ def distinct_phones_approx(spark: SparkSession, root: str) -> DataFrame:
 def flowlog_records(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed visible traffic-log lines as typed five-field records, one per line."""
     parsed, _ = parse_flow_lines(flowlog_rows(spark, root))
-    return parsed.distinct()
+    return drop_copies(parsed)
 
 
 def flowlog_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def flowlog_rejects(spark: SparkSession, root: str) -> DataFrame:
     lines reach the shuffle.
     """
     _, rejected = parse_flow_lines(flowlog_rows(spark, root))
-    return rejected.distinct()
+    return drop_copies(rejected)
 
 
 def flowlog_phone_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ def flowlog_phone_amounts(spark: SparkSession, root: str) -> DataFrame:
     finds them carries no record ids or hosts.
     """
     parsed, _ = parse_flow_lines(flowlog_rows(spark, root))
-    return (parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS).distinct()
+    return (drop_copies(parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS))
             .select("phone", *BYTE_FIELDS))
 
 

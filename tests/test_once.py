@@ -1,4 +1,4 @@
-"""Counting each keyed line once gives the same counts by every plan."""
+"""Dropping re-delivered copies, and counting each line once, agree across every plan."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from conftest import tables_dir
 from linetally.operators.aggregate import count_tokens
 from linetally.operators.once import count_tokens_once
 from linetally.operators.tokenize import tokenize
-from linetally.sources.landing import read_table
+from linetally.sources.landing import drop_copies, read_table
+
+PLANS = {
+    "small-input": {},
+    "broadcast": {"key_pass_above_bytes": 0},
+    "too-many-copies": {"key_pass_above_bytes": 0, "max_copied_keys": 0},
+}
 
 
 def _rows(spark):
@@ -25,11 +31,7 @@ def _expected(rows, by):
 @pytest.mark.parametrize("plan", ["small-input", "broadcast", "too-many-copies"])
 def test_every_plan_counts_each_line_once(spark, by, plan):
     rows = _rows(spark)
-    options = {
-        "small-input": {},
-        "broadcast": {"key_pass_above_bytes": 0},
-        "too-many-copies": {"key_pass_above_bytes": 0, "max_copied_keys": 0},
-    }[plan]
+    options = PLANS[plan]
     got = {tuple(r) for r in count_tokens_once(rows, "line", by=by, **options).collect()}
     assert got == _expected(rows, list(by))
 
@@ -41,3 +43,22 @@ def test_hot_copy_group_counts_once(spark):
         "file_id long, byte_offset long, line string")
     got = {tuple(r) for r in count_tokens_once(rows, "line", key_pass_above_bytes=0).collect()}
     assert got == {("hot", 2), ("line", 3), ("cold", 1)}
+
+
+
+@pytest.mark.parametrize("table", ["text_lines", "flow_lines", "count_lines"])
+@pytest.mark.parametrize("plan", sorted(PLANS))
+def test_drop_copies_keeps_one_row_per_key_by_every_plan(spark, table, plan):
+    rows = read_table(spark, tables_dir("odd"), table)
+    kept = drop_copies(rows, **PLANS[plan]).collect()
+    assert sorted(map(tuple, kept)) == sorted(map(tuple, rows.distinct().collect()))
+    assert len({(r.file_id, r.byte_offset) for r in kept}) == len(kept)
+
+
+def test_drop_copies_handles_a_hot_copy_group(spark):
+    # One made-up line delivered 5,000 times next to two single lines.
+    rows = spark.createDataFrame(
+        [(1, 0, "hot")] * 5000 + [(1, 4, "a"), (2, 0, "b")],
+        "file_id long, byte_offset long, line string")
+    kept = drop_copies(rows, key_pass_above_bytes=0).collect()
+    assert sorted(map(tuple, kept)) == [(1, 0, "hot"), (1, 4, "a"), (2, 0, "b")]
