@@ -162,11 +162,30 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
     return refresh_days(spark, out_root, files, build)
 
 
+def _has_rows(spark: SparkSession, out_root: str, suffix: str) -> bool:
+    return any(name.startswith(f"{DAY}=") and any(
+        inner.startswith("part-") and inner.endswith(suffix)
+        for inner in fs.list_names(spark, f"{out_root}/{name}"))
+        for name in fs.list_names(spark, out_root))
+
+
 def read_daily_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """All (day, word, cnt) rows of a daily word count output."""
+    if not _has_rows(spark, out_root, ".txt"):
+        return spark.createDataFrame([], "day date, word string, cnt bigint")
     counts = read_kv_text(spark, out_root)
     return counts.select(F.col(DAY).cast("date").alias(DAY), "word", "cnt")
 
 
+def read_daily_flow_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """All (day, phone, up_bytes, down_bytes) rows of a daily traffic totals output."""
+    if not _has_rows(spark, out_root, ".parquet"):
+        return spark.createDataFrame(
+            [], "day date, phone string, up_bytes bigint, down_bytes bigint")
+    return spark.read.parquet(out_root).select(
+        F.col(DAY).cast("date").alias(DAY), "phone", "up_bytes", "down_bytes")
+
+
 def run_daily_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily word count into a new output folder and return (day, word, cnt)."""
     out_root = new_work_dir(spark, "daily-word-count")
@@ -178,5 +197,4 @@ def run_daily_flow_totals(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily traffic totals into a new output folder and return them."""
     out_root = new_work_dir(spark, "daily-flow-totals")
     daily_flow_totals_job(spark, root, out_root)
-    return spark.read.parquet(out_root).select(
-        F.col(DAY).cast("date").alias(DAY), "phone", "up_bytes", "down_bytes")
+    return read_daily_flow_totals(spark, out_root)

@@ -74,6 +74,21 @@ def test_daily_flow_totals_quarantines_and_sums(spark, tmp_path):
     assert bad == {20, 40}
 
 
+def test_daily_outputs_with_no_rows_read_back_empty(spark, tmp_path):
+    from linetally.plans.daily import read_daily_flow_totals
+
+    files = [(1, "/landing/flowlog/dt=2026-03-03/f.log", "flowlog", 0, _when(3)),
+             (2, "/landing/corpus/dt=2026-03-03/c.txt", "corpus", 0, _when(3))]
+    root = _tables(spark, tmp_path / "t", files, [], [])
+    words, flows = tmp_path / "words", tmp_path / "flows"
+    assert daily_word_count_job(spark, root, str(words)) == ["2026-03-03"]
+    assert daily_flow_totals_job(spark, root, str(flows)) == ["2026-03-03"]
+    assert read_daily_word_counts(spark, str(words)).count() == 0
+    assert read_daily_flow_totals(spark, str(flows)).columns == [
+        "day", "phone", "up_bytes", "down_bytes"]
+    assert daily_word_count_job(spark, root, str(words)) == []
+
+
 def test_upsert_applies_a_batch_once(spark, tmp_path):
     table = str(tmp_path / "counts")
     first = spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt long")
