@@ -33,6 +33,8 @@ from linetally.sources.landing import COUNTS, CORPUS, read_table, visible_files
 
 VERSION = "v="
 BUCKETS = "_buckets="
+COUNTS_SCHEMA = "word STRING, cnt BIGINT"
+BATCHES_SCHEMA = "batch_id STRING"
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
@@ -48,8 +50,13 @@ def read_count_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest snapshot's counts (word, cnt); empty if the table has none."""
     versions = _versions(spark, table_path)
     if not versions:
-        return spark.createDataFrame([], "word string, cnt bigint")
-    return spark.read.parquet(f"{_snapshot(table_path, versions[-1])}/counts")
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return _read_counts(spark, _snapshot(table_path, versions[-1]))
+
+
+def _read_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+    # The schema is given: an empty bucketed write leaves no file to read it from.
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{snapshot}/counts")
 
 
 def _bucket_count(spark: SparkSession, snapshot: str) -> int | None:
@@ -72,7 +79,7 @@ def _write_bucketed(counts: DataFrame, path: str, buckets: int) -> None:
 
 def _read_bucketed(spark: SparkSession, path: str, buckets: int) -> tuple[DataFrame, str]:
     name = _table_name()
-    spark.sql(f"CREATE TABLE {name} (word STRING, cnt BIGINT) USING parquet "
+    spark.sql(f"CREATE TABLE {name} ({COUNTS_SCHEMA}) USING parquet "
               f"CLUSTERED BY (word) INTO {buckets} BUCKETS LOCATION '{path}'")
     return spark.table(name), name
 
@@ -94,14 +101,14 @@ def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
     keeps its own.  Returns the table's counts after the update.
     """
     versions = _versions(spark, table_path)
-    applied = spark.createDataFrame([(batch_id,)], "batch_id string")
+    applied = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
     fresh = new_counts.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
     registered = None
     if versions:
         current = _snapshot(table_path, versions[-1])
-        done = spark.read.parquet(f"{current}/batches")
+        done = spark.read.schema(BATCHES_SCHEMA).parquet(f"{current}/batches")
         if done.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return spark.read.parquet(f"{current}/counts")
+            return _read_counts(spark, current)
         applied = done.unionByName(applied)
         buckets = _bucket_count(spark, current)
         stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
@@ -119,7 +126,7 @@ def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
     applied.write.mode("errorifexists").parquet(f"{staging}/batches")
     fs.touch(spark, f"{staging}/{BUCKETS}{buckets}")
     fs.rename(spark, staging, target)
-    return spark.read.parquet(f"{target}/counts")
+    return _read_counts(spark, target)
 
 
 def file_set_id(files: DataFrame, prefix: str) -> str:
