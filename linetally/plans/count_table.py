@@ -72,7 +72,7 @@ def _table_name() -> str:
 
 def _write_bucketed(counts: DataFrame, path: str, buckets: int) -> None:
     name = _table_name()
-    (counts.write.mode("errorifexists").bucketBy(buckets, "word").sortBy("word")
+    (counts.write.mode("errorifexists").bucketBy(buckets, "word")
      .option("path", path).saveAsTable(name))
     counts.sparkSession.sql(f"DROP TABLE {name}")
 
