@@ -152,3 +152,12 @@ def test_corpus_scan_pushes_the_dataset_filter_and_prunes_columns(spark):
     assert "ReadSchema: struct<file_id:bigint,byte_offset:bigint,line:string>" in text
     assert "ReadSchema: struct<file_id:bigint,path:string,dataset:string>" in text
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_operators_compose_with_transform(spark):
+    df = spark.createDataFrame([("b a b",), ("a",)], "line string")
+    counts = df.transform(word_count, "line").transform(sort_by_key, "word")
+    assert [tuple(r) for r in counts.collect()] == [("a", 2), ("b", 2)]
+    totals = (spark.createDataFrame([("k", 1, None), ("k", 2, 5)], "key string, u long, d long")
+              .transform(field_totals, "key", ["u", "d"]))
+    assert [tuple(r) for r in totals.collect()] == [("k", 3, 5)]
