@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.aggregate import field_totals
+from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
 from linetally.sources import fs
 from linetally.sources.landing import FLOWLOG, read_table
@@ -31,6 +32,10 @@ from linetally.streaming.update_table import compact, read_sums, write_batch_onc
 from linetally.streaming.word_count import (read_line_stream, table_stream_path,
                                             unique_visible_lines, use_rocksdb_state)
 
+# Once every line has arrived, the stream holds the batch job's per-phone
+# totals: this reference SQL over the landing tables states them.
+FINAL_FLOW_TOTALS_SQL = reference_sql("flowlog_phone_totals")
+
 TOTALS_SCHEMA = "phone STRING, up_bytes BIGINT, down_bytes BIGINT"
 
 

@@ -21,10 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.lines import drop_leading_bom
 from linetally.operators.aggregate import word_count
+from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
 from linetally.sources.landing import CORPUS, read_table, visible_files
 from linetally.streaming.update_table import batch_writer, compact, read_latest
 
+# Once every line has arrived, the stream holds the batch job's word counts:
+# this reference SQL over the landing tables states them.
+FINAL_WORD_COUNTS_SQL = reference_sql("corpus_word_counts")
+
 LINE_SCHEMA = "file_id BIGINT, byte_offset BIGINT, line STRING"
 COUNTS_SCHEMA = "word STRING, cnt BIGINT"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -49,8 +49,9 @@ JOBS = {
 
 # Streams run to completion over the tables, ending with the batch results.
 STREAMS = {
-    "corpus_word_counts": word_count.run_word_count_stream,
-    "flowlog_phone_totals": flow_totals.run_flow_totals_stream,
+    "word_count_stream": (word_count.run_word_count_stream, word_count.FINAL_WORD_COUNTS_SQL),
+    "flow_totals_stream": (flow_totals.run_flow_totals_stream,
+                           flow_totals.FINAL_FLOW_TOTALS_SQL),
 }
 
 
@@ -75,11 +76,11 @@ def test_job_matches_reference_sql(spark, sql_name, scale):
     assert_same_rows(actual.collect(), expected)
 
 
-@pytest.mark.parametrize("sql_name", sorted(STREAMS))
-def test_stream_ends_with_batch_result(spark, sql_name):
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_ends_with_batch_result(spark, name):
     root = tables_dir("odd")
-    expected = duck(root).execute(reference_sql(sql_name)).fetchall()
-    assert_same_rows(STREAMS[sql_name](spark, root).collect(), expected)
+    run, sql = STREAMS[name]
+    assert_same_rows(run(spark, root).collect(), duck(root).execute(sql).fetchall())
 
 
 def test_sorted_report_is_in_byte_order(spark):
