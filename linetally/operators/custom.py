@@ -155,6 +155,32 @@ def token_lengths(text: str | None) -> Iterator[Tuple[str, int]]:
         yield token, len(token.encode("utf-8", "surrogatepass"))
 
 
+def token_ones(text: str | None) -> Iterator[Tuple[str, int]]:
+    """A word-count mapper: the pair (token, 1) for each token of ``text``."""
+    if text is None:
+        return
+    for token in _TOKEN.findall(text):
+        yield token, 1
+
+
+def sum_values(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[Any, Any]]:
+    """A summing reducer: ``(key, total)`` of the group's non-NULL values.
+
+    Works on raw values or on ``value``/``count`` batches from
+    ``reduce_groups(..., combine=True)``; a group with no value gives NULL.
+    """
+    total, seen = 0, False
+    for batch in batches:
+        column = batch["value"].array
+        present = ~column.isna()
+        values = column.to_numpy(dtype=np.int64, na_value=0)[present]
+        if "count" in batch.columns:
+            values = values * batch["count"].array.to_numpy(dtype=np.int64, na_value=0)[present]
+        total += int(values.sum())
+        seen = seen or bool(present.any())
+    yield key, (total if seen else None)
+
+
 def lower_median(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[Any, Any]]:
     """Yield ``(key, m)`` where m is the lower median of the group's non-NULL values.
 

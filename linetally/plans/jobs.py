@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import field_totals, word_count
+from linetally.operators.custom import (GroupFunction, PairFunction, flat_map_pairs,
+                                        reduce_groups)
 from linetally.operators.once import count_tokens_once
 from linetally.plans.corpus import corpus_word_counts
 from linetally.plans.inputs import count_output_lines, flowlog_text_rows
@@ -58,6 +60,25 @@ def word_count_job(spark: SparkSession, src: str, dst: str, single_file: bool =
     return kv_text_sink(counts, dst, "word", "cnt", single_file=single_file)
 
 
+def map_reduce_job(spark: SparkSession, src: str, dst: str, mapper: PairFunction,
+                   reducer: GroupFunction, schema: str = "key STRING, value BIGINT",
+                   combine: bool = False, single_file: bool = False) -> str:
+    """Run a mapper and a reducer over the text files at ``src``, like a map-reduce job.
+
+    ``mapper(line)`` yields (key, value) pairs for each line a line reader
+    sees (:func:`flat_map_pairs`); ``reducer(key, batches)`` is called once
+    per key with all its values and yields rows of ``schema``, whose first
+    two columns are written as ``key<TAB>value`` lines sorted by key at
+    ``dst`` (:func:`reduce_groups`, :func:`kv_text_sink`).  ``combine=True``
+    counts equal values per key before the shuffle, the job's combiner.
+    """
+    _require(spark, src=src, dst=dst)
+    pairs = flat_map_pairs(text_scan(spark, src), "line", mapper)
+    reduced = reduce_groups(pairs, "key", "value", reducer, schema, combine=combine)
+    key, value = reduced.columns[:2]
+    return kv_text_sink(reduced, dst, key, value, single_file=single_file)
+
+
 def flow_totals_file_job(spark: SparkSession, src: str, dst: str, quarantine_dst: str) -> str:
     """Total the byte fields per phone over the traffic-log files at ``src``.
 
