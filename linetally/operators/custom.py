@@ -15,6 +15,7 @@ from typing import Any, Tuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,12 +53,16 @@ def flat_map_pairs(df: DataFrame, column: str, fn: PairFunction,
 
 
 def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema: str,
-                  combine: bool = False) -> DataFrame:
+                  combine: bool = False, arrow: bool = False) -> DataFrame:
     """Call ``fn(key, batches)`` once per distinct ``key`` and return its rows.
 
     ``batches`` is an iterator of pandas frames that together hold every
     value of the group, in no set order, with the value in column ``value``.
     ``fn`` yields tuples matching ``schema``.  NULL keys form one group.
+    With ``arrow=True`` the batches are ``pyarrow.RecordBatch`` slices
+    instead: zero-copy, so the cost per group is a few microseconds rather
+    than the tens to hundreds a pandas frame takes, which matters when
+    there are many small groups.
 
     The plan is a reduce-side merge: rows are hash-partitioned by key and
     sorted within each partition, then one Python pass per partition walks
@@ -86,9 +91,13 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema
     out_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frames = (batch.to_pandas(types_mapper=_exact_dtype) for batch in batches)
+        if arrow:
+            runs_of_keys = _arrow_key_runs(batches)
+        else:
+            runs_of_keys = _key_runs(batch.to_pandas(types_mapper=_exact_dtype)
+                                     for batch in batches)
         rows: list = []
-        for group_key, runs in itertools.groupby(_key_runs(frames), key=_first):
+        for group_key, runs in itertools.groupby(runs_of_keys, key=_first):
             rows.extend(fn(group_key, (part for _, part in runs)))
             if len(rows) >= _OUTPUT_BATCH:
                 yield _record_batch(rows, out_schema)
@@ -143,6 +152,20 @@ def _key_runs(batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[Any, pd.DataFra
             yield (None if pd.isna(k) else k), values.iloc[lo:hi]
 
 
+def _arrow_key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Tuple[Any, pa.RecordBatch]]:
+    """Like :func:`_key_runs`, over Arrow batches, yielding zero-copy slices."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column("_key")
+        codes = pc.dictionary_encode(keys).indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(codes)) + 1
+        bounds = np.concatenate(([0], starts, [batch.num_rows]))
+        values = batch.drop_columns(["_key"])
+        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield keys[lo].as_py(), values.slice(lo, hi - lo)
+
+
 def token_lengths(text: str | None) -> Iterator[Tuple[str, int]]:
     """Pairs (token, its UTF-8 length) for each token of ``text``, in order.
 
@@ -155,6 +178,32 @@ def token_lengths(text: str | None) -> Iterator[Tuple[str, int]]:
         yield token, len(token.encode("utf-8", "surrogatepass"))
 
 
+_INT64_MAX = 2 ** 63 - 1
+
+
+def _weighted_sum(values: np.ndarray, counts: np.ndarray | None = None) -> int:
+    """Exact sum of ``values`` (times ``counts``) as a Python integer.
+
+    numpy adds int64 with wrap-around, so the fast path is taken only when a
+    bound shows no overflow is possible; otherwise Python integers add up.
+    """
+    if len(values) == 0:
+        return 0
+    magnitude = max(abs(float(values.max())), abs(float(values.min())))
+    weight = float(len(values) if counts is None else counts.sum(dtype=np.float64))
+    if magnitude * weight < _INT64_MAX:
+        return int(values.sum() if counts is None else (values * counts).sum())
+    if counts is None:
+        return sum(int(v) for v in values)
+    return sum(int(v) * int(c) for v, c in zip(values, counts))
+
+
+def _checked(total: int) -> int:
+    if not -_INT64_MAX - 1 <= total <= _INT64_MAX:
+        raise OverflowError(f"sum {total} does not fit in 64 bits")
+    return total
+
+
 def token_ones(text: str | None) -> Iterator[Tuple[str, int]]:
     """A word-count mapper: the pair (token, 1) for each token of ``text``."""
     if text is None:
@@ -167,18 +216,19 @@ def sum_values(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[Any,
     """A summing reducer: ``(key, total)`` of the group's non-NULL values.
 
     Works on raw values or on ``value``/``count`` batches from
-    ``reduce_groups(..., combine=True)``; a group with no value gives NULL.
+    ``reduce_groups(..., combine=True)``; a group with no value gives NULL,
+    and a total beyond 64 bits raises ``OverflowError``.
     """
     total, seen = 0, False
     for batch in batches:
         column = batch["value"].array
         present = ~column.isna()
         values = column.to_numpy(dtype=np.int64, na_value=0)[present]
-        if "count" in batch.columns:
-            values = values * batch["count"].array.to_numpy(dtype=np.int64, na_value=0)[present]
-        total += int(values.sum())
+        counts = (batch["count"].array.to_numpy(dtype=np.int64, na_value=0)[present]
+                  if "count" in batch.columns else None)
+        total += _weighted_sum(values, counts)
         seen = seen or bool(present.any())
-    yield key, (total if seen else None)
+    yield key, (_checked(total) if seen else None)
 
 
 def lower_median(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[Any, Any]]:
@@ -208,3 +258,43 @@ def lower_median(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[An
     order = np.argsort(values, kind="stable")
     position = int(np.searchsorted(np.cumsum(counts[order]), (total + 1) // 2))
     yield key, int(values[order][position])
+
+
+def sum_values_arrow(key: Any, batches: Iterator[pa.RecordBatch]) -> Iterator[Tuple[Any, Any]]:
+    """:func:`sum_values` over Arrow batches (``reduce_groups(..., arrow=True)``)."""
+    total, seen = 0, False
+    for batch in batches:
+        values = batch.column("value")
+        if values.null_count == len(values):
+            continue
+        seen = True
+        counts = batch.column("count") if "count" in batch.schema.names else None
+        if values.null_count:
+            present = pc.is_valid(values)
+            values = pc.filter(values, present)
+            counts = None if counts is None else pc.filter(counts, present)
+        total += _weighted_sum(values.to_numpy(), None if counts is None else counts.to_numpy())
+    yield key, (_checked(total) if seen else None)
+
+
+def lower_median_arrow(key: Any, batches: Iterator[pa.RecordBatch]) -> Iterator[Tuple[Any, Any]]:
+    """:func:`lower_median` over Arrow batches (``reduce_groups(..., arrow=True)``)."""
+    values_parts, count_parts = [], []
+    for batch in batches:
+        present = pc.is_valid(batch.column("value"))
+        values_parts.append(pc.filter(batch.column("value"), present)
+                            .to_numpy(zero_copy_only=False).astype(np.int64))
+        if "count" in batch.schema.names:
+            count_parts.append(pc.filter(batch.column("count"), present)
+                               .to_numpy(zero_copy_only=False).astype(np.int64))
+        else:
+            count_parts.append(np.ones(len(values_parts[-1]), dtype=np.int64))
+    values = np.concatenate(values_parts) if values_parts else np.empty(0, np.int64)
+    counts = np.concatenate(count_parts) if count_parts else np.empty(0, np.int64)
+    total = int(counts.sum())
+    if total == 0:
+        yield key, None
+        return
+    order = np.argsort(values, kind="stable")
+    position = int(np.searchsorted(np.cumsum(counts[order]), (total + 1) // 2))
+    yield key, int(values[order][position])

@@ -62,7 +62,8 @@ def word_count_job(spark: SparkSession, src: str, dst: str, single_file: bool =
 
 def map_reduce_job(spark: SparkSession, src: str, dst: str, mapper: PairFunction,
                    reducer: GroupFunction, schema: str = "key STRING, value BIGINT",
-                   combine: bool = False, single_file: bool = False) -> str:
+                   combine: bool = False, single_file: bool = False,
+                   arrow: bool = False) -> str:
     """Run a mapper and a reducer over the text files at ``src``, like a map-reduce job.
 
     ``mapper(line)`` yields (key, value) pairs for each line a line reader
@@ -70,11 +71,12 @@ def map_reduce_job(spark: SparkSession, src: str, dst: str, mapper: PairFunction
     per key with all its values and yields rows of ``schema``, whose first
     two columns are written as ``key<TAB>value`` lines sorted by key at
     ``dst`` (:func:`reduce_groups`, :func:`kv_text_sink`).  ``combine=True``
-    counts equal values per key before the shuffle, the job's combiner.
+    counts equal values per key before the shuffle, the job's combiner;
+    ``arrow=True`` hands the reducer Arrow batches instead of pandas frames.
     """
     _require(spark, src=src, dst=dst)
     pairs = flat_map_pairs(text_scan(spark, src), "line", mapper)
-    reduced = reduce_groups(pairs, "key", "value", reducer, schema, combine=combine)
+    reduced = reduce_groups(pairs, "key", "value", reducer, schema, combine=combine, arrow=arrow)
     key, value = reduced.columns[:2]
     return kv_text_sink(reduced, dst, key, value, single_file=single_file)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import field_totals, sum_by_key
-from linetally.operators.custom import lower_median, reduce_groups
+from linetally.operators.custom import lower_median_arrow, reduce_groups
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
 from linetally.plans.inputs import flowlog_rows
@@ -66,10 +66,11 @@ def phone_up_bytes_median(spark: SparkSession, root: str) -> DataFrame:
     """Lower median of each phone's up_bytes, from a per-group Python reducer.
 
     Equal values are counted before the shuffle, so the busiest phone's group
-    reaches its reducer as distinct values with multiplicities.
+    reaches its reducer as distinct values with multiplicities; the reducer
+    works on Arrow batches, which keeps the cost per phone small.
     """
-    return reduce_groups(records(spark, root), "phone", "up_bytes", lower_median,
-                         "key string, value bigint", combine=True)
+    return reduce_groups(records(spark, root), "phone", "up_bytes", lower_median_arrow,
+                         "key string, value bigint", combine=True, arrow=True)
 
 
 def distinct_phones_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -62,16 +62,17 @@ def test_flow_totals_file_job_totals_and_quarantines(spark, tmp_path):
     assert [r.line for r in spark.read.parquet(str(bad)).collect()] == ["header\tonly"]
 
 
-@pytest.mark.parametrize("combine", [False, True])
+@pytest.mark.parametrize("combine,arrow", [(False, False), (True, False), (True, True)])
 @pytest.mark.parametrize("data,expected", [(ACCESS_LOG, ACCESS_LOG_COUNTS), (PROSE, PROSE_COUNTS)])
 def test_map_reduce_job_with_word_count_functions_matches_the_job(spark, tmp_path, data, expected,
-                                                                   combine):
-    from linetally.operators.custom import sum_values, token_ones
+                                                                   combine, arrow):
+    from linetally.operators.custom import sum_values, sum_values_arrow, token_ones
     from linetally.plans.jobs import map_reduce_job
 
     src = _write(tmp_path / "in" / "a.txt", data)
     out = tmp_path / "out"
-    map_reduce_job(spark, src, str(out), token_ones, sum_values, combine=combine)
+    reducer = sum_values_arrow if arrow else sum_values
+    map_reduce_job(spark, src, str(out), token_ones, reducer, combine=combine, arrow=arrow)
     assert _part_bytes(out) == expected
     assert (out / "_SUCCESS").exists()
 

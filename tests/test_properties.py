@@ -66,7 +66,8 @@ def test_user_map_and_reduce_reproduce_word_count(spark):
     assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in word_count(lines, "line").collect()}
 
 
-def test_reduce_groups_sees_a_large_group_in_one_call(spark):
+@pytest.mark.parametrize("arrow", [False, True])
+def test_reduce_groups_sees_a_large_group_in_one_call(spark, arrow):
     df = spark.range(50_000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
     df = df.unionByName(spark.createDataFrame([("cold", 5)], "k string, v long"))
 
@@ -75,21 +76,32 @@ def test_reduce_groups_sees_a_large_group_in_one_call(spark):
         yield key, len(sizes), sum(sizes)
 
     rows = {r.k: r for r in reduce_groups(df, "k", "v", describe,
-                                          "k string, batches long, n long").collect()}
+                                          "k string, batches long, n long", arrow=arrow).collect()}
     assert rows["hot"].n == 50_000 and rows["hot"].batches > 1
     assert rows["cold"].n == 1
 
 
-def test_lower_median_is_exact_for_large_values_and_nulls(spark):
-    from linetally.operators.custom import lower_median
+@pytest.mark.parametrize("arrow", [False, True])
+def test_reducers_are_exact_for_large_values_and_nulls(spark, arrow):
+    from linetally.operators import custom
 
     big = 2 ** 62
     rows = [("a", big + 3), ("a", big + 1), ("a", None), ("b", None), (None, 7), ("c", -1), ("c", 5)]
     df = spark.createDataFrame(rows, "k string, v long")
+    median = custom.lower_median_arrow if arrow else custom.lower_median
+    total = custom.sum_values_arrow if arrow else custom.sum_values
     for combine in (False, True):
-        got = {tuple(r) for r in reduce_groups(df, "k", "v", lower_median,
-                                               "key string, value bigint", combine=combine).collect()}
+        got = {tuple(r) for r in reduce_groups(df, "k", "v", median, "key string, value bigint",
+                                               combine=combine, arrow=arrow).collect()}
         assert got == {("a", big + 1), ("b", None), (None, 7), ("c", -1)}
+    # Sums stay below 2^63 but far above 2^53, where floats would round.
+    small = 2 ** 60
+    sums = spark.createDataFrame([(k, None if v is None else v - big + small) if k == "a" else (k, v)
+                                  for k, v in rows], "k string, v long")
+    for combine in (False, True):
+        got = {tuple(r) for r in reduce_groups(sums, "k", "v", total, "key string, value bigint",
+                                               combine=combine, arrow=arrow).collect()}
+        assert got == {("a", 2 * small + 4), ("b", None), (None, 7), ("c", 4)}
 
 
 def test_flat_map_pairs_yields_nothing_for_some_lines(spark):
