@@ -35,13 +35,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Round-robin a small input over the session's cores; return large ones as they are.
 
-    Inputs below ``limit`` (estimated) get one cheap shuffle; larger inputs
-    come from many files and row groups, which the scan already splits
-    across tasks, so they are left alone.  A small table written as a single Parquet row group is read by one task,
-    which then tokenizes everything alone.  Spreading it first lets every
-    core tokenize and pre-aggregate a share.  At large sizes the scan is
-    already parallel and a shuffle of raw text would only cost, so nothing
-    changes there.
+    A small table written as a single Parquet row group is read by one task,
+    which then tokenizes everything alone; spreading it first (one cheap
+    shuffle) lets every core tokenize and pre-aggregate a share.  Inputs
+    above ``limit`` (estimated) come from many files and row groups, which
+    the scan already splits across tasks, and a shuffle of their raw text
+    would only cost, so they are returned as they are.
     """
     spark = df.sparkSession
     if estimated_bytes(df) > limit:

@@ -48,7 +48,8 @@ def split_line_breaks(lines: DataFrame) -> DataFrame:
     staged = lines.select("file_id", (F.col("byte_offset") + bom_bytes).alias("_start"),
                           "byte_offset", body.alias("_body"))
     single = (staged.filter(~F.col("_body").contains(CR))
-              .select("file_id", F.col("_start").alias("byte_offset"), F.col("_body").alias("line")))
+              .select("file_id", F.col("_start").alias("byte_offset"),
+                      F.col("_body").alias("line")))
     pieces = (staged.filter(F.col("_body").contains(CR))
               .select("file_id", "byte_offset", "_start",
                       F.posexplode(F.split("_body", CR, -1)).alias("_pos", "line")))
