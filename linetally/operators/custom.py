@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linetally.sizing import partitions_for
+
 PairFunction = Callable[[Any], Iterable[Tuple[Any, Any]]]
 GroupFunction = Callable[[Any, Iterator[pd.DataFrame]], Iterable[Tuple[Any, ...]]]
 
@@ -83,9 +85,9 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema
                   .select(F.col(key).alias("_key"), F.col(value).alias("value"), "count"))
     else:
         source = df.select(F.col(key).alias("_key"), F.col(value).alias("value"))
-    # A fixed partition count keeps adaptive execution from merging small
-    # partitions: the Python pass is the costly step and wants every core.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed partition count, sized to the input, keeps adaptive execution
+    # from merging the Python pass, the costly step, into a few tasks.
+    parts = partitions_for(df)
     ordered = (source.repartition(parts, "_key")
                .sortWithinPartitions(F.col("_key").asc_nulls_first()))
     out_schema = to_arrow_schema(StructType.fromDDL(schema))

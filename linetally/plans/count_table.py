@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from linetally.plans.corpus import corpus_word_counts
 from linetally.plans.jobs import count_output_records
 from linetally.session import new_work_dir
+from linetally.sizing import partitions_for
 from linetally.sources import fs
 from linetally.sources.landing import COUNTS, CORPUS, read_table, visible_files
 
@@ -97,8 +98,9 @@ def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
 
     Words present on either side get the existing total (0 if absent) plus
     the new count (0 if absent).  ``buckets`` sets the bucket count of a new
-    table (default: ``spark.sql.shuffle.partitions``); an existing table
-    keeps its own.  Returns the table's counts after the update.
+    table (default: sized to the first counts, at most
+    ``spark.sql.shuffle.partitions``); an existing table keeps its own.
+    Returns the table's counts after the update.
     """
     versions = _versions(spark, table_path)
     applied = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
@@ -114,7 +116,7 @@ def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
         stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
         merged = merge_counts(stored, fresh)
     else:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or partitions_for(new_counts)
         merged = fresh
     target = _snapshot(table_path, (versions[-1] if versions else 0) + 1)
     staging = f"{table_path}/.{VERSION}attempt-{uuid.uuid4().hex}"

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 # saves a shuffle with extra passes only pays off above it.
 SMALL_INPUT_BYTES = 1 << 30
 
+# Target input bytes per partition when a count is chosen from the data.
+BYTES_PER_PARTITION = 128 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes (no data is read)."""
@@ -24,3 +27,17 @@ def broadcast_threshold_bytes(df: DataFrame) -> int:
         if text.endswith(suffix) and text[:-len(suffix)].lstrip("-").isdigit():
             return max(int(text[:-len(suffix)]) * units[suffix], 0)
     return max(int(text), 0) if text.lstrip("-").isdigit() else 10 << 20
+
+
+def partitions_for(df: DataFrame, bytes_per_partition: int = BYTES_PER_PARTITION) -> int:
+    """A partition count sized to ``df``: one per ``bytes_per_partition``.
+
+    At least the session's cores, at most ``spark.sql.shuffle.partitions``
+    (the cluster's own bound for a shuffle), so small inputs do not pay for
+    hundreds of near-empty tasks and large ones get the full count.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    wanted = -(-estimated_bytes(df) // bytes_per_partition)
+    return int(min(ceiling, max(cores, wanted)))

@@ -25,11 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.operators.aggregate import field_totals
 from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
+from linetally.sizing import partitions_for
 from linetally.sources import fs
 from linetally.sources.landing import FLOWLOG, read_table
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 from linetally.streaming.update_table import compact, read_sums, write_batch_once
-from linetally.streaming.word_count import (read_line_stream, table_stream_path,
+from linetally.streaming.word_count import (read_line_stream, start_query, table_stream_path,
                                             unique_visible_lines, use_rocksdb_state)
 
 # Once every line has arrived, the stream holds the batch job's per-phone
@@ -56,12 +57,15 @@ def _apply_batch(table_path: str, quarantine_path: str, compact_every: int | Non
 def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str,
                              available_now: bool = False,
-                             compact_every: int | None = None) -> StreamingQuery:
+                             compact_every: int | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Start keeping per-phone totals of ``lines`` and quarantining bad lines.
 
     ``checkpoint`` holds the query's progress and its de-duplication state;
     restart with the same checkpoint and tables to resume.  ``compact_every``
-    folds the delta table into a snapshot after every that many micro-batches.
+    folds the delta table into a snapshot after every that many micro-batches;
+    ``state_partitions`` sets the query's state partitions, as for
+    :func:`linetally.streaming.word_count.start_word_count_stream`.
     """
     use_rocksdb_state(lines.sparkSession)
     fresh = unique_visible_lines(lines, files, FLOWLOG)
@@ -70,7 +74,7 @@ def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str
               .foreachBatch(_apply_batch(table_path, quarantine_path, compact_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_query(writer, lines.sparkSession, state_partitions)
 
 
 def read_flow_totals(spark: SparkSession, table_path: str) -> DataFrame:
@@ -98,7 +102,8 @@ def run_flow_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "flow-totals-stream")
     files = read_table(spark, root, "source_files")
     lines = read_line_stream(spark, table_stream_path(root, "flow_lines"))
-    query = start_flow_totals_stream(lines, files, f"{work}/table", f"{work}/quarantine",
-                                     f"{work}/checkpoint", available_now=True)
+    query = start_flow_totals_stream(
+        lines, files, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint",
+        available_now=True, state_partitions=partitions_for(read_table(spark, root, "flow_lines")))
     query.awaitTermination()
     return read_flow_totals(spark, f"{work}/table")

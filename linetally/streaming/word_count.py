@@ -23,6 +23,7 @@ from linetally.functions.lines import drop_leading_bom
 from linetally.operators.aggregate import word_count
 from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
+from linetally.sizing import partitions_for
 from linetally.sources.landing import CORPUS, read_table, visible_files
 from linetally.streaming.update_table import batch_writer, compact, read_latest
 
@@ -49,6 +50,23 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def start_query(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions``, the query's shuffles and state use that many.
+
+    A stream clones the session when it starts and records the count in its
+    checkpoint, so the setting holds for that query and its restarts only.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def unique_visible_lines(lines: DataFrame, files: DataFrame, dataset: str) -> DataFrame:
     """Streamed lines of visible files of ``dataset``, each (file_id, byte_offset) once."""
     ids = visible_files(files, dataset).select("file_id")
@@ -75,7 +93,8 @@ def _write_and_compact(table_path: str, compact_every: int | None):
 def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
                             checkpoint: str, available_now: bool = False,
                             processing_time: str | None = None,
-                            compact_every: int | None = None) -> StreamingQuery:
+                            compact_every: int | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Start keeping the counts of ``lines`` in the update table at ``table_path``.
 
     ``checkpoint`` holds the query's progress and state; restart with the
@@ -83,6 +102,9 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
     has arrived and stops; otherwise the query runs until stopped.
     ``compact_every`` folds the table into a snapshot after every that many
     micro-batches, keeping reads cheap on a long-running stream.
+    ``state_partitions`` sets the query's shuffle and state partitions
+    (default: the session's ``spark.sql.shuffle.partitions``); it is fixed
+    by the first start of a checkpoint.
     """
     use_rocksdb_state(lines.sparkSession)
     writer = (corpus_word_count_stream(lines, files).writeStream
@@ -93,7 +115,7 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_query(writer, lines.sparkSession, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -116,7 +138,8 @@ def run_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "word-count-stream")
     files = read_table(spark, root, "source_files")
     lines = read_line_stream(spark, table_stream_path(root, "text_lines"))
-    query = start_word_count_stream(lines, files, f"{work}/table", f"{work}/checkpoint",
-                                    available_now=True)
+    query = start_word_count_stream(
+        lines, files, f"{work}/table", f"{work}/checkpoint", available_now=True,
+        state_partitions=partitions_for(read_table(spark, root, "text_lines")))
     query.awaitTermination()
     return read_word_counts(spark, f"{work}/table")

@@ -110,3 +110,15 @@ def test_replayed_flow_batch_is_applied_once(spark, tmp_path):
     apply(batch, 0)
     assert [tuple(r) for r in read_flow_totals(spark, table).collect()] == [("p", 1, 2)]
     assert [r.line for r in read_quarantine(spark, q).collect()] == ["bad"]
+
+
+def test_stream_state_partitions_apply_to_that_query_only(spark, tmp_path):
+    src, table, cp = tmp_path / "src", str(tmp_path / "table"), tmp_path / "cp"
+    _deliver(spark, src, "part-1", [(1, 0, "a b")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = read_line_stream(spark, str(src / "*"))
+    start_word_count_stream(lines, _files(spark, "corpus"), table, str(cp), available_now=True,
+                            state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert '"spark.sql.shuffle.partitions":"3"' in (cp / "offsets" / "0").read_text()
+    assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 1), ("b", 1)}
