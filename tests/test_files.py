@@ -115,7 +115,8 @@ def test_rerun_after_failed_attempt_writes_one_output(spark, tmp_path):
 
 def test_sink_orders_keys_across_many_part_files(spark, tmp_path):
     words = [f"w{i:05d}" for i in range(3000)]
-    df = spark.createDataFrame([(w, i) for i, w in enumerate(reversed(words))], "word string, cnt long")
+    df = spark.createDataFrame([(w, i) for i, w in enumerate(reversed(words))],
+                               "word string, cnt long")
     out = tmp_path / "out"
     # Keep the shuffle's partitions apart so the output has several part files.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

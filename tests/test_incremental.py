@@ -8,7 +8,8 @@ from pathlib import Path
 
 from linetally.plans.count_table import (_read_bucketed, merge_counts, read_count_table,
                                          upsert_counts)
-from linetally.plans.daily import daily_flow_totals_job, daily_word_count_job, read_daily_word_counts
+from linetally.plans.daily import (daily_flow_totals_job, daily_word_count_job,
+                                   read_daily_word_counts)
 
 FILES = "file_id long, path string, dataset string, size_bytes long, modified_at timestamp_ntz"
 LINES = "file_id long, byte_offset long, line string"
@@ -16,9 +17,10 @@ LINES = "file_id long, byte_offset long, line string"
 
 def _tables(spark, folder: Path, files, text_lines, flow_lines=()):
     folder.mkdir(parents=True, exist_ok=True)
-    spark.createDataFrame(files, FILES).write.mode("overwrite").parquet(str(folder / "source_files.parquet"))
-    spark.createDataFrame(text_lines, LINES).write.mode("overwrite").parquet(str(folder / "text_lines.parquet"))
-    spark.createDataFrame(list(flow_lines), LINES).write.mode("overwrite").parquet(str(folder / "flow_lines.parquet"))
+    for name, rows, schema in [("source_files", files, FILES), ("text_lines", text_lines, LINES),
+                               ("flow_lines", list(flow_lines), LINES)]:
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(
+            str(folder / f"{name}.parquet"))
     return str(folder)
 
 
@@ -99,7 +101,8 @@ def test_upsert_applies_a_batch_once(spark, tmp_path):
     again = {tuple(r) for r in upsert_counts(spark, table, new, "batch-2").collect()}
     assert again == after
     assert {tuple(r) for r in read_count_table(spark, table).collect()} == after
-    assert sorted(n for n in os.listdir(table) if n.startswith("v=")) == ["v=00000001", "v=00000002"]
+    versions = sorted(n for n in os.listdir(table) if n.startswith("v="))
+    assert versions == ["v=00000001", "v=00000002"]
     assert read_count_table(spark, str(tmp_path / "none")).count() == 0
 
 

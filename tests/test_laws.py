@@ -56,7 +56,8 @@ def test_all_sources_are_the_sum_of_records_and_logs(spark):
     both = {r.phone: (r.up_bytes, r.down_bytes)
             for r in traffic.all_sources_phone_totals(spark, root).collect()}
     total: dict = {}
-    for part in (traffic.phone_traffic_totals(spark, root), traffic.flowlog_phone_totals(spark, root)):
+    parts = (traffic.phone_traffic_totals(spark, root), traffic.flowlog_phone_totals(spark, root))
+    for part in parts:
         for r in part.collect():
             up, down = total.get(r.phone, (None, None))
             total[r.phone] = (

@@ -63,7 +63,8 @@ def test_user_map_and_reduce_reproduce_word_count(spark):
         yield key, int(sum(int(b["value"].sum()) for b in batches))
 
     counted = reduce_groups(pairs, "key", "value", total, "word string, cnt bigint")
-    assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in word_count(lines, "line").collect()}
+    expected = {tuple(r) for r in word_count(lines, "line").collect()}
+    assert {tuple(r) for r in counted.collect()} == expected
 
 
 @pytest.mark.parametrize("arrow", [False, True])
@@ -86,7 +87,8 @@ def test_reducers_are_exact_for_large_values_and_nulls(spark, arrow):
     from linetally.operators import custom
 
     big = 2 ** 62
-    rows = [("a", big + 3), ("a", big + 1), ("a", None), ("b", None), (None, 7), ("c", -1), ("c", 5)]
+    rows = [("a", big + 3), ("a", big + 1), ("a", None), ("b", None), (None, 7),
+            ("c", -1), ("c", 5)]
     df = spark.createDataFrame(rows, "k string, v long")
     median = custom.lower_median_arrow if arrow else custom.lower_median
     total = custom.sum_values_arrow if arrow else custom.sum_values
@@ -96,8 +98,9 @@ def test_reducers_are_exact_for_large_values_and_nulls(spark, arrow):
         assert got == {("a", big + 1), ("b", None), (None, 7), ("c", -1)}
     # Sums stay below 2^63 but far above 2^53, where floats would round.
     small = 2 ** 60
-    sums = spark.createDataFrame([(k, None if v is None else v - big + small) if k == "a" else (k, v)
-                                  for k, v in rows], "k string, v long")
+    shifted = [(k, None if v is None else v - big + small) if k == "a" else (k, v)
+               for k, v in rows]
+    sums = spark.createDataFrame(shifted, "k string, v long")
     for combine in (False, True):
         got = {tuple(r) for r in reduce_groups(sums, "k", "v", total, "key string, value bigint",
                                                combine=combine, arrow=arrow).collect()}
@@ -106,7 +109,8 @@ def test_reducers_are_exact_for_large_values_and_nulls(spark, arrow):
 
 def test_flat_map_pairs_yields_nothing_for_some_lines(spark):
     df = spark.createDataFrame([("a bb",), ("",), (None,)], "t string")
-    assert sorted(tuple(r) for r in flat_map_pairs(df, "t", token_lengths).collect()) == [("a", 1), ("bb", 2)]
+    pairs = sorted(tuple(r) for r in flat_map_pairs(df, "t", token_lengths).collect())
+    assert pairs == [("a", 1), ("bb", 2)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

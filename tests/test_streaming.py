@@ -48,14 +48,16 @@ def test_word_count_stream_survives_restart_and_redelivery(spark, tmp_path):
                                        compact_every=2)
 
     _run(start)
-    assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 2), ("b", 2), ("c", 1)}
+    counts = {tuple(r) for r in read_word_counts(spark, table).collect()}
+    assert counts == {("a", 2), ("b", 2), ("c", 1)}
     # Restart with the same checkpoint after more lines, some of them re-delivered.
     _deliver(spark, src, "part-2", second)
     _run(start)
     _run(start)
     expected_rows = {r for r in first + second if r[0] != 3}
     batch = word_count(spark.createDataFrame(sorted(expected_rows), LINE_SCHEMA)
-                       .selectExpr("CASE WHEN byte_offset = 0 THEN regexp_replace(line, '^\\uFEFF', '') "
+                       .selectExpr("CASE WHEN byte_offset = 0 "
+                                   "THEN regexp_replace(line, '^\\uFEFF', '') "
                                    "ELSE line END AS line"), "line")
     assert ({tuple(r) for r in read_word_counts(spark, table).collect()}
             == {tuple(r) for r in batch.collect()})
@@ -81,7 +83,8 @@ def test_flow_totals_stream_quarantines_once(spark, tmp_path):
     _run(start)
     rows = sorted({r for r in first + second if r[0] != 3})
     parsed, rejected = parse_flow_lines(spark.createDataFrame(rows, LINE_SCHEMA))
-    expected = {tuple(r) for r in field_totals(parsed, "phone", ["up_bytes", "down_bytes"]).collect()}
+    totals = field_totals(parsed, "phone", ["up_bytes", "down_bytes"])
+    expected = {tuple(r) for r in totals.collect()}
     assert {tuple(r) for r in read_flow_totals(spark, table).collect()} == expected
     assert sorted(tuple(r) for r in read_quarantine(spark, q).collect()) == sorted(
         tuple(r) for r in rejected.collect())
@@ -94,10 +97,12 @@ def test_update_table_batches_apply_once_and_compact(spark, tmp_path):
     write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
     write(spark.createDataFrame([("a", 3)], schema), 1)
     write(spark.createDataFrame([("a", 99)], schema), 1)
-    assert {tuple(r) for r in read_latest(spark, table, "word", ["cnt"], schema).collect()} == {("a", 3), ("b", 1)}
+    latest = read_latest(spark, table, "word", ["cnt"], schema)
+    assert {tuple(r) for r in latest.collect()} == {("a", 3), ("b", 1)}
     compact(spark, table, "word", ["cnt"], schema)
     write(spark.createDataFrame([("b", 2)], schema), 2)
-    assert {tuple(r) for r in read_latest(spark, table, "word", ["cnt"], schema).collect()} == {("a", 3), ("b", 2)}
+    latest = read_latest(spark, table, "word", ["cnt"], schema)
+    assert {tuple(r) for r in latest.collect()} == {("a", 3), ("b", 2)}
 
 
 def test_replayed_flow_batch_is_applied_once(spark, tmp_path):
