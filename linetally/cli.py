@@ -16,6 +16,7 @@ from linetally.session import build_session
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the job name and its paths."""
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__.splitlines()[0])
     jobs = parser.add_subparsers(dest="job", required=True)
     words = jobs.add_parser("word-count", help="count tokens into word<TAB>count lines")
@@ -31,6 +32,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the named job; any failure propagates and exits non-zero."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(app_name=f"linetally-{args.job}")
     if args.job == "word-count":

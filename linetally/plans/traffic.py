@@ -22,6 +22,7 @@ from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed traffic records (``flow_records``)."""
     return read_table(spark, root, "flow_records")
 
 

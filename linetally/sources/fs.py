@@ -19,11 +19,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents; an existing folder is left as is."""
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
 
@@ -53,6 +55,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def parent_and_name(path: str) -> tuple[str, str]:
+    """Split a path into its parent folder and its last name."""
     trimmed = path.rstrip("/")
     cut = trimmed.rfind("/")
     if cut < 0:
