@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.llm.flat_text import byte_codes, gather, prefix_sums, rolling_hashes, slices, span_hashes, word_spans
 from linetally.llm.window_exchange import (answers, at_most_twice, in_blocks, member, pack, repeated, send, settle,
@@ -44,11 +45,11 @@ def _windows(texts: pa.Array, window: int) -> Iterator[tuple]:
         yield first, data, starts, ends, before, np.flatnonzero(inside), document, hashes, anchors
 
 
-def repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_words(documents: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Remove repeated passages; returns ``doc_id``, ``n_words``, ``n_removed`` and the kept ``text``.
 
-    The kept text is the words that stay, joined by single spaces; a text that
-    loses nothing is returned as it was in ``original``, which is null otherwise.
+    The kept text is the words that stay, joined by single spaces.  With
+    ``keep_layout``, a text that loses nothing is returned as it was.
     """
     blocks, ranges = in_blocks(documents)
 
@@ -92,7 +93,7 @@ def repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         owner = np.concatenate([np.zeros(0, np.int64), *(ids[p[0] + p[6][p[5]]] for p in parts)])
         unique, place, group = np.unique(flat, return_index=True, return_inverse=True)
         repeats = member(unique, elsewhere)[group] | (owner[place][group] < owner)
-        counts, removed, kept, original, done = [], [], [], [], 0
+        counts, removed, kept, done = [], [], [], 0
         for first, data, starts, ends, before, inside, _, _, _ in parts:
             flagged = inside[repeats[done:done + len(inside)]]
             done += len(inside)
@@ -112,22 +113,20 @@ def repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 text = gather(padded, begin, length)
                 text[np.cumsum(length) - 1] = 32
                 kept.append(text[:-1].tobytes().decode())
-        for text, lost in zip(texts, np.concatenate([np.zeros(0, np.int64), *removed])):
-            original.append(None if lost else text.as_py())
+        if keep_layout:
+            kept = [text if lost else before.as_py() for text, before, lost in zip(kept, texts, np.concatenate([[], *removed]).tolist())]
         number = np.iinfo(np.int64).min
         return pa.table({"doc_id": pa.array(ids, mask=ids == number), "n_words": np.concatenate([np.zeros(0, np.int64), *counts]),
                          "n_removed": np.concatenate([np.zeros(0, np.int64), *removed]),
-                         "text": pa.array(kept, pa.string()), "original": pa.array(original, pa.string())})
+                         "text": pa.array(kept, pa.string())})
 
     shared = settle(send(blocks, send_anchors), repeated)
     windows = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send_windows, PACKED_DDL)
     return blocks.groupBy("block").cogroup(settle(windows, earlier).groupBy("block")).applyInArrow(
-        remove, "doc_id long, n_words long, n_removed long, text string, original string")
+        remove, "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_word_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without the 13-word passages of earlier documents."""
-    from pyspark.sql import functions as F
-
     kept = repeated_words(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
