@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from linetally.session import checkpoint_root, new_work_dir
 from linetally.sizing import estimated_bytes
 
+# Spark estimates data whose size it cannot tell, such as rows made by a program, far above this.
+_UNKNOWN_BYTES = 1 << 50
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
@@ -33,7 +36,8 @@ def partitions_by_bytes(df: DataFrame, bytes_each: int) -> int:
     shuffles they need a count that follows the input.
     """
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, -(-estimated_bytes(df) // bytes_each))
+    size = estimated_bytes(df)
+    return configured if size >= _UNKNOWN_BYTES else max(configured, -(-size // bytes_each))
 
 
 def schema_with(df: DataFrame, columns: str) -> StructType:
