@@ -9,6 +9,7 @@ express the step, since they stay in the JVM and combine before the shuffle.
 
 import itertools
 import re
+from itertools import islice
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Tuple
 
@@ -26,6 +27,9 @@ from linetally.sizing import partitions_for
 PairFunction = Callable[[Any], Iterable[Tuple[Any, Any]]]
 GroupFunction = Callable[[Any, Iterator[pd.DataFrame]], Iterable[Tuple[Any, ...]]]
 
+# Pairs that a mapper task holds before it passes them on.
+PAIRS_PER_BATCH = 50_000
+
 # Token rule of the per-line mapper, the same as TOKEN_PATTERN in the JVM.
 _TOKEN = re.compile(r"[^ \t\n\r\f]+")
 
@@ -36,18 +40,15 @@ def flat_map_pairs(df: DataFrame, column: str, fn: PairFunction,
 
     ``fn`` may yield zero or more ``(key, value)`` pairs per row; NULL text is
     passed as ``None``.  Rows are handed over in Arrow batches, and pairs are
-    produced in the same task, so no data moves between executors.
+    produced in the same task, so no data moves between executors.  They are
+    returned every :data:`PAIRS_PER_BATCH` pairs, however many a row yields.
     """
     schema = f"key {key_type}, value {value_type}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys: list = []
-            values: list = []
-            for text in batch[column].tolist():
-                for key, value in fn(text):
-                    keys.append(key)
-                    values.append(value)
+        pairs = (pair for batch in batches for text in batch[column].tolist() for pair in fn(text))
+        while part := list(islice(pairs, PAIRS_PER_BATCH)):
+            keys, values = zip(*part)
             yield pd.DataFrame({"key": pd.Series(keys, dtype=object),
                                 "value": pd.Series(values, dtype=object)})
 

@@ -2,11 +2,8 @@
 
 Lines are identified by a key, and rows sharing a key are exact copies
 (re-delivered chunks).  :func:`count_tokens_once` drops the copies with
-:func:`linetally.sources.landing.drop_copies`, which on large inputs lets
-rows of uncopied keys pass through a broadcast anti join and shuffles only
-the copied ones, and then counts tokens, combining map-side before the
-shuffle by word.  No line text crosses the network unless many lines are
-copied.
+:func:`linetally.sources.landing.drop_copies` and then counts tokens, combining
+map-side before the shuffle by word.
 """
 
 from __future__ import annotations
@@ -18,24 +15,16 @@ from pyspark.sql import DataFrame
 from linetally.functions.tokens import TOKEN_PATTERN
 from linetally.operators.aggregate import count_tokens
 from linetally.operators.tokenize import tokenize
-from linetally.sizing import SMALL_INPUT_BYTES
 from linetally.sources.landing import LINE_KEY, drop_copies
 
 
 def count_tokens_once(lines: DataFrame, text: str, key: Sequence[str] = LINE_KEY,
-                      by: Sequence[str] = (), pattern: str = TOKEN_PATTERN,
-                      max_copied_keys: int | None = None,
-                      key_pass_above_bytes: int = SMALL_INPUT_BYTES,
-                      size_of: DataFrame | None = None) -> DataFrame:
+                      by: Sequence[str] = (), pattern: str = TOKEN_PATTERN) -> DataFrame:
     """Token counts (``*by, word, cnt``) counting each keyed line once.
 
     ``by`` columns must be the same on every copy of a line (they are
-    derived from the row).  ``max_copied_keys``, ``key_pass_above_bytes``
-    and ``size_of`` are passed to :func:`drop_copies`; pass as ``size_of``
-    the lines before a join that only adds columns, since Spark estimates
-    such a join far above its real size.
+    derived from the row).
     """
-    key, by = list(key), list(by)
-    unique = drop_copies(lines.select(*key, *by, text), key, max_copied_keys,
-                         key_pass_above_bytes, size_of)
+    by = list(by)
+    unique = drop_copies(lines.select(*key, *by, text))
     return count_tokens(tokenize(unique, text, keep=by, pattern=pattern), by)

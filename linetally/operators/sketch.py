@@ -24,9 +24,11 @@ def approx_distinct(df: DataFrame, column: str, by: Sequence[str] = (),
                     alias: str = "distinct", lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated number of distinct non-NULL ``column`` values, per ``by`` group.
 
-    A group with no non-NULL value gets 0.
+    A group with no non-NULL value gets 0.  Sketches skip empty strings, so each
+    value is counted with a letter before it.
     """
-    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    value = F.concat(F.lit("v"), F.col(column).cast("string"))
+    sketch = F.hll_sketch_agg(value, lg_k)
     estimate = F.coalesce(F.hll_sketch_estimate(sketch).cast("double"), F.lit(0.0)).alias(alias)
     if by:
         return df.groupBy(*by).agg(estimate)

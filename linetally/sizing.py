@@ -17,18 +17,6 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_threshold_bytes(df: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes (0 when disabled)."""
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = raw.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-             "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[:-len(suffix)].lstrip("-").isdigit():
-            return max(int(text[:-len(suffix)]) * units[suffix], 0)
-    return max(int(text), 0) if text.lstrip("-").isdigit() else 10 << 20
-
-
 def partitions_for(df: DataFrame, bytes_per_partition: int = BYTES_PER_PARTITION) -> int:
     """A partition count sized to ``df``: one per ``bytes_per_partition``.
 

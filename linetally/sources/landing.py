@@ -13,14 +13,11 @@ folder reader never sees hidden files, whose names start with '.' or '_';
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.lines import is_visible
-from linetally.session import checkpoint_root
-from linetally.sizing import SMALL_INPUT_BYTES, broadcast_threshold_bytes, estimated_bytes
+from linetally.sizing import SMALL_INPUT_BYTES, estimated_bytes
 
 CORPUS = "corpus"
 FLOWLOG = "flowlog"
@@ -58,51 +55,17 @@ def visible_files(files: DataFrame, dataset: str | None = None) -> DataFrame:
 
 LINE_KEY = ("file_id", "byte_offset")
 
-# Bytes a copied-key row takes in a broadcast hash table (two longs and
-# hash-map overhead), used to turn the byte threshold into rows.
-KEY_ROW_BYTES = 64
-
-
-def copied_keys(rows: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """Keys that occur on more than one row, with their number of rows (``_copies``)."""
-    return (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-            .filter(F.col("_copies") > 1))
-
-
-def drop_copies(rows: DataFrame, key: Sequence[str] = LINE_KEY,
-                max_copied_keys: int | None = None,
-                key_pass_above_bytes: int = SMALL_INPUT_BYTES,
-                size_of: DataFrame | None = None) -> DataFrame:
-    """One row per ``key``, where rows sharing a key are exact copies.
-
-    Small inputs (estimated size of ``size_of``, default ``rows``, at most
-    ``key_pass_above_bytes``) take a distinct over all columns, which
-    shuffles every row.  Larger ones take a key pass that avoids shuffling
-    the rows themselves:
 
-    1. rows are counted per key, reading only the key columns, and the keys
-       seen more than once are materialized with ``checkpoint()`` and
-       counted;
-    2. if they fit under the broadcast threshold (or ``max_copied_keys``),
-       rows of the other keys pass through a broadcast anti join, with no
-       shuffle, and only rows of copied keys go through a distinct;
-    3. otherwise it falls back to the distinct.
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per line, where rows sharing :data:`LINE_KEY` are exact copies.
 
-    A key copied many times is combined map-side in both the count and the
-    distinct, so it never lands whole on one task.
+    A distinct over all columns: copies are combined within each task before
+    the shuffle, which spreads lines by all their columns (see
+    ``spark.sql.requireAllClusterKeysForDistribution`` in the recommended
+    settings), so neither a line copied many times nor a very large file
+    gathers in one task.
     """
-    key = list(key)
-    if estimated_bytes(rows if size_of is None else size_of) <= key_pass_above_bytes:
-        return rows.distinct()
-    limit = (broadcast_threshold_bytes(rows) // KEY_ROW_BYTES
-             if max_copied_keys is None else max_copied_keys)
-    checkpoint_root(rows.sparkSession)
-    copies = copied_keys(rows, key).select(*key).checkpoint(eager=True)
-    if copies.count() > limit:
-        return rows.distinct()
-    single = rows.join(F.broadcast(copies), key, "left_anti")
-    repeated = rows.join(F.broadcast(copies), key, "left_semi").distinct()
-    return single.unionByName(repeated)
+    return rows.distinct()
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:

@@ -34,10 +34,15 @@ SNAPSHOT = "_snapshot-"
 
 
 def write_batch_once(rows: DataFrame, table_path: str, batch_id: int) -> None:
-    """Publish ``rows`` as the table's ``batch_id=N`` folder unless it exists."""
+    """Publish ``rows`` as the table's ``batch_id=N`` folder unless it exists.
+
+    A batch that is replayed after a restart still runs, into nothing: its state
+    has to be committed although its rows are published already.
+    """
     spark = rows.sparkSession
     target = f"{table_path}/{BATCH}={batch_id}"
     if fs.exists(spark, target):
+        rows.write.format("noop").mode("overwrite").save()
         return
     staging = f"{table_path}/_attempt-{batch_id}-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(staging)

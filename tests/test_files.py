@@ -86,7 +86,7 @@ def test_word_count_job_refuses_existing_folder(spark, tmp_path):
 
 def test_jobs_refuse_any_existing_output_before_writing(spark, tmp_path):
     from linetally.plans.jobs import flow_totals_job
-    from conftest import tables_dir
+    from landing_data import tables_dir
 
     (tmp_path / "quarantine").mkdir()
     with pytest.raises(FileExistsError):

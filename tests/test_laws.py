@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from landing_data import tables_dir
 from linetally.plans import corpus, daily, jobs, traffic
 from linetally.plans.inputs import corpus_text, count_output_lines, flowlog_lines
 

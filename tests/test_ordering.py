@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables_dir
+from landing_data import tables_dir
 from linetally.plans import corpus, jobs
 
 

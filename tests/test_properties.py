@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
+from landing_data import duck, tables_dir
 from linetally import flat_map_pairs, reduce_groups, tokenize, word_count
 from linetally.operators.aggregate import field_totals, sum_by_key
 from linetally.operators.custom import token_lengths

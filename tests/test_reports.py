@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from landing_data import assert_same_rows, duck, tables_dir
 from linetally.plans import corpus, count_table, daily, inputs, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
 from linetally.streaming import flow_totals, word_count

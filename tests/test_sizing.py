@@ -1,24 +1,8 @@
-"""The broadcast bound follows the session's threshold setting in every unit form."""
+"""Sizes estimated from files choose partition counts."""
 
 from __future__ import annotations
 
-import pytest
-
-from linetally.sizing import broadcast_threshold_bytes, estimated_bytes
-
-
-@pytest.mark.parametrize("setting,expected", [
-    ("10485760", 10 << 20), ("10485760b", 10 << 20), ("10MB", 10 << 20), ("64m", 64 << 20),
-    ("1g", 1 << 30), ("512k", 512 << 10), ("-1", 0),
-])
-def test_broadcast_threshold_units(spark, setting, expected):
-    df = spark.range(1)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
-    try:
-        assert broadcast_threshold_bytes(df) == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+from linetally.sizing import estimated_bytes
 
 
 def test_estimate_reads_no_data(spark, tmp_path):

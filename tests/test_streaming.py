@@ -127,3 +127,21 @@ def test_stream_state_partitions_apply_to_that_query_only(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert '"spark.sql.shuffle.partitions":"3"' in (cp / "offsets" / "0").read_text()
     assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 1), ("b", 1)}
+
+
+def test_stream_restarts_after_a_batch_was_published_but_not_committed(spark, tmp_path):
+    src, table, cp = tmp_path / "src", str(tmp_path / "table"), tmp_path / "cp"
+
+    def start():
+        lines = read_line_stream(spark, str(src / "*"), max_files_per_trigger=1)
+        return start_word_count_stream(lines, _files(spark, "corpus"), table, str(cp), available_now=True)
+
+    _deliver(spark, src, "part-1", [(1, 0, "a b")])
+    _run(start)
+    # Without its commit, the batch looks as if the query had died right after publishing it.
+    for name in ("0", ".0.crc"):
+        if (cp / "commits" / name).exists():
+            (cp / "commits" / name).unlink()
+    _deliver(spark, src, "part-2", [(1, 20, "a")])
+    _run(start)
+    assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 2), ("b", 1)}
