@@ -76,34 +76,37 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -30, 30)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, dims: int = 4, steps: int = 200, rate: float = 0.02,
-        decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax together by full-batch gradient steps (Adam)."""
+def _shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By slice: text, bucket, and the share of the text's n-grams that fall into the bucket."""
     size = 1 << BUCKET_BITS
-    rows, columns, values = [], [], []
-    for first, data, offsets in slices(texts):
-        found = [(np.repeat(np.arange(len(starts) - 1), np.diff(starts)), buckets)
-                 for buckets, starts in subword_buckets(data, offsets)]
-        key = np.concatenate([row * size + bucket for row, bucket in found])
+    for first, data, offsets in slices(texts, 256 << 10):
+        key = np.concatenate([np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * size + buckets
+                              for buckets, starts in subword_buckets(data, offsets)])
         key, times = np.unique(key, return_counts=True)
         row = key // size
-        rows.append(row + first)
-        columns.append(key % size)
-        values.append(times / np.bincount(row, times, minlength=len(offsets) - 1)[row])
-    if not rows or len(np.unique(labels)) < 2:
-        share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.01
+        yield row + first, key % size, times / np.bincount(row, times, minlength=len(offsets) - 1)[row]
+
+
+def fit(texts: pa.Array, labels: np.ndarray, dims: int = 4, steps: int = 200, rate: float = 0.02,
+        decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
+    """Train embeddings and softmax together by full-batch gradient steps (Adam)."""
+    size, count = 1 << BUCKET_BITS, len(labels)
+    if len(np.unique(labels)) < 2:
+        share = float(np.clip(labels.mean(), 0.01, 0.99)) if count else 0.01
         return ToxicityModel(np.zeros(size), float(np.log(share / (1 - share))))
-    row, column, value = map(np.concatenate, (rows, columns, values))
     # Scale each n-gram by its spread over the texts, and keep those whose link with
     # label 1 is far beyond chance: the rest, most of them, would only add noise.
-    count = len(labels)
-    mean = np.bincount(column, value, size) / count
-    spread = np.sqrt(np.maximum(np.bincount(column, value ** 2, size) / count - mean ** 2, 1e-18))
     centred = (labels - labels.mean()) / labels.std()
-    link = np.bincount(column, value * centred[row], size) / count / spread
-    link[np.bincount(column, minlength=size) < 3] = 0
-    keep = (link >= min(SCREEN / np.sqrt(count), np.partition(link, -20)[-20]))[column] & (link > 0)[column]
-    row, column, value = row[keep], column[keep], value[keep]
+    texts_with, mean, square, link = np.zeros((4, size))
+    for row, column, value in _shares(texts):
+        for total, weight in ((texts_with, None), (mean, value), (square, value ** 2), (link, value * centred[row])):
+            total += np.bincount(column, weight, size)
+    mean /= count
+    spread = np.sqrt(np.maximum(square / count - mean ** 2, 1e-18))
+    link = np.where(texts_with < 3, 0, link / count / spread)
+    chosen = (link >= min(SCREEN / np.sqrt(count), np.partition(link, -20)[-20])) & (link > 0)
+    kept = [(row[k], column[k], value[k]) for row, column, value in _shares(texts) for k in [chosen[column]]]
+    row, column, value = map(np.concatenate, zip(*kept))
     names, column = np.unique(column, return_inverse=True)
     mean, spread = mean[names], spread[names]
     value = value / spread[column]
