@@ -36,7 +36,9 @@ from linetally.llm.tables import partitions_by_bytes, stored
 from linetally.llm.window_exchange import PACKED_DDL, as_table, pack, unpack
 
 #: Sets in one tile; a task compares two tiles at a time.
-TILE = 256
+TILE = 2048
+# Shared shingles that one product counts at a time, which bounds its memory.
+_COLUMNS = 2048
 # Size classes span this factor.
 _CLASS = 1.25
 # Blocks on which two sets at the very threshold still agree, on average, when small blocks are left out.
@@ -123,9 +125,9 @@ def _links_between(left: list[np.ndarray], right: list[np.ndarray], percent: int
     _, place = np.unique(place[shared], return_inverse=True)
     owner = owner[shared]
     common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(place.max(initial=-1)) + 1, 8192):
-        here = (place >= start) & (place < start + 8192)
-        marks = np.zeros((len(sizes), 8192), np.float32)
+    for start in range(0, int(place.max(initial=-1)) + 1, _COLUMNS):
+        here = (place >= start) & (place < start + _COLUMNS)
+        marks = np.zeros((len(sizes), _COLUMNS), np.float32)
         marks[owner[here], place[here] - start] = 1
         common += marks[:len(left)] @ marks[len(left):].T
     union = sizes[:len(left), None] + sizes[None, len(left):] - common
