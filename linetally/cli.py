@@ -1,9 +1,10 @@
 """Command-line entry: run a file-to-file job, exiting non-zero on any failure.
 
     python -m linetally word-count INPUT OUTPUT [--single-file]
-    python -m linetally flow-totals INPUT OUTPUT QUARANTINE
+    python -m linetally flow-totals INPUT OUTPUT
 
-INPUT is a file, folder or glob; OUTPUT (and QUARANTINE) must not exist yet.
+INPUT is a file, folder or glob; OUTPUT must not exist yet.  Malformed traffic
+lines go to the table OUTPUT/_quarantine.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     flows = jobs.add_parser("flow-totals", help="total byte fields per phone of traffic logs")
     flows.add_argument("input")
     flows.add_argument("output")
-    flows.add_argument("quarantine")
     return parser.parse_args(argv)
 
 
@@ -38,5 +38,5 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "word-count":
         word_count_job(spark, args.input, args.output, single_file=args.single_file)
     else:
-        flow_totals_file_job(spark, args.input, args.output, args.quarantine)
+        flow_totals_file_job(spark, args.input, args.output)
     return 0

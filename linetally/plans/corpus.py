@@ -8,20 +8,26 @@ and return a DataFrame; the counting itself is in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linetally.functions.tokens import LETTER_PATTERN
+from linetally.functions.tokens import LETTER_PATTERN, TOKEN_PATTERN
 from linetally.operators.aggregate import token_byte_totals, word_count
 from linetally.operators.custom import flat_map_pairs, token_lengths
-from linetally.operators.ranking import top_k
+from linetally.operators.ranking import top_k, top_per_group
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.tokenize import tokenize
 from linetally.operators.once import count_tokens_once
 from linetally.plans.inputs import corpus_rows
 from linetally.sources.landing import (CORPUS, read_table, spread_small_input, visible_files,
                                        visible_lines)
+from linetally.session import new_work_dir
+from linetally.sources.sink import publish, write_table
 from linetally.sources.text import split_line_breaks
 
 TOP_WORDS = 100
+KEYWORDS = 10
+# Bytes of an index row group: what a lookup of one word reads at least.
+INDEX_BLOCK_BYTES = 8 << 20
 
 
 def all_line_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +106,46 @@ def corpus_line_reader(spark: SparkSession, root: str) -> DataFrame:
                           read_table(spark, root, "text_lines"), CORPUS)
     return split_line_breaks(lines)
 
+
+def file_keywords(spark: SparkSession, root: str, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words of each visible corpus file that set it apart from the others.
+
+    A word weighs its count in the file times the logarithm of (files / files
+    holding the word), so a word that every file holds weighs nothing.
+    """
+    path = write_table(count_tokens_once(corpus_rows(spark, root), "line", by=("file_id",)),
+                       new_work_dir(spark, "file-words"))
+    counts = spark.read.parquet(path)
+    files = counts.select("file_id").distinct().count()
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    weight = F.round(F.col("cnt") * F.ln(F.lit(float(files)) / F.col("holders")), 6)
+    weighed = counts.join(holders, "word").select("file_id", "word", "cnt", weight.alias("weight"))
+    return top_per_group(weighed, "file_id", k, "weight", "word").select(
+        "file_id", "rank", "word", "cnt", "weight")
+
+
+def build_word_index(rows: DataFrame, path: str) -> str:
+    """Write an index of the lines that hold each word: (word, file_id, offsets).
+
+    The index is sorted by word over all its files and cut into small row
+    groups, so that a filter on ``word`` reads only the row groups around it.
+    Copies of a line fall together in the set of offsets.
+    """
+    words = F.array_distinct(F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), F.lit(0)))
+    index = (rows.select(F.explode(words).alias("word"), "file_id", "byte_offset")
+             .groupBy("word", "file_id")
+             .agg(F.sort_array(F.collect_set("byte_offset")).alias("offsets")))
+    ordered = index.orderBy("word", "file_id")
+    return publish(ordered, path, lambda writer, dst: writer.option(
+        "parquet.block.size", INDEX_BLOCK_BYTES).parquet(dst))
+
+
+def find_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """Files and line offsets that hold ``word``, from a stored index."""
+    return spark.read.parquet(index_path).filter(F.col("word") == word)
+
+
+def word_index(spark: SparkSession, root: str) -> DataFrame:
+    """Build the index of the visible corpus in a new folder and return it."""
+    path = build_word_index(corpus_rows(spark, root), new_work_dir(spark, "word-index"))
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ same number.  A batch id already applied leaves the table as it is, so a
 rerun with the same input changes nothing.
 
 ``counts`` is written bucketed by word (Spark's ``bucketBy``), with the
-bucket count fixed when the table is created and recorded in each snapshot.
+bucket count recorded in each snapshot.
 An update registers the current snapshot as an external bucketed table and
 merges the new counts with a full outer join on word: the stored side is
 already hash-partitioned by its buckets, so only the new counts are
@@ -22,20 +22,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.operators.once import count_tokens_once
 from linetally.plans.corpus import corpus_word_counts
+from linetally.plans.inputs import corpus_rows
 from linetally.plans.jobs import count_output_records
 from linetally.session import new_work_dir
-from linetally.sizing import partitions_for
+from linetally.sizing import BYTES_PER_PARTITION, estimated_bytes, partitions_for
 from linetally.sources import fs
 from linetally.sources.landing import COUNTS, CORPUS, read_table, visible_files
+from linetally.sources.sink import write_table
 
 VERSION = "v="
 BUCKETS = "_buckets="
 COUNTS_SCHEMA = "word STRING, cnt BIGINT"
 BATCHES_SCHEMA = "batch_id STRING"
+FILES_SCHEMA = "file_id BIGINT, load_day DATE"
+LOADS_SCHEMA = "load_day DATE, files BIGINT, tokens BIGINT, new_words BIGINT"
+LOAD_SUMS = ("files", "tokens", "new_words")
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
@@ -92,32 +98,25 @@ def merge_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .alias("cnt"))
 
 
-def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
-                  batch_id: str, buckets: int | None = None) -> DataFrame:
-    """Add ``new_counts`` (word, cnt) into the table at ``table_path`` once.
-
-    Words present on either side get the existing total (0 if absent) plus
-    the new count (0 if absent).  ``buckets`` sets the bucket count of a new
-    table (default: sized to the first counts, at most
-    ``spark.sql.shuffle.partitions``); an existing table keeps its own.
-    Returns the table's counts after the update.
-    """
-    versions = _versions(spark, table_path)
-    applied = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
+def _add_counts(spark: SparkSession, table_path: str, versions: list[int], new_counts: DataFrame,
+                records: dict[str, DataFrame], buckets: int | None = None) -> DataFrame:
+    """Publish the next snapshot: the newest one's counts plus ``new_counts``, and ``records``."""
     fresh = new_counts.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
     registered = None
     if versions:
         current = _snapshot(table_path, versions[-1])
-        done = spark.read.schema(BATCHES_SCHEMA).parquet(f"{current}/batches")
-        if done.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return _read_counts(spark, current)
-        applied = done.unionByName(applied)
         buckets = _bucket_count(spark, current)
-        stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
-        merged = merge_counts(stored, fresh)
+        needed = -(-estimated_bytes(_read_counts(spark, current)) // BYTES_PER_PARTITION)
+        if needed > 2 * buckets:
+            # The table has outgrown its buckets: deal it anew, once.
+            buckets = needed
+            merged = merge_counts(_read_counts(spark, current), fresh).repartition(buckets, "word")
+        else:
+            stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
+            merged = merge_counts(stored, fresh)
     else:
         buckets = buckets or partitions_for(new_counts)
-        merged = fresh
+        merged = fresh.repartition(buckets, "word")
     target = _snapshot(table_path, (versions[-1] if versions else 0) + 1)
     staging = f"{table_path}/.{VERSION}attempt-{uuid.uuid4().hex}"
     try:
@@ -125,12 +124,89 @@ def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
     finally:
         if registered:
             spark.sql(f"DROP TABLE {registered}")
-    applied.write.mode("errorifexists").parquet(f"{staging}/batches")
+    for name, rows in records.items():
+        rows.write.mode("errorifexists").parquet(f"{staging}/{name}")
     fs.touch(spark, f"{staging}/{BUCKETS}{buckets}")
     fs.rename(spark, staging, target)
     return _read_counts(spark, target)
 
 
+def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
+                  batch_id: str, buckets: int | None = None) -> DataFrame:
+    """Add ``new_counts`` (word, cnt) into the table at ``table_path`` once.
+
+    Words present on either side get the existing total (0 if absent) plus
+    the new count (0 if absent).  ``buckets`` sets the bucket count of a new
+    table (default: sized to the first counts, at most
+    ``spark.sql.shuffle.partitions``); it grows with the table.
+    Returns the table's counts after the update.
+    """
+    versions = _versions(spark, table_path)
+    applied = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
+    if versions:
+        current = _snapshot(table_path, versions[-1])
+        done = spark.read.schema(BATCHES_SCHEMA).parquet(f"{current}/batches")
+        if done.filter(F.col("batch_id") == batch_id).limit(1).count():
+            return _read_counts(spark, current)
+        applied = done.unionByName(applied)
+    return _add_counts(spark, table_path, versions, new_counts, {"batches": applied}, buckets)
+
+
+def load_new_files(spark: SparkSession, root: str, table_path: str) -> int:
+    """Count the visible corpus files that the table has not counted yet, each file once.
+
+    All files that landed on one date form a load.  Loads that wait are added
+    together, in one snapshot that also holds the list of counted files and
+    what each load added: they are all applied, or none is.  The table must be
+    fed by this function alone.  Returns the number of files added; without
+    new files the table stays as it is.
+    """
+    files = visible_files(read_table(spark, root, "source_files"), CORPUS).select(
+        "file_id", F.to_date("modified_at").alias("load_day"))
+    versions = _versions(spark, table_path)
+    if versions:
+        current = _snapshot(table_path, versions[-1])
+        counted = spark.read.schema(FILES_SCHEMA).parquet(f"{current}/files")
+        files = files.join(counted, "file_id", "left_anti")
+    added = files.count()
+    if not added:
+        return 0
+    daily = spark.read.parquet(write_table(
+        count_tokens_once(corpus_rows(spark, root).join(files, "file_id"), "line", by=("load_day",)),
+        new_work_dir(spark, "load-counts")))
+    first = daily.groupBy("word").agg(F.min("load_day").alias("load_day"))
+    if versions:
+        first = first.join(_read_counts(spark, current), "word", "left_anti")
+    none = F.lit(0).cast("bigint")
+    loads = (files.select("load_day", F.lit(1).cast("bigint").alias("files"), none.alias("tokens"), none.alias("new_words"))
+             .unionByName(daily.select("load_day", none.alias("files"), F.col("cnt").alias("tokens"), none.alias("new_words")))
+             .unionByName(first.select("load_day", none.alias("files"), none.alias("tokens"), F.lit(1).cast("bigint").alias("new_words")))
+             .groupBy("load_day").agg(*[F.sum(c).alias(c) for c in LOAD_SUMS]))
+    if versions:
+        files = counted.unionByName(files)
+        loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{current}/loads").unionByName(loads)
+    _add_counts(spark, table_path, versions, daily.select("word", "cnt"), {"files": files, "loads": loads})
+    return added
+
+
+def read_loads(spark: SparkSession, table_path: str) -> DataFrame:
+    """What each load added to the table, and its number of words afterwards, by date."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], f"{LOADS_SCHEMA}, table_words BIGINT")
+    loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{_snapshot(table_path, versions[-1])}/loads")
+    # One row per date.
+    return loads.groupBy("load_day").agg(*[F.sum(c).alias(c) for c in LOAD_SUMS]).withColumn(
+        "table_words", F.sum("new_words").over(Window.orderBy("load_day")))
+
+
+def run_word_count_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load all visible corpus files into a new count table and report each load."""
+    table = new_work_dir(spark, "loaded-word-counts")
+    load_new_files(spark, root, table)
+    return read_loads(spark, table)
+
+
 def file_set_id(files: DataFrame, prefix: str) -> str:
     """An id for a set of input files: their number and an XOR of their hashes."""
     row = files.agg(F.count(F.lit(1)).alias("n"),

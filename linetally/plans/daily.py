@@ -25,7 +25,7 @@ from linetally.operators.once import count_tokens_once
 from linetally.session import new_work_dir
 from linetally.sources import fs
 from linetally.sources.landing import CORPUS, FLOWLOG, drop_copies, read_table, visible_files
-from linetally.sources.sink import kv_line, read_kv_text
+from linetally.sources.sink import QUARANTINE, kv_line, read_kv_text
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
 MARKER = "_FILES-"
@@ -73,21 +73,37 @@ def stored_marks(spark: SparkSession, out_root: str) -> dict[str, str]:
     return marks
 
 
+def _move_aside(spark: SparkSession, out_root: str, sub: str, name: str, run: str) -> None:
+    aside = f"{out_root}/_superseded/{sub or 'main'}/{name}.{run}"
+    fs.mkdirs(spark, fs.parent_and_name(aside)[0])
+    fs.rename(spark, f"{out_root}/{sub}/{name}" if sub else f"{out_root}/{name}", aside)
+
+
 def refresh_days(spark: SparkSession, out_root: str, files: DataFrame,
-                 build: Callable[[DataFrame], list[DailyOutput]]) -> list[str]:
+                 build: Callable[[DataFrame], list[DailyOutput]],
+                 parts: tuple[str, ...] = ("",)) -> list[str]:
     """Recompute and publish the day folders whose file set changed.
 
     ``files`` are the current visible files with a ``day`` column.
     ``build(files_of_changed_days)`` returns the outputs to write; the first
     is the day's main output (at ``out_root``) and the rest go to their own
-    sub-folders.  Returns the days recomputed, in order.
+    sub-folders, named in ``parts``.  A day that has lost all its files is
+    moved aside.  Returns the days recomputed or moved aside, in order.
     """
     wanted = file_set_marks(files)
     have = stored_marks(spark, out_root)
     todo = sorted(d for d, mark in wanted.items() if have.get(d) != mark)
-    if not todo:
-        return []
     run = uuid.uuid4().hex
+    gone = sorted(set(have) - set(wanted))
+    # The main output goes last: until then, the next run finds the day again.
+    for sub in reversed(parts):
+        target_root = f"{out_root}/{sub}" if sub else out_root
+        published = set(fs.list_names(spark, target_root))
+        for name in (f"{DAY}={day}" for day in gone):
+            if name in published:
+                _move_aside(spark, out_root, sub, name, run)
+    if not todo:
+        return gone
     staging = f"{out_root}/_staging-{run}"
     changed = files.filter(F.date_format(DAY, "yyyy-MM-dd").isin(todo))
     outputs = build(changed)
@@ -112,12 +128,10 @@ def refresh_days(spark: SparkSession, out_root: str, files: DataFrame,
             if index == 0:
                 fs.touch(spark, f"{built}/{MARKER}{wanted[day]}")
             if name in published:
-                aside = f"{out_root}/_superseded/{sub or 'main'}/{name}.{run}"
-                fs.mkdirs(spark, fs.parent_and_name(aside)[0])
-                fs.rename(spark, f"{target_root}/{name}", aside)
+                _move_aside(spark, out_root, sub, name, run)
             fs.rename(spark, built, f"{target_root}/{name}")
     fs.remove_own(spark, staging)
-    return todo
+    return sorted(todo + gone)
 
 
 def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[str]:
@@ -129,9 +143,7 @@ def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[
     files = day_files(read_table(spark, root, "source_files"), CORPUS)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        lines = read_table(spark, root, "text_lines").join(
-            changed.select("file_id"), "file_id", "left_semi")
-        rows = lines.join(changed.select("file_id", DAY), "file_id")
+        rows = read_table(spark, root, "text_lines").join(changed.select("file_id", DAY), "file_id")
         text = rows.select("file_id", "byte_offset", DAY,
                            drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
         counts = count_tokens_once(text, "line", by=(DAY,)).orderBy(DAY, "word")
@@ -150,16 +162,16 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
     files = day_files(read_table(spark, root, "source_files"), FLOWLOG)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        rows = read_table(spark, root, "flow_lines").join(
-            changed.select("file_id"), "file_id", "left_semi")
-        parsed, rejected = parse_flow_lines(rows)
-        days = changed.select("file_id", DAY)
-        amounts = drop_copies(parsed.select("file_id", "byte_offset", "phone", *BYTE_FIELDS))
-        totals = field_totals(amounts.join(days, "file_id"), [DAY, "phone"], BYTE_FIELDS)
-        return [("", "parquet", totals),
-                ("_quarantine", "parquet", drop_copies(rejected).join(days, "file_id"))]
-
-    return refresh_days(spark, out_root, files, build)
+        rows = read_table(spark, root, "flow_lines").join(changed.select("file_id", DAY), "file_id")
+        parsed, rejected = parse_flow_lines(rows, keep=("file_id", "byte_offset", DAY))
+        amounts = drop_copies(parsed.select("file_id", "byte_offset", DAY, "phone", *BYTE_FIELDS))
+        totals = field_totals(amounts, [DAY, "phone"], BYTE_FIELDS)
+        # Each task then writes the files of few days, not one for every day.
+        return [("", "parquet", totals.repartitionByRange(DAY, "phone")),
+                (QUARANTINE, "parquet",
+                 drop_copies(rejected).repartitionByRange(DAY, "file_id", "byte_offset"))]
+
+    return refresh_days(spark, out_root, files, build, parts=("", QUARANTINE))
 
 
 def _has_rows(spark: SparkSession, out_root: str, suffix: str) -> bool:

@@ -1,7 +1,7 @@
 """Batch jobs that write their results: word counts, traffic totals, merges.
 
-Every job refuses an existing output folder, publishes each output with one
-rename once it is complete (so a failed attempt leaves nothing behind and a
+Every job refuses an existing output folder, publishes all its outputs with one
+rename once they are complete (so a failed attempt leaves nothing behind and a
 rerun writes one complete output), and writes ``word<TAB>count`` style text
 in ascending UTF-8 byte order of the key, with ``_SUCCESS`` last.
 
@@ -12,8 +12,6 @@ a line break), and the export does not recompute the aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +25,12 @@ from linetally.plans.traffic import flowlog_phone_amounts, flowlog_rejects
 from linetally.session import new_work_dir
 from linetally.sources import fs
 from linetally.sources.landing import read_table, spread_small_input
-from linetally.sources.sink import kv_text_sink, read_kv_text, write_table
+from linetally.sources.sink import (kv_text_sink, publish_result, read_kv_text,
+                                    write_table)
 from linetally.sources.text import text_scan
 from linetally.sources.tsv import BYTE_FIELDS, parse_count_lines, parse_flow_lines
 
 
-
 def _require(spark: SparkSession | None = None, **args: str | None) -> None:
     """Fail before any work on a missing argument or an existing destination.
 
@@ -81,77 +79,63 @@ def map_reduce_job(spark: SparkSession, src: str, dst: str, mapper: PairFunction
     return kv_text_sink(reduced, dst, key, value, single_file=single_file)
 
 
-def flow_totals_file_job(spark: SparkSession, src: str, dst: str, quarantine_dst: str) -> str:
+def flow_totals_file_job(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Total the byte fields per phone over the traffic-log files at ``src``.
 
     The file-to-file form of the traffic job: every line a line reader sees
     is parsed strictly as five tab-separated fields; well-formed lines are
     totalled into ``phone<TAB>up<TAB>down`` lines sorted by phone at ``dst``,
-    and the others go, with the path of their file, to a table at
-    ``quarantine_dst``.  Files carry no line identity, so a line repeated in
-    the files counts each time.
+    and the others go, with the path of their file, to its quarantine table.
+    Files carry no line identity, so a line repeated in the files counts each
+    time.
     """
-    _require(spark, src=src, dst=dst, quarantine_dst=quarantine_dst)
+    _require(spark, src=src, dst=dst)
     lines = spark.read.text(src).select(F.col("_metadata.file_path").alias("file"),
                                         F.col("value").alias("line"))
     parsed, rejected = parse_flow_lines(lines, keep=("file",))
-    write_table(rejected, quarantine_dst)
-    return kv_text_sink(field_totals(parsed, "phone", BYTE_FIELDS), dst, "phone", BYTE_FIELDS)
-
+    return publish_result(field_totals(parsed, "phone", BYTE_FIELDS), dst, "phone", BYTE_FIELDS,
+                          rejected)
 
-def export_result(result: DataFrame, table_path: str, text_path: str, key: str,
-                  values: Sequence[str]) -> DataFrame:
-    """Write ``result`` as a table, export it as sorted text, and return the table."""
-    spark = result.sparkSession
-    write_table(result, table_path)
-    table = spark.read.parquet(table_path)
-    kv_text_sink(table, text_path, key, list(values))
-    return table
 
-
-def corpus_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
+def corpus_word_count_job(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """Word counts of the visible corpus files, written as sorted text at ``dst``."""
-    _require(spark, root=root, dst=dst, table_dst=table_dst)
-    return export_result(corpus_word_counts(spark, root), table_dst, dst, "word", ["cnt"])
+    _require(spark, root=root, dst=dst)
+    return publish_result(corpus_word_counts(spark, root), dst, "word", ["cnt"])
 
 
-def flowlog_word_count_job(spark: SparkSession, root: str, dst: str, table_dst: str) -> DataFrame:
+def flowlog_word_count_job(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """The word count job, unchanged, over the visible traffic-log lines, unparsed.
 
     As for the corpus, a byte-order mark that starts a file is not text.
     """
-    _require(spark, root=root, dst=dst, table_dst=table_dst)
-    counts = count_tokens_once(flowlog_text_rows(spark, root), "line")
-    return export_result(counts, table_dst, dst, "word", ["cnt"])
+    _require(spark, root=root, dst=dst)
+    return publish_result(count_tokens_once(flowlog_text_rows(spark, root), "line"), dst,
+                          "word", ["cnt"])
 
 
-def flow_totals_job(spark: SparkSession, root: str, dst: str, table_dst: str,
-                    quarantine_dst: str) -> DataFrame:
+def flow_totals_job(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """Per-phone byte totals of the well-formed visible traffic-log lines.
 
     Writes ``phone<TAB>up<TAB>down`` lines sorted by phone at ``dst`` (NULLs
     as empty fields) and the malformed lines, with file_id and byte_offset,
-    as a table at ``quarantine_dst``.
+    to its quarantine table.
     """
-    _require(spark, root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
-    write_table(flowlog_rejects(spark, root), quarantine_dst)
+    _require(spark, root=root, dst=dst)
     totals = field_totals(flowlog_phone_amounts(spark, root), "phone", BYTE_FIELDS)
-    return export_result(totals, table_dst, dst, "phone", BYTE_FIELDS)
+    return publish_result(totals, dst, "phone", BYTE_FIELDS, flowlog_rejects(spark, root))
 
 
-def merge_count_outputs_job(spark: SparkSession, root: str, dst: str, table_dst: str,
-                            quarantine_dst: str) -> DataFrame:
+def merge_count_outputs_job(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """Add up the valid lines of earlier ``word<TAB>count`` outputs per word.
 
-    Invalid lines go to the table at ``quarantine_dst``; merged counts are
-    written sorted by word at ``dst``.  Merging is a sum, so merging the
-    files in any grouping gives the same rows.
+    Invalid lines go to the quarantine table; merged counts are written
+    sorted by word at ``dst``.  Merging is a sum, so merging the files in any
+    grouping gives the same rows.
     """
-    _require(spark, root=root, dst=dst, table_dst=table_dst, quarantine_dst=quarantine_dst)
+    _require(spark, root=root, dst=dst)
     parsed, rejected = parse_count_lines(count_output_lines(spark, root))
-    write_table(rejected, quarantine_dst)
     merged = parsed.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    return export_result(merged, table_dst, dst, "word", ["cnt"])
+    return publish_result(merged, dst, "word", ["cnt"], rejected)
 
 
 def all_line_counts_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -168,37 +152,28 @@ def all_line_counts_round_trip(spark: SparkSession, root: str) -> DataFrame:
             .select(line.alias("line")))
 
 
-def _job_dirs(spark: SparkSession, name: str) -> dict[str, str]:
-    base = new_work_dir(spark, name)
-    return {"dst": f"{base}/output", "table_dst": f"{base}/result"}
-
-
 def run_corpus_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the corpus word count job into a new folder and return its counts."""
-    dirs = _job_dirs(spark, "word-count")
-    corpus_word_count_job(spark, root, **dirs)
-    return read_kv_text(spark, dirs["dst"])
+    dst = new_work_dir(spark, "word-count")
+    corpus_word_count_job(spark, root, dst)
+    return read_kv_text(spark, dst)
 
 
 def run_flowlog_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the word count job over the traffic logs and return its counts."""
-    dirs = _job_dirs(spark, "log-word-count")
-    flowlog_word_count_job(spark, root, **dirs)
-    return read_kv_text(spark, dirs["dst"])
+    dst = new_work_dir(spark, "log-word-count")
+    flowlog_word_count_job(spark, root, dst)
+    return read_kv_text(spark, dst)
 
 
 def run_flow_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the traffic totals job into a new folder and return its totals."""
-    dirs = _job_dirs(spark, "flow-totals")
-    quarantine = dirs["dst"].rsplit("/", 1)[0] + "/quarantine"
-    return flow_totals_job(spark, root, quarantine_dst=quarantine, **dirs)
+    return flow_totals_job(spark, root, new_work_dir(spark, "flow-totals"))
 
 
 def run_merge_count_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Merge the earlier count outputs into a new folder and return the totals."""
-    dirs = _job_dirs(spark, "merged-counts")
-    quarantine = dirs["dst"].rsplit("/", 1)[0] + "/quarantine"
-    return merge_count_outputs_job(spark, root, quarantine_dst=quarantine, **dirs)
+    return merge_count_outputs_job(spark, root, new_work_dir(spark, "merged-counts"))
 
 
 def flowlog_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import field_totals, sum_by_key
 from linetally.operators.custom import lower_median_arrow, reduce_groups
+from linetally.operators.ranking import rank_all, top_per_group
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
 from linetally.plans.inputs import flowlog_rows
 from linetally.sources.landing import drop_copies, read_table
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
+TOP_HOSTS = 3
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +60,24 @@ def phone_total_bytes(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy("phone").agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
 
 
+def phone_traffic_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All phones by total traffic, highest first, with the running total."""
+    return rank_all(phone_total_bytes(spark, root), "total_bytes", "phone", "running_bytes")
+
+
+def phone_top_hosts(spark: SparkSession, root: str, k: int = TOP_HOSTS) -> DataFrame:
+    """The ``k`` hosts with the most upload plus download bytes of each phone.
+
+    Records without a phone or host are left out; unknown byte counts add nothing.
+    """
+    named = records(spark, root).filter("phone IS NOT NULL AND host IS NOT NULL")
+    total = sum((F.coalesce(F.sum(c), F.lit(0)) for c in BYTE_FIELDS[1:]),
+                F.coalesce(F.sum(BYTE_FIELDS[0]), F.lit(0)))
+    totals = named.groupBy("phone", "host").agg(total.alias("total_bytes"))
+    return top_per_group(totals, "phone", k, "total_bytes", "host").select(
+        "phone", "rank", "host", "total_bytes")
+
+
 def phone_totals_by_phone_order(spark: SparkSession, root: str) -> DataFrame:
     """Per-phone totals in ascending UTF-8 byte order of the phone."""
     return sort_by_key(phone_traffic_totals(spark, root), "phone")

@@ -8,6 +8,7 @@ scheme the cluster supports works.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,13 +38,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``; refuses when ``dst`` already exists."""
-    fs, jsrc = _fs_and_path(spark, src)
-    _, jdst = _fs_and_path(spark, dst)
+    """Move ``src`` to ``dst``; refuses when ``dst`` already exists.
+
+    The file system itself refuses an existing ``dst``, so of two writers that
+    publish the same folder at once, one gets the error.
+    """
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    _, jsrc = _fs_and_path(spark, src)
+    fs, jdst = _fs_and_path(spark, dst)
     if fs.exists(jdst):
         raise FileExistsError(dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
+    context = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(jsrc, jdst, sc._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise FileExistsError(dst) from error
+        raise OSError(f"could not rename {src} to {dst}") from error
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

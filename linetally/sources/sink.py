@@ -9,27 +9,38 @@ a rerun after it writes one complete output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.sources import fs
 
+# Sub-folders of a job's text output that hold its tables.
+TABLE = "_table"
+QUARANTINE = "_quarantine"
+
 
 def _refuse_existing(spark, path: str) -> None:
     if fs.exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def publish(df: DataFrame, path: str, write: Callable[[object, str], None]) -> str:
-    """Run ``write(df.write, staging)`` and rename the staging folder to ``path``."""
-    spark = df.sparkSession
+@contextmanager
+def published(spark, path: str) -> Iterator[str]:
+    """Give a staging folder to write into, and rename it to ``path`` once all went well."""
     _refuse_existing(spark, path)
     parent, name = fs.parent_and_name(path)
     staging = f"{parent}/.{name}.attempt-{uuid.uuid4().hex}"
-    write(df.write.mode("errorifexists"), staging)
+    yield staging
     fs.rename(spark, staging, path)
+
+
+def publish(df: DataFrame, path: str, write: Callable[[object, str], None]) -> str:
+    """Run ``write(df.write, staging)`` and rename the staging folder to ``path``."""
+    with published(df.sparkSession, path) as staging:
+        write(df.write.mode("errorifexists"), staging)
     return path
 
 
@@ -58,6 +69,24 @@ def kv_text_sink(df: DataFrame, path: str, key: str, value: str | list[str] | tu
     return publish(lines, path, lambda writer, dst: writer.text(dst))
 
 
+def publish_result(result: DataFrame, path: str, key: str, values: Sequence[str],
+                   rejected: DataFrame | None = None) -> DataFrame:
+    """Publish a job's outputs with one rename, and return its result table.
+
+    ``path`` holds the sorted text; its sub-folders ``_table`` and
+    ``_quarantine``, which folder readers skip, hold the exact result and the
+    ``rejected`` lines as tables.  The text is made from the stored table.
+    """
+    spark = result.sparkSession
+    with published(spark, path) as staging:
+        if rejected is not None:
+            rejected.write.parquet(f"{staging}/{QUARANTINE}")
+        result.write.parquet(f"{staging}/{TABLE}")
+        ordered = spark.read.parquet(f"{staging}/{TABLE}").orderBy(F.col(key).asc_nulls_first())
+        ordered.select(kv_line(key, *values).alias("value")).write.mode("append").text(staging)
+    return spark.read.parquet(f"{path}/{TABLE}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a Parquet table at a new ``path``."""
     def _write(writer, dst):

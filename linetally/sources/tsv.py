@@ -40,7 +40,7 @@ def _nullif_empty(value: Column) -> Column:
 def flow_line_is_valid(line: Column) -> Column:
     """True for five tab-separated fields whose byte fields are empty or integers."""
     parts = _fields(line)
-    up, down = parts.getItem(3), parts.getItem(4)
+    up, down = F.get(parts, 3), F.get(parts, 4)
     return ((F.size(parts) == 5)
             & ((up == "") | is_strict_long(up))
             & ((down == "") | is_strict_long(down)))
@@ -60,9 +60,9 @@ def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_id", "byte
     parts = _fields(F.col("line"))
     records = flagged.filter("_ok").select(
         *keep,
-        *[_nullif_empty(parts.getItem(i)).alias(name) for i, name in enumerate(FLOW_FIELDS[:3])],
-        strict_long(parts.getItem(3)).alias("up_bytes"),
-        strict_long(parts.getItem(4)).alias("down_bytes"))
+        *[_nullif_empty(F.get(parts, i)).alias(name) for i, name in enumerate(FLOW_FIELDS[:3])],
+        strict_long(F.get(parts, 3)).alias("up_bytes"),
+        strict_long(F.get(parts, 4)).alias("down_bytes"))
     quarantine = flagged.filter(~F.col("_ok")).select(*keep, "line")
     return records, quarantine
 
@@ -70,7 +70,7 @@ def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_id", "byte
 def count_line_is_valid(line: Column) -> Column:
     """True for ``word<TAB>count`` with exactly one tab and an integer count."""
     parts = _fields(line)
-    return (F.size(parts) == 2) & is_strict_long(parts.getItem(1))
+    return (F.size(parts) == 2) & is_strict_long(F.get(parts, 1))
 
 
 def parse_count_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +83,7 @@ def parse_count_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = lines.withColumn("_ok", count_line_is_valid(F.col("line")))
     parts = _fields(F.col("line"))
     parsed = flagged.filter("_ok").select(
-        "file_id", "byte_offset", parts.getItem(0).alias("word"),
-        strict_long(parts.getItem(1)).alias("cnt"))
+        "file_id", "byte_offset", F.get(parts, 0).alias("word"),
+        strict_long(F.get(parts, 1)).alias("cnt"))
     quarantine = flagged.filter(~F.col("_ok")).select("file_id", "byte_offset", "line")
     return parsed, quarantine

@@ -8,11 +8,15 @@ import os
 from pathlib import Path
 
 import pytest
+from landing_data import tables_dir
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from linetally import kv_text_sink, sort_by_key, sum_by_key, text_scan, tsv_scan
 from linetally.operators.aggregate import field_totals
-from linetally.plans.jobs import word_count_job
+from linetally.plans import jobs
+from linetally.plans.jobs import flow_totals_file_job, word_count_job
+from linetally.sources import fs, sink
 
 # A made-up traffic log in the shape of a collector's output: tabs, CRLF
 # line ends, one record sent twice, a leading zero and no final line break.
@@ -53,13 +57,11 @@ def test_word_count_job_output_bytes(spark, tmp_path, data, expected):
 
 
 def test_flow_totals_file_job_totals_and_quarantines(spark, tmp_path):
-    from linetally.plans.jobs import flow_totals_file_job
-
     src = _write(tmp_path / "in" / "log.tsv", ACCESS_LOG + b"\r\nheader\tonly\r\n")
     out, bad = tmp_path / "out", tmp_path / "bad"
-    flow_totals_file_job(spark, src, str(out), str(bad))
+    flow_totals_file_job(spark, src, str(out))
     assert _part_bytes(out) == b"00000000002\t7\t12\n10000000001\t20\t400\n"
-    assert [r.line for r in spark.read.parquet(str(bad)).collect()] == ["header\tonly"]
+    assert [r.line for r in spark.read.parquet(str(out / "_quarantine")).collect()] == ["header\tonly"]
 
 
 @pytest.mark.parametrize("combine,arrow", [(False, False), (True, False), (True, True)])
@@ -84,15 +86,40 @@ def test_word_count_job_refuses_existing_folder(spark, tmp_path):
         word_count_job(spark, src, str(tmp_path / "out"))
 
 
-def test_jobs_refuse_any_existing_output_before_writing(spark, tmp_path):
-    from linetally.plans.jobs import flow_totals_job
-    from landing_data import tables_dir
+JOBS_OVER_TABLES = [jobs.corpus_word_count_job, jobs.flowlog_word_count_job, jobs.flow_totals_job,
+                    jobs.merge_count_outputs_job]
+
+
+@pytest.mark.parametrize("job", JOBS_OVER_TABLES)
+def test_rerun_after_a_failed_text_export_writes_one_complete_output(spark, tmp_path, monkeypatch, job):
+    out = tmp_path / "out"
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "kv_line", lambda *_: F.raise_error(F.lit("made to fail")).cast("string"))
+        with pytest.raises(Exception, match="made to fail"):
+            job(spark, tables_dir("odd"), str(out))
+    assert not out.exists()
+    table = job(spark, tables_dir("odd"), str(out))
+    assert (out / "_SUCCESS").exists()
+    assert table.count() == spark.read.parquet(str(out / "_table")).count() > 0
+    with pytest.raises(FileExistsError):
+        job(spark, tables_dir("odd"), str(out))
+
+
+def test_file_job_reruns_after_a_failed_text_export(spark, tmp_path, monkeypatch):
+    src, out = _write(tmp_path / "in" / "a.txt", ACCESS_LOG), tmp_path / "out"
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "kv_line", lambda *_: F.raise_error(F.lit("made to fail")).cast("string"))
+        with pytest.raises(Exception, match="made to fail"):
+            flow_totals_file_job(spark, src, str(out))
+    assert flow_totals_file_job(spark, src, str(out)).count() == len(ACCESS_LOG_TOTALS)
+
 
-    (tmp_path / "quarantine").mkdir()
+def test_rename_refuses_an_existing_folder(spark, tmp_path):
+    (tmp_path / "new").mkdir()
+    (tmp_path / "old").mkdir()
     with pytest.raises(FileExistsError):
-        flow_totals_job(spark, tables_dir("sf0.001"), str(tmp_path / "out"),
-                        str(tmp_path / "table"), str(tmp_path / "quarantine"))
-    assert not (tmp_path / "out").exists() and not (tmp_path / "table").exists()
+        fs.rename(spark, str(tmp_path / "new"), str(tmp_path / "old"))
+    assert (tmp_path / "new").exists() and not list((tmp_path / "old").iterdir())
 
 
 def test_word_count_job_fails_on_missing_input_or_argument(spark, tmp_path):

@@ -6,8 +6,8 @@ import datetime as dt
 import os
 from pathlib import Path
 
-from linetally.plans.count_table import (_read_bucketed, merge_counts, read_count_table,
-                                         upsert_counts)
+from linetally.plans.count_table import (_read_bucketed, load_new_files, merge_counts,
+                                         read_count_table, read_loads, upsert_counts)
 from linetally.plans.daily import (daily_flow_totals_job, daily_word_count_job,
                                    read_daily_word_counts)
 
@@ -76,6 +76,34 @@ def test_daily_flow_totals_quarantines_and_sums(spark, tmp_path):
     assert bad == {20, 40}
 
 
+def test_a_day_without_files_loses_its_outputs(spark, tmp_path):
+    files = [(1, "/landing/flowlog/dt=2026-03-03/f.log", "flowlog", 10, _when(3)),
+             (2, "/landing/flowlog/dt=2026-03-04/g.log", "flowlog", 10, _when(4))]
+    flow = [(1, 0, "r\tp1\th\t5\t1"), (1, 20, "bad"), (2, 0, "r\tp2\th\t5\t1"), (2, 20, "bad")]
+    out = tmp_path / "out"
+    daily_flow_totals_job(spark, _tables(spark, tmp_path / "t1", files, [], flow), str(out))
+    left = _tables(spark, tmp_path / "t2", files[1:], [], flow)
+    assert daily_flow_totals_job(spark, left, str(out)) == ["2026-03-03"]
+    assert [r.phone for r in spark.read.parquet(str(out)).collect()] == ["p2"]
+    assert [r.file_id for r in spark.read.parquet(str(out / "_quarantine")).collect()] == [2]
+    assert daily_flow_totals_job(spark, left, str(out)) == []
+
+
+def test_loads_count_each_file_once(spark, tmp_path):
+    files = [(1, "/landing/corpus/a", "corpus", 1, _when(1)), (2, "/landing/corpus/b", "corpus", 1, _when(2)),
+             (3, "/landing/corpus/_c", "corpus", 1, _when(2)), (4, "/landing/corpus/d", "corpus", 1, _when(4))]
+    lines = [(1, 0, "x y x"), (1, 0, "x y x"), (2, 0, "y z"), (3, 0, "hidden"), (4, 0, "x new")]
+    table = str(tmp_path / "table")
+    assert load_new_files(spark, _tables(spark, tmp_path / "t1", files[:3], lines), table) == 2
+    root = _tables(spark, tmp_path / "t2", files, lines)
+    assert load_new_files(spark, root, table) == 1
+    assert load_new_files(spark, root, table) == 0
+    assert len(os.listdir(table)) == 2
+    assert {tuple(r) for r in read_count_table(spark, table).collect()} == {("x", 3), ("y", 2), ("z", 1), ("new", 1)}
+    assert [(r.load_day.day, *r[1:]) for r in read_loads(spark, table).orderBy("load_day").collect()] == [
+        (1, 1, 3, 2, 2), (2, 1, 2, 1, 3), (4, 1, 2, 1, 4)]
+
+
 def test_daily_outputs_with_no_rows_read_back_empty(spark, tmp_path):
     from linetally.plans.daily import read_daily_flow_totals
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from landing_data import assert_same_rows, duck, tables_dir
-from linetally.plans import corpus, count_table, daily, inputs, jobs, traffic
+from linetally.plans import audit, corpus, count_table, daily, inputs, jobs, traffic
 from linetally.plans.reference_sql import reference_sql
 from linetally.streaming import flow_totals, word_count
 
@@ -33,6 +33,13 @@ REPORTS = {
     "count_output_records": jobs.count_output_records,
     "count_output_quarantine": jobs.count_output_quarantine,
     "flowlog_quarantine": jobs.flowlog_quarantine,
+    "phone_traffic_ranking": traffic.phone_traffic_ranking,
+    "phone_top_hosts": traffic.phone_top_hosts,
+    "file_keywords": corpus.file_keywords,
+    "word_index": corpus.word_index,
+    "landing_file_audit": audit.landing_file_audit,
+    "count_run_changes": audit.count_run_changes,
+    "word_count_loads": count_table.run_word_count_loads,
 }
 
 # Jobs that write files, with the reference SQL of what they return.
