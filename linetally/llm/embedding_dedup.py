@@ -10,7 +10,7 @@ threshold stay.  :func:`audit_recall` measures what the graph has missed.
 
 Only vectors with equal, non-null labels are compared.  Null or zero vectors and
 those with null or non-finite components link with nothing; they are still
-returned, each as its own component.
+returned, each as its own component.  All other vectors must have one length.
 """
 
 from __future__ import annotations

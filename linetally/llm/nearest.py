@@ -10,9 +10,9 @@ are merged.
 The measure is the inner product.  One more coordinate gives all vectors of a
 block the same length, so that the largest product is the smallest distance.
 
-Vectors that are null, zero, of another length than the rest of their pair of
-blocks, or hold null or non-finite components take no part, neither as queries
-nor as candidates.  Ties go to the smaller id.
+Vectors that are null, zero, or hold null or non-finite components take no part,
+neither as queries nor as candidates.  Vectors of different lengths never meet.
+Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -80,14 +80,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20) ->
     (from 1), ``vec_id`` and ``score``.
     """
     rows = stored(vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(queries, F.lit(False)).alias("asks")), "vectors")
+        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("length"),
+        F.coalesce(queries, F.lit(False)).alias("asks")), "vectors")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, chunks = -(-total // BLOCK_ROWS) or 1, -(-asking // BLOCK_ROWS) or 1
     own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks))
     # Every block of queries meets every block of candidates once.
-    candidates = rows.select("vec_id", "embedding", own.alias("b"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("c"))
-    asked = rows.where("asks").select("vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("b"), chunk.alias("c"))
+    candidates = rows.select("vec_id", "embedding", "length", own.alias("b"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("c"))
+    asked = rows.where("asks").select("vec_id", "embedding", "length", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("b"), chunk.alias("c"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -108,7 +109,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20) ->
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
 
-    found = candidates.groupBy("b", "c").cogroup(asked.groupBy("b", "c")).applyInArrow(search, "query_id long, vec_id long, score double")
+    pair = ["b", "c", "length"]
+    found = candidates.groupBy(*pair).cogroup(asked.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

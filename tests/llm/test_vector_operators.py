@@ -20,7 +20,9 @@ def _frame(spark):
 
 def test_neighbours_by_inner_product(spark):
     frame, rows = _frame(spark)
-    got = nearest.nearest_neighbours(frame.where("vec_id < 900"), F.col("vec_id") % 10 == 0, 5).toPandas()
+    # Vectors that take no part, and one of another length, which meets no other.
+    other = spark.createDataFrame([(950, [1.0, 2.0, 3.0], 0)], frame.schema)
+    got = nearest.nearest_neighbours(frame.where("vec_id < 904").unionByName(other), F.col("vec_id") % 10 == 0, 5).toPandas()
     products = rows @ rows.T
     np.fill_diagonal(products, -np.inf)
     hits = 0
