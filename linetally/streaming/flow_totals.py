@@ -29,7 +29,7 @@ from linetally.sizing import partitions_for
 from linetally.sources import fs
 from linetally.sources.landing import FLOWLOG, read_table
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
-from linetally.streaming.update_table import compact, read_sums, write_batch_once
+from linetally.streaming.update_table import COMPACT_EVERY, compact, read_sums, write_batch_once
 from linetally.streaming.word_count import (read_line_stream, start_query, table_stream_path,
                                             unique_visible_lines, use_rocksdb_state)
 
@@ -57,7 +57,7 @@ def _apply_batch(table_path: str, quarantine_path: str, compact_every: int | Non
 def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str,
                              available_now: bool = False,
-                             compact_every: int | None = None,
+                             compact_every: int | None = COMPACT_EVERY,
                              state_partitions: int | None = None) -> StreamingQuery:
     """Start keeping per-phone totals of ``lines`` and quarantining bad lines.
 

@@ -31,6 +31,8 @@ from linetally.sources import fs
 
 BATCH = "batch_id"
 SNAPSHOT = "_snapshot-"
+# Micro-batches after which a stream folds its table, unless told otherwise.
+COMPACT_EVERY = 100
 
 
 def write_batch_once(rows: DataFrame, table_path: str, batch_id: int) -> None:

@@ -25,7 +25,7 @@ from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
 from linetally.sizing import partitions_for
 from linetally.sources.landing import CORPUS, read_table, visible_files
-from linetally.streaming.update_table import batch_writer, compact, read_latest
+from linetally.streaming.update_table import COMPACT_EVERY, batch_writer, compact, read_latest
 
 # Once every line has arrived, the stream holds the batch job's word counts:
 # this reference SQL over the landing tables states them.
@@ -93,7 +93,7 @@ def _write_and_compact(table_path: str, compact_every: int | None):
 def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
                             checkpoint: str, available_now: bool = False,
                             processing_time: str | None = None,
-                            compact_every: int | None = None,
+                            compact_every: int | None = COMPACT_EVERY,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Start keeping the counts of ``lines`` in the update table at ``table_path``.
 
@@ -101,7 +101,7 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
     same checkpoint and table to resume.  ``available_now`` processes what
     has arrived and stops; otherwise the query runs until stopped.
     ``compact_every`` folds the table into a snapshot after every that many
-    micro-batches, keeping reads cheap on a long-running stream.
+    micro-batches, keeping reads cheap on a long-running stream; ``None`` never does.
     ``state_partitions`` sets the query's shuffle and state partitions
     (default: the session's ``spark.sql.shuffle.partitions``); it is fixed
     by the first start of a checkpoint.
