@@ -84,9 +84,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20) ->
         F.coalesce(queries, F.lit(False)).alias("asks")), "vectors")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, chunks = -(-total // BLOCK_ROWS) or 1, -(-asking // BLOCK_ROWS) or 1
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks))
-    # Every block of queries meets every block of candidates once.
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int")
+    # Every block of queries meets every block of candidates once.  Both sides number them by the
+    # same type: equal numbers of different types would be sent to different tasks.
     candidates = rows.select("vec_id", "embedding", "length", own.alias("b"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("c"))
     asked = rows.where("asks").select("vec_id", "embedding", "length", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("b"), chunk.alias("c"))
 

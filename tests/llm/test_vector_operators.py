@@ -25,6 +25,7 @@ def test_neighbours_by_inner_product(spark):
     got = nearest.nearest_neighbours(frame.where("vec_id < 904").unionByName(other), F.col("vec_id") % 10 == 0, 5).toPandas()
     products = rows @ rows.T
     np.fill_diagonal(products, -np.inf)
+    assert set(got.query_id) == set(range(0, len(rows), 10))
     hits = 0
     for query, part in got.groupby("query_id"):
         true = np.lexsort([np.arange(len(rows)), -products[query]])[:5]
