@@ -2,11 +2,11 @@
 
 Equal vectors are taken together first.  A first graph joins vectors that fall
 next to each other in several random orders.  Each round then looks at the
-neighbours of neighbours and keeps the best of them, up to ``neighbours`` for
-each vector.  A list that is full of near copies is saturated: it may hide
-more.  So in the end the lists of each connected group are enlarged to the whole
-group, which is compared in bounded tiles, and only pairs that reach the
-threshold stay.  :func:`audit_recall` measures what the graph has missed.
+neighbours of neighbours, starting from the best ``neighbours`` of each vector.
+These lists only choose what to look at next: every pair found on the way that
+reaches the threshold connects its vectors.  In the end each connected group is
+compared as a whole in bounded tiles, and only pairs that reach the threshold
+stay.  :func:`audit_recall` measures what the graph has missed.
 
 Only vectors with equal, non-null labels are compared.  Null or zero vectors and
 those with null or non-finite components link with nothing; they are still
@@ -81,19 +81,21 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def neighbour_graph(vectors: DataFrame, threshold: float, neighbours: int = 10, rounds: int = 2, seed: int = 3) -> DataFrame:
-    """Pairs (``u``, ``v``) at or above the threshold: for each vector its best neighbours found by descent."""
+    """All pairs (``u``, ``v``) at or above the threshold that descent along the best neighbours finds."""
     best = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
 
     def lists(pairs: DataFrame) -> DataFrame:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine")).groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
         return stored(both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours).drop("place"), "neighbour-lists")
 
-    graph = lists(_first_graph(vectors, threshold, seed))
+    found = stored(_first_graph(vectors, threshold, seed).dropDuplicates(["u", "v"]), "near-pairs")
+    graph = lists(found)
     for _ in range(rounds):
         middle = graph.select(F.col("u").alias("w"), F.col("v").alias("u"))
         further = middle.join(middle.select("w", F.col("u").alias("v")), "w").where("u < v").select("u", "v").distinct()
-        graph = lists(graph.unionByName(_cosines(further, vectors).where(F.col("cosine") >= threshold)))
-    return graph.select("u", "v")
+        more = stored(_cosines(further, vectors).where(F.col("cosine") >= threshold), "near-pairs")
+        found, graph = found.unionByName(more), lists(graph.unionByName(more))
+    return found.select("u", "v")
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:

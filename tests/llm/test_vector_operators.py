@@ -49,3 +49,15 @@ def test_near_copies_of_a_label(spark):
     expected = {i: (int(links[i].sum()), int(component[i]), bool(component[i] == i)) for i in range(len(rows))}
     assert got == expected | {i: (0, i, True) for i in range(900, 905)}
     assert embedding_dedup.audit_recall(frame, linked, every=1) == 1.0
+
+
+def test_dense_groups_with_weaker_links_between_them(spark):
+    # Made-up vectors: 60 near copies around each of two centres, at cosine 0.99 within and 0.94 across.
+    rng = np.random.default_rng(8)
+    noise = rng.normal(size=(120, 62))
+    noise *= 0.1 / np.linalg.norm(noise, axis=1, keepdims=True)
+    angle = np.repeat([0.0, np.arccos(0.94 / 0.99)], 60)
+    rows = np.column_stack([np.sqrt(0.99) * np.cos(angle), np.sqrt(0.99) * np.sin(angle), noise])
+    frame = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {(r.n_links, r.component_id) for r in embedding_dedup.link_vectors(frame).collect()}
+    assert got == {(119, 0)}
