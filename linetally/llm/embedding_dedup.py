@@ -1,12 +1,12 @@
-"""Near copies among embeddings, found on a neighbour graph refined by descent.
+"""Near copies among embeddings, found by comparing all vectors that may be close.
 
-Equal vectors are taken together first.  A first graph joins vectors that fall
-next to each other in several random orders.  Each round then looks at the
-neighbours of neighbours, starting from the best ``neighbours`` of each vector.
-These lists only choose what to look at next: every pair found on the way that
-reaches the threshold connects its vectors.  In the end each connected group is
-compared as a whole in bounded tiles, and only pairs that reach the threshold
-stay.  :func:`audit_recall` measures what the graph has missed.
+Equal vectors are taken together first.  A label of moderate size is compared as
+a whole.  A larger one is split into buckets by random planes, several times
+over: close vectors are seldom parted, and the more vectors there are, the more
+often the split is repeated.  The chance to miss a pair exactly at the threshold
+stays below one in a million divided by the number of vectors, at every size.
+The pairs found connect vectors to groups.  Each group is then compared as a
+whole in bounded tiles, so that all links within it count.
 
 Only vectors with equal, non-null labels are compared.  Null or zero vectors and
 those with null or non-finite components link with nothing; they are still
@@ -16,10 +16,11 @@ returned, each as its own component.  All other vectors must have one length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
@@ -27,8 +28,12 @@ from linetally.llm.nearest import matrix, usable
 from linetally.llm.tables import stored
 
 TILE = 1024
-_ORDERS = 24
-_BITS = 8
+#: Labels of up to so many distinct vectors are compared as a whole.
+WHOLE = 1 << 16
+# Vectors in one tile while pairs are searched; a task compares two tiles at a time.
+_PAIR_TILE = 2048
+# Chance to miss a pair at the threshold, times the vectors of its label.
+_MISSED = 1e-6
 
 
 def _unit(column: pa.ChunkedArray) -> np.ndarray:
@@ -36,66 +41,60 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(1, keepdims=True))
 
 
-def _first_graph(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Pairs (``u``, ``v``, ``cosine``) that are close in one of several random orders."""
+def _splits(size: int, threshold: float, whole: int) -> tuple[int, int]:
+    """How often to split a label of ``size`` vectors into buckets, and by how many planes each time."""
+    if size <= whole:
+        return 1, 0
+    planes = ceil(log2(16 * size / whole))
+    together = (1 - acos(threshold) / pi) ** planes
+    return ceil(log(_MISSED / size) / log1p(-min(together, 0.999))), planes
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rows = _unit(table["embedding"]) if len(batch) else np.zeros((0, 1))
-            directions = np.random.default_rng(seed).normal(size=(rows.shape[1], _ORDERS * (_BITS + 1)))
-            values = (rows @ directions).reshape(len(rows), _ORDERS, _BITS + 1)
-            buckets = (values[:, :, :_BITS] > 0) @ (1 << np.arange(_BITS)) + (np.arange(_ORDERS) << _BITS)
-            repeat = pa.array(np.repeat(np.arange(len(rows)), _ORDERS))
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(repeat), batch.column("label").take(repeat), pa.array(buckets.ravel().astype(np.int64)),
-                                              pa.array(values[:, :, _BITS].ravel()), batch.column("embedding").take(repeat)],
-                                             ["node", "label", "bucket", "place", "embedding"])
-
-    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([before, table]) if before is not None else table
-            before = table.slice(max(table.num_rows - 3, 0))
-            node, group = table["node"].to_numpy(), np.column_stack([table["label"].to_numpy(), table["bucket"].to_numpy()])
-            rows = _unit(table["embedding"])
-            for step in (1, 2, 3):
-                cosine = (rows[step:] * rows[:-step]).sum(1)
-                keep = (group[step:] == group[:-step]).all(1) & (cosine >= threshold) & (node[step:] != node[:-step])
-                yield pa.RecordBatch.from_arrays([pa.array(node[step:][keep]), pa.array(node[:-step][keep]), pa.array(cosine[keep])], ["u", "v", "cosine"])
 
-    spread = vectors.select("node", "label", "embedding").mapInArrow(keys, "node long, label long, bucket long, place double, embedding array<double>")
-    return spread.repartition("label", "bucket").sortWithinPartitions("label", "bucket", "place").mapInArrow(adjacent, "u long, v long, cosine double")
+def near_pairs(vectors: DataFrame, threshold: float, whole: int = WHOLE, seed: int = 3) -> DataFrame:
+    """Pairs (``u``, ``v``) at or above the threshold, enough of them to connect all that is linked.
 
+    ``vectors`` holds distinct vectors as ``node``, ``label`` and ``embedding``.
+    """
 
-def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            cosine = (_unit(table["a"]) * _unit(table["b"])).sum(1) if len(batch) else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v"), pa.array(cosine)], ["u", "v", "cosine"])
-
-    one = vectors.select(F.col("node").alias("u"), F.col("embedding").alias("a"))
-    two = vectors.select(F.col("node").alias("v"), F.col("embedding").alias("b"))
-    return pairs.join(one, "u").join(two, "v").select("u", "v", "a", "b").mapInArrow(measure, "u long, v long, cosine double")
-
-
-def neighbour_graph(vectors: DataFrame, threshold: float, neighbours: int = 10, rounds: int = 2, seed: int = 3) -> DataFrame:
-    """All pairs (``u``, ``v``) at or above the threshold that descent along the best neighbours finds."""
-    best = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-
-    def lists(pairs: DataFrame) -> DataFrame:
-        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"), "cosine")).groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
-        return stored(both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours).drop("place"), "neighbour-lists")
-
-    found = stored(_first_graph(vectors, threshold, seed).dropDuplicates(["u", "v"]), "near-pairs")
-    graph = lists(found)
-    for _ in range(rounds):
-        middle = graph.select(F.col("u").alias("w"), F.col("v").alias("u"))
-        further = middle.join(middle.select("w", F.col("u").alias("v")), "w").where("u < v").select("u", "v").distinct()
-        more = stored(_cosines(further, vectors).where(F.col("cosine") >= threshold), "near-pairs")
-        found, graph = found.unionByName(more), lists(graph.unionByName(more))
-    return found.select("u", "v")
+            sizes = table["size"].to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = table.filter(pa.array(sizes == size)).drop_columns(["size"])
+                rows = matrix(part["embedding"])
+                splits, planes = _splits(size, threshold, whole)
+                for number in range(splits):
+                    directions = np.random.default_rng([seed, number]).normal(size=(rows.shape[1], planes))
+                    bucket = (rows @ directions > 0) @ (1 << np.arange(planes)) + (number << 40)
+                    yield from part.append_column("bucket", pa.array(bucket.astype(np.int64))).to_batches()
+
+    def connect(table: pa.Table) -> pa.Table:
+        node, unit = table["node"].to_numpy(), _unit(table["embedding"])
+        linked = np.concatenate([unit[i:i + 512] @ unit.T >= threshold for i in range(0, len(unit), 512)])
+        np.fill_diagonal(linked, False)
+        # A spanning forest of the links says as much as all of them.
+        waiting, edges = linked.any(1), [(np.zeros(0, np.int64),) * 2]
+        for start in np.flatnonzero(waiting):
+            reached = np.array([start] if waiting[start] else [], np.int64)
+            waiting[start] = False
+            while len(reached):
+                near = linked[reached]
+                new = np.flatnonzero(near.any(0) & waiting)
+                edges.append((node[new], node[reached[near[:, new].argmax(0)]]))
+                waiting[new] = False
+                reached = new
+        return pa.table(dict(zip(["u", "v"], map(np.concatenate, zip(*edges)))))
+
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("size"))
+    spread = vectors.select("node", "label", "embedding").join(sizes, "label").select("node", "label", "embedding", "size").mapInArrow(
+        buckets, "node long, label long, embedding array<double>, bucket long")
+    filled = spread.groupBy("label", "bucket").agg(F.ceil(F.count("*") / _PAIR_TILE).cast("int").alias("tiles"))
+    tiled = spread.join(filled, ["label", "bucket"]).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    # Each two tiles of a bucket meet once; that also compares each of them with itself.
+    met = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).where("tiles = 1 or tile != other")
+    return met.select("label", "bucket", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "node", "embedding").groupBy(
+        "label", "bucket", "one", "two").applyInArrow(connect, "u long, v long")
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -107,7 +106,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                           F.col("label").cast("long").alias("label"))
     good = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull())
     distinct = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-    groups = connected_components(neighbour_graph(distinct, threshold))
+    groups = connected_components(near_pairs(distinct, threshold))
     members = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct()), "vector-groups")
     grouped = distinct.join(members, "node")
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))

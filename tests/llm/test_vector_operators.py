@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linetally.llm import embedding_dedup, nearest
@@ -61,3 +62,25 @@ def test_dense_groups_with_weaker_links_between_them(spark):
     frame = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     got = {(r.n_links, r.component_id) for r in embedding_dedup.link_vectors(frame).collect()}
     assert got == {(119, 0)}
+
+
+def _pairs_among_others(spark, others):
+    """Made-up vectors: 200 pairs just above a cosine of 0.93, ids 2i and 2i + 1, among evenly spread ones."""
+    rng = np.random.default_rng(9)
+    one, two = rng.normal(size=(2, 200, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (two * one).sum(1, keepdims=True) * one
+    two *= np.sqrt(1 - 0.9301 ** 2) / np.linalg.norm(two, axis=1, keepdims=True)
+    rows = np.concatenate([np.stack([one, 0.9301 * one + two], 1).reshape(400, 64), rng.normal(size=(others, 64))])
+    ids = pa.array(range(len(rows)), pa.int64())
+    return spark.createDataFrame(pa.table({"vec_id": ids, "node": ids, "embedding": pa.array(rows.tolist()), "label": pa.array([0] * len(rows), pa.int64())}))
+
+
+def test_lone_pairs_are_found_in_a_large_label(spark):
+    linked = embedding_dedup.link_vectors(_pairs_among_others(spark, 20_000).drop("node"))
+    assert sorted(r.vec_id for r in linked.where("n_links = 1").collect()) == list(range(400))
+
+
+def test_lone_pairs_are_found_in_buckets(spark):
+    pairs = embedding_dedup.near_pairs(_pairs_among_others(spark, 4000), 0.93, whole=1000)
+    assert {(min(r), max(r)) for r in pairs.collect()} == {(i, i + 1) for i in range(0, 400, 2)}
