@@ -97,6 +97,11 @@ def near_pairs(vectors: DataFrame, threshold: float, whole: int = WHOLE, seed: i
         "label", "bucket", "one", "two").applyInArrow(connect, "u long, v long")
 
 
+def shared_calls(vectors: int) -> int:
+    """Task calls among which small groups are dealt, so that each holds about one tile of ``vectors`` at most."""
+    return max(256, -(-vectors // TILE))
+
+
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
@@ -116,7 +121,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     sides = tiled.select("component", "tile", other.alias("against"), F.lit(True).alias("counted"), "node", "copies", "embedding").unionByName(
         tiled.select("component", other.alias("tile"), F.col("tile").alias("against"), F.lit(False).alias("counted"), "node", "copies", "embedding"))
     # Small groups share a task call; the group number keeps them apart.
-    batch = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(1 << 20)) % F.lit(256)).otherwise(F.xxhash64("component"))
+    batch = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(shared_calls(members.count())))).otherwise(F.xxhash64("component"))
     sides = sides.join(sizes, "component").withColumn("batch", batch)
 
     def count(table: pa.Table) -> pa.Table:

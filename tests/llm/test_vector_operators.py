@@ -84,3 +84,7 @@ def test_lone_pairs_are_found_in_a_large_label(spark):
 def test_lone_pairs_are_found_in_buckets(spark):
     pairs = embedding_dedup.near_pairs(_pairs_among_others(spark, 4000), 0.93, whole=1000)
     assert {(min(r), max(r)) for r in pairs.collect()} == {(i, i + 1) for i in range(0, 400, 2)}
+
+
+def test_task_calls_do_not_grow_with_the_vectors():
+    assert all(vectors / embedding_dedup.shared_calls(vectors) <= embedding_dedup.TILE for vectors in (0, 1000, 10 ** 6, 10 ** 10))
