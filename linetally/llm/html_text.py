@@ -35,7 +35,9 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 # Elements without content, elements whose content is no markup, elements that are never shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-_UNSEEN = frozenset("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+_UNSEEN = frozenset("head script style title template noscript iframe noembed noframes datalist object audio video canvas annotation annotation-xml".split())
+# Parts of a drawing that are not drawn themselves.
+_UNDRAWN = frozenset("defs symbol clippath mask pattern marker metadata desc".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table "
@@ -51,6 +53,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset(["thead", "tbody", "tfoot", "caption"]), _TABLES)),
     "option": (frozenset(["option"]), frozenset(["select", "datalist"])), "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"])),
 }
+_FOREIGN = ("svg", "math")
 _SCOPES = frozenset("html body table td th caption button template".split())
 
 
@@ -123,6 +126,8 @@ def parse(html: str) -> Element:
             end(frozenset(["p"]), _SCOPES)
         element = Element(name, tag["attributes"])
         path[-1].children.append(element)
+        if tag["attributes"].endswith("/") and (name in _FOREIGN or any(opened[n] for n in _FOREIGN) and not opened["foreignobject"]):
+            continue  # only drawings and formulas have elements that end themselves
         if name in _RAW:
             close = re.compile(rf"</{re.escape(name)}\s*/?>", re.I).search(html, position)
             raw = html[position:close.start() if close else size]
@@ -185,9 +190,23 @@ class _Lines:
         self.blank |= blank
 
 
-def _table_rows(table: Element) -> Iterator[Element]:
+def _drawn_text(drawing: Element) -> Iterator[Element]:
+    """The elements of an SVG drawing that show text."""
+    todo = [drawing]
+    while todo:
+        node = todo.pop()
+        if node.name in ("text", "foreignobject"):
+            yield node
+        else:
+            todo += [c for c in reversed(node.children) if isinstance(c, Element) and c.name not in _UNDRAWN and c.seen()]
+
+
+def _table_rows(table: Element) -> Iterator[Element | str]:
+    """Rows of a table, and whatever else stands between them."""
     for child in table.children:
-        if isinstance(child, Element) and child.seen():
+        if isinstance(child, str):
+            yield child
+        elif child.seen():
             if child.name in ("thead", "tbody", "tfoot"):
                 yield from _table_rows(child)
             else:
@@ -197,9 +216,16 @@ def _table_rows(table: Element) -> Iterator[Element]:
 def _write_table(table: Element, out: _Lines, depth: int) -> None:
     rows = []
     for row in _table_rows(table):
+        # What stands outside the rows is shown before the table.
+        if isinstance(row, str):
+            out.write(row)
+            continue
         if row.name != "tr":
-            out.finish()
+            if row.name in _BLOCKS:
+                out.finish()
             _walk(row, out, depth + 1)
+            if row.name in _BLOCKS:
+                out.finish()
             continue
         cells = []
         for cell in row.children:
@@ -247,6 +273,9 @@ def _walk(root: Element, out: _Lines, depth: int) -> None:
         if node.name == "img":
             out.write(node.attribute("alt") or "")
             continue
+        if node.name == "svg":
+            todo += reversed([(part, kept, "") for label in _drawn_text(node) for part in (" ", label, " ")])
+            continue
         if node.name in _BLOCKS and node is not root:
             spaced = node.name in _SPACED and not (node.name in _ITEMS and marker == "nested")
             out.finish(blank=spaced)

@@ -149,6 +149,16 @@ def test_visible_text_keeps_layout(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<table>loose <b>words</b> first<tr><td>a<td>b</td></tr>between<tr><td>c<td>d</table>", "loose words firstbetween\na  b\nc  d"),
+    ("<table><tbody>in the body<tr><td>a</table>", "in the body\na"),
+    ("<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds", "so x=1 holds"),
+    ("<p>Sales<svg><title>chart</title><defs/><path d='M0 0'/><g><text>2019</text><text>20<tspan>20</tspan></text></g></svg>end", "Sales 2019 2020 end"),
+])
+def test_loose_table_text_formulas_and_labels_are_visible(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_empty_tables_give_empty_results(frame):
     empty = frame.limit(0)
     for result in (suffix_dedup.repeated_bytes(empty), substring_dedup.repeated_words(empty), jaccard_join.link_documents(empty),
