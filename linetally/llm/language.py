@@ -1,7 +1,9 @@
 """Language identification with character models of interpolated Kneser-Ney smoothing.
 
 Every language gets a model of the characters within its words, learnt from
-counts over all given documents.  A text belongs to the language whose model
+counts over all given documents.  Each sequence of characters that occurs is in
+the model.  A model too large to be shared stays a distributed table; distinct
+words then look up what they need in it.  A text belongs to the language whose model
 needs the fewest nats per character for it (the lowest length-normalised
 cross-entropy).  A text that fits none of them well enough can be rejected:
 see :func:`calibrate_rejection`.
@@ -21,16 +23,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.flat_text import mix, prefix_sums, rolling_hashes
-from linetally.llm.tables import schema_with
+from linetally.llm.tables import schema_with, stored
 
 UNKNOWN = "und"
 ORDER = 5
-#: Most character sequences kept for a language, the most frequent ones; bounds the shared model.
-MAX_GRAMS = 200_000
+#: Largest model that every task gets a copy of, in sequences times languages.
+SHARED_CELLS = 20_000_000
+# Distinct words that look up their sequences together when the model is not shared.
+_WORDS_TOGETHER = 20_000
 _DISCOUNT = 0.75
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _REMEMBERED = 500_000
@@ -95,22 +100,46 @@ def count_grams(documents: DataFrame, order: int = ORDER, text: str = "text", la
     return rows.mapInArrow(run, "lang string, gram string, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def _kneser_ney(grams: dict[str, int], order: int) -> list[tuple[dict[str, float], dict[str, float]]]:
-    """By length of sequence: the discounted share of each sequence, and the weight each leaves to shorter ones."""
-    counts: list[Counter] = [Counter() for _ in range(order + 1)]
-    for gram, count in grams.items():
-        counts[len(gram)][gram] = count
-    for length in range(order, 1, -1):
-        for gram in counts[length]:
-            counts[length - 1][gram[1:]] += 1  # in how many longer sequences it occurs
+def smoothed(grams: DataFrame) -> DataFrame:
+    """For each ``lang`` and ``gram`` its discounted ``share``, and the ``weight`` it leaves to shorter sequences.
+
+    The share is null for a sequence that only comes before others, the weight
+    for one that comes before none.
+    """
+    before, rest = F.expr("substring(gram, 1, length(gram) - 1)"), F.expr("substring(gram, 2)")
+    start = F.explode(F.sequence(F.lit(1), F.length("gram")))
+    ends = grams.select("lang", "gram", "count", start.alias("start")).select(
+        "lang", F.expr("substring(gram, start)").alias("gram"), F.when(F.col("start") == 1, F.col("count")).otherwise(0).alias("count"))
+    ends = ends.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    # A shorter sequence also counts in how many longer ones it occurs.
+    longer = ends.where(F.length("gram") > 1).select("lang", rest.alias("gram"), F.lit(1).cast("long").alias("count"))
+    counts = ends.unionByName(longer).groupBy("lang", "gram").agg(F.sum("count").alias("count")).withColumn("before", before)
+    contexts = counts.groupBy("lang", "before").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    shares = counts.join(contexts, ["lang", "before"]).select(
+        "lang", "gram", (F.greatest(F.col("count") - _DISCOUNT, F.lit(0.0)) / F.col("total")).alias("share"), F.lit(None).cast("double").alias("weight"))
+    weights = contexts.select("lang", F.col("before").alias("gram"), F.lit(None).cast("double").alias("share"),
+                              (_DISCOUNT * F.col("kinds") / F.col("total")).alias("weight"))
+    return shares.unionByName(weights).groupBy("lang", "gram").agg(F.max("share").alias("share"), F.max("weight").alias("weight"))
+
+
+def _lookup_tables(rows: pa.Table, languages: list[str], order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tables of :class:`LanguageModels` from rows of :func:`smoothed`."""
+    lengths = pc.utf8_length(rows["gram"]).to_numpy()
+    place = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+    share, weight = pc.fill_null(rows["share"], 0.0).to_numpy(), pc.fill_null(rows["weight"], 1.0).to_numpy()
     tables = []
-    for length in range(1, order + 1):
-        total, kinds = Counter(), Counter()
-        for gram, count in counts[length].items():
-            total[gram[:-1]] += count
-            kinds[gram[:-1]] += 1
-        tables.append(({gram: max(count - _DISCOUNT, 0) / total[gram[:-1]] for gram, count in counts[length].items()},
-                       {before: _DISCOUNT * kinds[before] / total[before] for before in total}))
+    for length in range(order + 1):
+        here = np.flatnonzero(lengths == length)
+        hashes = [np.zeros(0 if length else len(here), np.uint64)]
+        for first in range(0, len(here) if length else 0, 100_000):
+            text = "".join(rows["gram"].take(pa.array(here[first:first + 100_000])).to_pylist())
+            hashes.append(rolling_hashes(prefix_sums(_codes(text)), length)[::length])
+        known, row = np.unique(np.concatenate(hashes), return_inverse=True)
+        if not len(known):
+            known = np.zeros(1, np.uint64)
+        shares, weights = np.zeros((len(known), len(languages)), np.float32), np.ones((len(known), len(languages)), np.float32)
+        shares[row, place[here]], weights[row, place[here]] = share[here], weight[here]
+        tables.append((known, shares, weights))
     return tables
 
 
@@ -121,6 +150,8 @@ class LanguageModels:
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     #: Nats per character beyond which a text is rejected.
     limit: float = float("inf")
+    #: Rows of :func:`smoothed`, instead of ``tables``, when the model is too large to be shared.
+    stored: DataFrame | None = field(default=None, repr=False)
     places: dict[str, int] = field(default_factory=dict, repr=False)
     learnt: list[np.ndarray] = field(default_factory=list, repr=False)
 
@@ -165,51 +196,83 @@ class LanguageModels:
         return out
 
 
-def train_languages(documents: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModels:
+def train_languages(documents: DataFrame, order: int = ORDER, shared_cells: int = SHARED_CELLS) -> LanguageModels:
     """Learn one model for each value of ``lang`` from all rows with a text."""
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    kept = count_grams(documents, order).withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= max_grams)
-    rows = kept.select("lang", "gram", "count").toArrow()
-    by_language: dict[str, dict[str, int]] = defaultdict(dict)
-    for name, gram, count in zip(*(rows[c].to_pylist() for c in ("lang", "gram", "count"))):
-        by_language[name][gram] = count
-    languages = sorted(by_language)
-    models = [_kneser_ney(by_language[name], order) for name in languages]
-    tables = [(np.zeros(1, np.uint64), np.zeros((1, len(languages))), np.array([[m[0][1].get("", 1.0) for m in models]]))]
-    for length in range(1, order + 1):
-        grams = sorted(set().union(*(m[length - 1][0] for m in models), *(m[length][1] for m in models if length < order)))
-        share = np.array([[m[length - 1][0].get(g, 0.0) for m in models] for g in grams], np.float32).reshape(len(grams), -1)
-        weight = np.array([[m[length][1].get(g, 1.0) if length < order else 1.0 for m in models] for g in grams], np.float32).reshape(len(grams), -1)
-        hashes = rolling_hashes(prefix_sums(_codes("".join(grams))), length)[::length] if grams else np.zeros(0, np.uint64)
-        at = np.argsort(hashes)
-        tables.append((hashes[at], share[at], weight[at]))
-    return LanguageModels(languages, tables)
+    rows = stored(smoothed(count_grams(documents, order)), "language-models")
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    if rows.select("gram").distinct().count() * len(languages) > shared_cells:
+        return LanguageModels(languages, [], stored=rows)
+    return LanguageModels(languages, _lookup_tables(rows.toArrow(), languages, order))
+
+
+def _looked_up_costs(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add ``__costs``, as :meth:`LanguageModels.costs` gives them, without sharing the model."""
+    languages, size = models.languages, len(models.languages) + 1
+    order = models.stored.agg(F.max(F.length("gram"))).first()[0]
+    rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "language-rows")
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found, times = [], [], []
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts = Counter(_NOT_LETTERS.sub("", word) for word in (text.as_py() or "").lower().split())
+                counts.pop("", None)
+                rows += [row] * len(counts)
+                found += counts.keys()
+                times += counts.values()
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(found, pa.string()), pa.array(times, pa.int64())], ["row", "word", "times"])
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = {(part, text[i:i + length]) for part, word in zip(*(c.to_pylist() for c in batch.columns)) for text in [f" {word} "]
+                     for length in range(order + 1) for i in range(len(text) - length + 1)}
+            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.string())], ["part", "gram"])
+
+    def measure(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = left["word"].to_pylist()
+        costs = LanguageModels(languages, _lookup_tables(right, languages, order)).word_costs(found) if found else np.zeros((0, size))
+        return pa.table({"word": pa.array(found, pa.string()), "word_costs": pa.array(costs.tolist(), pa.list_(pa.float64()))})
+
+    used = stored(rows.select(F.col("__row").alias("row"), "text").mapInArrow(words, "row long, word string, times long"), "language-words")
+    distinct = used.select("word").distinct()
+    parts = -(-distinct.count() // _WORDS_TOGETHER) or 1
+    distinct = distinct.select(F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part"), "word")
+    grams = distinct.mapInArrow(needed, "part long, gram string").distinct().join(models.stored, "gram")
+    costs = distinct.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(measure, "word string, word_costs array<double>")
+    sums = used.join(costs, "word").groupBy(F.col("row").alias("__row")).agg(F.array(*(F.sum(F.col("word_costs")[i] * F.col("times")) for i in range(size))).alias("__costs"))
+    return rows.join(sums, "__row", "left").drop("__row")
 
 
 def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1, how clearly it wins) and ``cross_entropy`` (nats per character)."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)
     names = ["lang_pred", "score", "cross_entropy"]
+    documents = documents.drop(*names)
+    schema = schema_with(documents, "lang_pred string, score double, cross_entropy double")
+    looked_up, languages, limit = models.stored is not None, models.languages, models.limit
+    shared = documents.sparkSession.sparkContext.broadcast(None if looked_up else models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
         for batch in batches:
-            column, costs = batch.column("text"), np.zeros((len(batch), len(models.languages) + 1))
-            if models.languages:
+            costs = np.zeros((len(batch), len(languages) + 1))
+            if looked_up:
+                for row, value in enumerate(batch.column(len(batch.columns) - 1).to_pylist()):
+                    costs[row] = value or 0
+                batch = batch.select(batch.schema.names[:-1])
+            elif languages:
+                column = batch.column("text")
                 for first in range(0, len(batch), 256):
-                    costs[first:first + 256] = models.costs([t or "" for t in column.slice(first, 256).to_pylist()])
+                    costs[first:first + 256] = shared.value.costs([t or "" for t in column.slice(first, 256).to_pylist()])
             size = costs[:, -1]
-            rate = costs[:, :-1] / np.maximum(size, 1)[:, None] if models.languages else np.zeros((len(batch), 1))
+            rate = costs[:, :-1] / np.maximum(size, 1)[:, None] if languages else np.zeros((len(batch), 1))
             best = rate.min(1)
             # Beyond some fifty characters the rates hardly become surer.
             score = 1 / np.exp(-np.minimum(size, 50)[:, None] * (rate - best[:, None])).sum(1)
-            known = (size > 0) & (best <= models.limit)
-            label = np.array([*models.languages, UNKNOWN], object)[np.where(known, rate.argmin(1), -1)]
+            known = (size > 0) & (best <= limit)
+            label = np.array([*languages, UNKNOWN], object)[np.where(known, rate.argmin(1), -1)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(label, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(best)], [*batch.schema.names, *names])
 
-    documents = documents.drop(*names)
-    return documents.mapInArrow(run, schema_with(documents, "lang_pred string, score double, cross_entropy double"))
+    return (_looked_up_costs(documents, models) if looked_up else documents).mapInArrow(run, schema)
 
 
 def calibrate_rejection(models: LanguageModels, documents: DataFrame, accepted: float = 0.999) -> LanguageModels:

@@ -108,10 +108,25 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     frame = spark.createDataFrame(odd, "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify_language(frame, models).collect()}
     assert [got[i] for i in range(1, 6)] == ["und", "und", "und", "aa", "bb"]
+    # A model that stays a distributed table answers like a shared one.
+    both = frame.unionByName(spark.createDataFrame([r[:2] for r in rows], frame.schema))
+    apart = language.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), shared_cells=0)
+    assert apart.stored is not None
+    one, two = (sorted(language.identify_language(both, m).collect(), key=lambda r: (r[0], r[1] or "")) for m in (models, apart))
+    assert [r[:3] for r in one] == [r[:3] for r in two] and [r[3:] for r in one] == [pytest.approx(r[3:]) for r in two]
     strict = language.calibrate_rejection(models, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert {r.doc_id: r.lang_pred for r in language.identify_language(frame, strict).collect()}[6] == "und"
 
 
+def test_rare_sequences_stay_in_a_large_model(spark):
+    # Made-up words of random Chinese characters: some 260,000 different sequences.
+    rng = random.Random(3)
+    words = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(4)) for _ in range(60_000)]
+    rows = [(" ".join(words[i:i + 1000]), "zh") for i in range(0, len(words), 1000)]
+    models = language.train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(models.tables[5][0]) == len({text for word in words for text in (f" {word}", f"{word} ")})
+
+
 def test_toxicity_finds_the_marked_word_also_misspelt(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(200)]
