@@ -13,9 +13,7 @@ within the threshold of the family's first set take its answer and need no
 comparison among themselves; the others are compared in bounded tiles with the
 members whose distance to the first set leaves a link possible.
 
-The result is exact up to collisions of 64-bit hashes and, for sets of hundreds of
-shingles, a chance below one in 100,000 to miss a link exactly at the threshold.  A document with fewer
-words than ``words`` has its whole sequence as the only shingle.  Null texts
+The result is exact up to collisions of 64-bit hashes.  A document with fewer words than ``words`` has its whole sequence as the only shingle.  Null texts
 and texts without words have no shingles and link with nothing.
 """
 
@@ -23,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +38,6 @@ TILE = 2048
 _COLUMNS = 2048
 # Size classes span this factor.
 _CLASS = 1.25
-# Blocks on which two sets at the very threshold still agree, on average, when small blocks are left out.
-_SURE_BLOCKS = 12
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -70,24 +65,11 @@ def _name(shingles: np.ndarray) -> int:
 
 
 @lru_cache(maxsize=None)
-def _blocks_of_class(number: int, percent: int) -> tuple[int, int, int]:
-    """For a size class: how many shingles two linked sets may differ in, the blocks, and the least block size listed.
-
-    Large sets have many blocks, and differences fall on them at random, so small
-    blocks, which unrelated sets might share, need no list there.
-    """
+def _blocks_of_class(number: int, percent: int) -> tuple[int, int]:
+    """For a size class: how many shingles two linked sets may differ in, and the number of blocks."""
     largest = int(_CLASS ** (number + 1))
     differ = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
-    blocks = differ + 1 + (differ + 9) // 10
-    mean = _CLASS ** number * percent / 100 / blocks
-    least, chance = 1, exp(-mean)
-    at_least = 1 - chance
-    while True:
-        chance *= mean / least
-        at_least -= chance
-        if blocks * at_least * exp(-differ / blocks) < _SURE_BLOCKS:
-            return differ, blocks, least
-        least += 1
+    return differ, differ + 1 + (differ + 9) // 10
 
 
 def _block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -96,16 +78,13 @@ def _block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.log(size) / np.log(_CLASS) + 1e-9)
     lists = [own] + [own + 1] * (int(np.ceil(_CLASS ** (own + 1) * percent / 100 - 1e-6)) <= size)
     for number in lists:
-        differ, blocks, least = _blocks_of_class(number, percent)
+        differ, blocks = _blocks_of_class(number, percent)
         step = 0
         while True:
             place = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
             content = np.add.reduceat(mix(shingles), first)
             names = mix(content ^ mix(place[first] * np.uint64(1 << 20) + np.uint64(number * 64 + step)))
-            if least > 1:
-                keys.append(names[np.diff(np.append(first, size)) >= least])
-                break
             keys.append(names)
             # Differences can spoil one filled block each; a set with too few filled ones
             # is also listed by finer blocks, as is any set that agrees with it in the rest.

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,16 @@ def test_near_copies_share_a_component(frame, texts, words, percent):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_large_sets_meet_wherever_they_differ():
+    # A made-up worst case: every difference falls into another one of the fullest blocks.
+    one = np.unique(np.random.default_rng(4).integers(0, 1 << 64, 1000, dtype=np.uint64))
+    blocks = jaccard_join._blocks_of_class(30, 90)[1]
+    place = ((one >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    filled, first, sizes = np.unique(place, return_index=True, return_counts=True)
+    two = np.delete(one, first[np.argsort(-sizes)[:100]])
+    assert set(jaccard_join._block_keys(one, 90)) & set(jaccard_join._block_keys(two, 90))
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     rng = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "sch"]}
