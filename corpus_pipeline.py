@@ -32,10 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.link_documents(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id"))
-    return _rows_of(docs, first, "left_semi")
+    """Keep one row of each group of near copies: the one with the smallest id, where null comes last.
+
+    Rows may share an id or have none, so each gets a key of its own.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard_join.link_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    ids = keyed.select("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("place"))
+    first = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key").groupBy("component_id").agg(
+        F.min("place")["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

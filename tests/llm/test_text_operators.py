@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linetally.llm import bpe, html_text, jaccard_join, language, mixing, substring_dedup, suffix_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, note string"
@@ -110,6 +111,14 @@ def test_large_sets_meet_wherever_they_differ():
     assert set(jaccard_join._block_keys(one, 90)) & set(jaccard_join._block_keys(two, 90))
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Made-up documents: a row delivered twice, and rows without an id.
+    text = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abc"}
+    rows = [(1, text["a"]), (1, text["a"]), (2, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["c"]), (None, text["a"])]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text["a"]), (None, text["b"]), (None, text["c"])], key=str)
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     rng = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "sch"]}
