@@ -198,7 +198,8 @@ class LanguageModels:
 
 def train_languages(documents: DataFrame, order: int = ORDER, shared_cells: int = SHARED_CELLS) -> LanguageModels:
     """Learn one model for each value of ``lang`` from all rows with a text."""
-    rows = stored(smoothed(count_grams(documents, order)), "language-models")
+    counts = stored(count_grams(documents, order), "sequence-counts")
+    rows = stored(smoothed(counts), "language-models")
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     if rows.select("gram").distinct().count() * len(languages) > shared_cells:
         return LanguageModels(languages, [], stored=rows)
