@@ -13,7 +13,9 @@ each other, so repeated rows and extra columns do not matter.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,18 +40,52 @@ _REMEMBERED = 500_000
 _REMEMBERED_BYTES = 32 << 20
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+# How such tokenizers part a word before they merge its characters.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for lower-case words of ASCII and Latin letters, and the words that this holds for.
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^0-9a-zß-öø-ſ]+")
+_LATIN = re.compile("[!-~À-ÖØ-öø-ſ]+")
+_JOINED = 1000
+
+
+class PartLengths(dict):
+    """Tokens of words and of their parts, by string; unknown parts are encoded many at a time."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        content = json.loads(definition)
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in content["added_tokens"]) or "(?!)")
+        self.ending = content["model"].get("end_of_word_suffix")
+        if self.ending and json.dumps(_SPLIT) in json.dumps(content["pre_tokenizer"]):
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for piece, i in vocabulary.items() if piece.endswith(self.ending)]] = True
+        else:
+            self.ending = None
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def of(self, words: list[bytes]) -> list[int]:
+        """Tokens of each word.  A part ends with a piece that ends words, so joined parts can be told apart."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        parted = [_PARTS.findall(t.lower()) if self.ending and _LATIN.fullmatch(t) and not self.special.search(t) else None for t in texts]
+        new = list({part for found in parted if found for part in found if part not in self})
+        for first in range(0, len(new), _JOINED):
+            some = new[first:first + _JOINED]
+            lengths = np.diff(np.flatnonzero(self.last[self._encode([" ".join(some)])[0]]), prepend=-1)
+            self.update(zip(some, lengths.tolist(), strict=True))
+        whole = iter(map(len, self._encode([t for t, found in zip(texts, parted) if found is None])))
+        return [next(whole) if found is None else sum(map(self.__getitem__, found)) for found in parted]
 
 
-def _lengths(definition: str, words: list[bytes]) -> list[int]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    texts = [word.decode("utf-8", "replace") for word in words]
-    return [len(e.ids) for e in _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
+@lru_cache(maxsize=2)
+def _lengths_of(definition: str) -> PartLengths:
+    return PartLengths(definition)
 
 
 def frequent_words(documents: DataFrame, column: str = "text", limit: int = SHARED_WORDS) -> DataFrame:
@@ -86,19 +122,20 @@ class WordLengths(dict):
 
     def __init__(self, definition: str, shared: dict[bytes, int]):
         super().__init__(shared)
-        self.definition, self.shared, self.size = definition, shared, 0
+        self.parts, self.shared, self.size = _lengths_of(definition), shared, 0
 
     def count(self, text: bytes) -> int:
         total = 0
         for part in parts(text):
             words = part.split()
-            missing = list(set(words) - self.keys())
+            missing = [word for word in set(words) if word not in self]
             if missing:
                 if len(self) - len(self.shared) > _REMEMBERED or self.size > _REMEMBERED_BYTES:
                     self.clear()
+                    self.parts.clear()
                     self.update(self.shared)
-                    self.size, missing = 0, list(set(words) - self.keys())
-                self.update(zip(missing, _lengths(self.definition, missing)))
+                    self.size, missing = 0, [word for word in set(words) if word not in self]
+                self.update(zip(missing, self.parts.of(missing)))
                 self.size += sum(map(len, missing))
             total += sum(map(self.__getitem__, words))
         return total
@@ -112,7 +149,7 @@ def count_tokens(documents: DataFrame, definition: str, column: str = "text") ->
     text are not counted; special strings within a text count as the tokenizer has them.
     """
     words = [bytes(row.word) for row in frequent_words(documents, column).collect()]
-    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(words, _lengths(definition, words))))
+    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(words, _lengths_of(definition).of(words))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = WordLengths(definition, shared.value)

@@ -57,6 +57,18 @@ def test_a_worker_that_forgets_rare_words_counts_the_same(monkeypatch):
     assert [small.count(text) for text in texts] == expected
 
 
+def test_words_of_any_characters_have_the_right_length():
+    # Made-up words of letters, marks, digits, quotes and special strings.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(5)
+    some = ["'", "'S", "'re", "’", "a", "B", "é", "É", "İ", "ſ", "ß", "ÿ", "Ÿ", "e\u0301", "Σ", "漢", "7", "٣", "²", "½", "_", "-", "...",
+            "\x7f", "\x01", "\u00a0", "\u2003", "<|endoftext|>", "<|", "×", "😀"]
+    words = ["".join(rng.choices(some, k=rng.randint(1, 6))) for _ in range(5000)]
+    got = token_counts.PartLengths(tokenizer_definition(path)).of([word.encode() for word in words])
+    wrong = [w for w, n in zip(words, got) if n != len(tokenizer.encode(w, add_special_tokens=False).ids)]
+    assert not wrong
+
+
 def _terms(text, pattern):
     return re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
