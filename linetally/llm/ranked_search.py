@@ -259,7 +259,8 @@ def search(index: DataFrame, items: DataFrame, limit: int = 50) -> DataFrame:
     ratio = F.lit(2.0 * norms.documents + 2) / (2 * F.col("holders") + 1)
     weights = lists.groupBy("term").agg(F.sum("holders").alias("holders")).select(
         "term", F.floor(1000 * F.ln(ratio)).cast("long").alias("weight"))
-    weighed = queries.join(weights.where("weight > 0"), "term")
+    # Stored, so that its size is known and few terms find their lists without a shuffle of the index.
+    weighed = stored(queries.join(weights.where("weight > 0"), "term"), "query-terms")
     none = F.lit(None)
     tasks = index.join(weighed, "term").unionByName(of_documents.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), none.cast("array<long>").alias("queries"),
