@@ -1,21 +1,17 @@
 """A stored word-count table that new counts are added into, once per batch.
 
-The table lives in a folder of numbered snapshots, ``v=00000001/`` and up,
-each holding the full ``counts`` (word, cnt) and the ``batches`` applied so
-far.  An update reads the newest snapshot, adds the new counts per word, and
-publishes the next snapshot with one rename: readers see the old table or
-the new one, never a mix, and two concurrent updates cannot both publish the
-same number.  A batch id already applied leaves the table as it is, so a
-rerun with the same input changes nothing.
-
-``counts`` is written bucketed by word (Spark's ``bucketBy``), with the
-bucket count recorded in each snapshot.
-An update registers the current snapshot as an external bucketed table and
-merges the new counts with a full outer join on word: the stored side is
-already hash-partitioned by its buckets, so only the new counts are
-shuffled, and each task writes its bucket of the next snapshot straight
-back.  The stored table, usually far larger than one batch, never crosses
-the network.
+The table lives in a folder of numbered versions, ``v=00000001/`` and up.  Each
+version holds one run of counts (word, cnt) with the batches it came from, and names
+the earlier runs that still count; the table is the sum of these runs.  An update
+writes its new counts as a run of their own, together with those of earlier runs that are
+not much larger.  So every run is more than twice as large as all that came after
+it: a table has few runs, and over time an update writes in proportion to its batch,
+not to the table.
+
+A version is published with one rename: readers see the old table or the new one,
+never a mix, and two concurrent updates cannot both publish the same number.  A
+batch id already applied leaves the table as it is, so a rerun with the same input
+changes nothing.  Runs that no version needs any more are left for a retention job.
 """
 
 from __future__ import annotations
@@ -27,21 +23,22 @@ from pyspark.sql import functions as F
 
 from linetally.operators.once import count_tokens_once
 from linetally.plans.corpus import corpus_word_counts
-from linetally.plans.inputs import corpus_rows
+from linetally.plans.inputs import without_bom
 from linetally.plans.jobs import count_output_records
 from linetally.session import new_work_dir
-from linetally.sizing import BYTES_PER_PARTITION, estimated_bytes, partitions_for
 from linetally.sources import fs
-from linetally.sources.landing import COUNTS, CORPUS, read_table, visible_files
+from linetally.sources.landing import COUNTS, CORPUS, read_table, rows_of_files, visible_files
 from linetally.sources.sink import write_table
 
 VERSION = "v="
-BUCKETS = "_buckets="
+RUN = "_run="
 COUNTS_SCHEMA = "word STRING, cnt BIGINT"
 BATCHES_SCHEMA = "batch_id STRING"
 FILES_SCHEMA = "file_id BIGINT, load_day DATE"
 LOADS_SCHEMA = "load_day DATE, files BIGINT, tokens BIGINT, new_words BIGINT"
 LOAD_SUMS = ("files", "tokens", "new_words")
+# An earlier run is written anew if it has at most this many times the words of what comes after it.
+FOLD = 2
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
@@ -49,152 +46,108 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
                   if name.startswith(VERSION) and name[len(VERSION):].isdigit())
 
 
-def _snapshot(table_path: str, version: int) -> str:
+def _version_path(table_path: str, version: int) -> str:
     return f"{table_path}/{VERSION}{version:08d}"
 
 
-def read_count_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest snapshot's counts (word, cnt); empty if the table has none."""
+def table_runs(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
+    """The runs of the newest version as (version that wrote it, its words), oldest first."""
     versions = _versions(spark, table_path)
     if not versions:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return _read_counts(spark, _snapshot(table_path, versions[-1]))
-
-
-def _read_counts(spark: SparkSession, snapshot: str) -> DataFrame:
-    # The schema is given: an empty bucketed write leaves no file to read it from.
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{snapshot}/counts")
-
+        return []
+    names = fs.list_names(spark, _version_path(table_path, versions[-1]))
+    return sorted(tuple(map(int, name[len(RUN):].split("-"))) for name in names if name.startswith(RUN))
 
-def _bucket_count(spark: SparkSession, snapshot: str) -> int | None:
-    for name in fs.list_names(spark, snapshot):
-        if name.startswith(BUCKETS):
-            return int(name[len(BUCKETS):])
-    return None
 
+def _read(spark: SparkSession, table_path: str, runs: list[tuple[int, int]], name: str, schema: str) -> DataFrame:
+    # The schema is given: a write without rows may leave no file to read it from.
+    paths = [f"{_version_path(table_path, version)}/{name}" for version, _ in runs]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def _table_name() -> str:
-    return f"linetally_counts_{uuid.uuid4().hex}"
 
+def _sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
 
-def _write_bucketed(counts: DataFrame, path: str, buckets: int) -> None:
-    name = _table_name()
-    (counts.write.mode("errorifexists").bucketBy(buckets, "word")
-     .option("path", path).saveAsTable(name))
-    counts.sparkSession.sql(f"DROP TABLE {name}")
 
-
-def _read_bucketed(spark: SparkSession, path: str, buckets: int) -> tuple[DataFrame, str]:
-    name = _table_name()
-    spark.sql(f"CREATE TABLE {name} ({COUNTS_SCHEMA}) USING parquet "
-              f"CLUSTERED BY (word) INTO {buckets} BUCKETS LOCATION '{path}'")
-    return spark.table(name), name
+def read_count_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version's counts (word, cnt); empty if the table has none."""
+    runs = table_runs(spark, table_path)
+    counts = _read(spark, table_path, runs, "counts", COUNTS_SCHEMA)
+    return _sums(counts) if len(runs) > 1 else counts
 
 
-def merge_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per-word sums of two (word, cnt) tables with unique words, 0 for a missing side."""
-    return stored.alias("s").join(fresh.alias("n"), "word", "full_outer").select(
-        "word", (F.coalesce(F.col("s.cnt"), F.lit(0)) + F.coalesce(F.col("n.cnt"), F.lit(0)))
-        .alias("cnt"))
+def _add_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
+                records: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Publish the next version: ``new_counts`` and ``records`` on top of the newest one."""
+    versions, runs = _versions(spark, table_path), table_runs(spark, table_path)
+    number = (versions[-1] if versions else 0) + 1
+    staging = f"{table_path}/.{VERSION}attempt-{uuid.uuid4().hex}"
+    _sums(new_counts).write.parquet(f"{staging}/fresh")
+    fresh = spark.read.schema(COUNTS_SCHEMA).parquet(f"{staging}/fresh")
+    words, folded = fresh.count(), []
+    while runs and runs[-1][1] <= FOLD * (words + sum(n for _, n in folded)):
+        folded.append(runs.pop())
+    if folded:
+        _sums(fresh.unionByName(_read(spark, table_path, folded, "counts", COUNTS_SCHEMA))).write.parquet(f"{staging}/counts")
+        words = spark.read.schema(COUNTS_SCHEMA).parquet(f"{staging}/counts").count()
+        fs.remove_own(spark, f"{staging}/fresh")
+    else:
+        fs.rename(spark, f"{staging}/fresh", f"{staging}/counts")
+    for name, (schema, rows) in records.items():
+        earlier = _read(spark, table_path, folded, name, schema)
+        (rows.unionByName(earlier) if folded else rows).write.parquet(f"{staging}/{name}")
+    for version, size in [*runs, (number, words)]:
+        fs.touch(spark, f"{staging}/{RUN}{version}-{size}")
+    fs.rename(spark, staging, _version_path(table_path, number))
+    return read_count_table(spark, table_path)
 
 
-def _add_counts(spark: SparkSession, table_path: str, versions: list[int], new_counts: DataFrame,
-                records: dict[str, DataFrame], buckets: int | None = None) -> DataFrame:
-    """Publish the next snapshot: the newest one's counts plus ``new_counts``, and ``records``."""
-    fresh = new_counts.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
-    registered = None
-    if versions:
-        current = _snapshot(table_path, versions[-1])
-        buckets = _bucket_count(spark, current)
-        needed = -(-estimated_bytes(_read_counts(spark, current)) // BYTES_PER_PARTITION)
-        if needed > 2 * buckets:
-            # The table has outgrown its buckets: deal it anew, once.
-            buckets = needed
-            merged = merge_counts(_read_counts(spark, current), fresh).repartition(buckets, "word")
-        else:
-            stored, registered = _read_bucketed(spark, f"{current}/counts", buckets)
-            merged = merge_counts(stored, fresh)
-    else:
-        buckets = buckets or partitions_for(new_counts)
-        merged = fresh.repartition(buckets, "word")
-    target = _snapshot(table_path, (versions[-1] if versions else 0) + 1)
-    staging = f"{table_path}/.{VERSION}attempt-{uuid.uuid4().hex}"
-    try:
-        _write_bucketed(merged, f"{staging}/counts", buckets)
-    finally:
-        if registered:
-            spark.sql(f"DROP TABLE {registered}")
-    for name, rows in records.items():
-        rows.write.mode("errorifexists").parquet(f"{staging}/{name}")
-    fs.touch(spark, f"{staging}/{BUCKETS}{buckets}")
-    fs.rename(spark, staging, target)
-    return _read_counts(spark, target)
-
-
-def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame,
-                  batch_id: str, buckets: int | None = None) -> DataFrame:
+def upsert_counts(spark: SparkSession, table_path: str, new_counts: DataFrame, batch_id: str) -> DataFrame:
     """Add ``new_counts`` (word, cnt) into the table at ``table_path`` once.
 
     Words present on either side get the existing total (0 if absent) plus
-    the new count (0 if absent).  ``buckets`` sets the bucket count of a new
-    table (default: sized to the first counts, at most
-    ``spark.sql.shuffle.partitions``); it grows with the table.
-    Returns the table's counts after the update.
+    the new count (0 if absent).  Returns the table's counts after the update.
     """
-    versions = _versions(spark, table_path)
-    applied = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
-    if versions:
-        current = _snapshot(table_path, versions[-1])
-        done = spark.read.schema(BATCHES_SCHEMA).parquet(f"{current}/batches")
-        if done.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return _read_counts(spark, current)
-        applied = done.unionByName(applied)
-    return _add_counts(spark, table_path, versions, new_counts, {"batches": applied}, buckets)
+    applied = _read(spark, table_path, table_runs(spark, table_path), "batches", BATCHES_SCHEMA)
+    if applied.filter(F.col("batch_id") == batch_id).limit(1).count():
+        return read_count_table(spark, table_path)
+    batch = spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
+    return _add_counts(spark, table_path, new_counts, {"batches": (BATCHES_SCHEMA, batch)})
 
 
 def load_new_files(spark: SparkSession, root: str, table_path: str) -> int:
     """Count the visible corpus files that the table has not counted yet, each file once.
 
     All files that landed on one date form a load.  Loads that wait are added
-    together, in one snapshot that also holds the list of counted files and
-    what each load added: they are all applied, or none is.  The table must be
-    fed by this function alone.  Returns the number of files added; without
-    new files the table stays as it is.
+    together, in one version that also holds the list of counted files and
+    what each load added: they are all applied, or none is.  Only the lines around
+    the new files are read.  The table must be fed by this function alone.  Returns the
+    number of files added; without new files the table stays as it is.
     """
+    runs = table_runs(spark, table_path)
     files = visible_files(read_table(spark, root, "source_files"), CORPUS).select(
         "file_id", F.to_date("modified_at").alias("load_day"))
-    versions = _versions(spark, table_path)
-    if versions:
-        current = _snapshot(table_path, versions[-1])
-        counted = spark.read.schema(FILES_SCHEMA).parquet(f"{current}/files")
-        files = files.join(counted, "file_id", "left_anti")
+    files = files.join(_read(spark, table_path, runs, "files", FILES_SCHEMA), "file_id", "left_anti")
     added = files.count()
     if not added:
         return 0
-    daily = spark.read.parquet(write_table(
-        count_tokens_once(corpus_rows(spark, root).join(files, "file_id"), "line", by=("load_day",)),
-        new_work_dir(spark, "load-counts")))
-    first = daily.groupBy("word").agg(F.min("load_day").alias("load_day"))
-    if versions:
-        first = first.join(_read_counts(spark, current), "word", "left_anti")
+    lines = without_bom(rows_of_files(read_table(spark, root, "text_lines"), files))
+    daily = spark.read.parquet(write_table(count_tokens_once(lines, "line", by=("load_day",)),
+                                           new_work_dir(spark, "load-counts")))
+    first = daily.groupBy("word").agg(F.min("load_day").alias("load_day")).join(
+        _read(spark, table_path, runs, "counts", COUNTS_SCHEMA), "word", "left_anti")
     none = F.lit(0).cast("bigint")
     loads = (files.select("load_day", F.lit(1).cast("bigint").alias("files"), none.alias("tokens"), none.alias("new_words"))
              .unionByName(daily.select("load_day", none.alias("files"), F.col("cnt").alias("tokens"), none.alias("new_words")))
              .unionByName(first.select("load_day", none.alias("files"), none.alias("tokens"), F.lit(1).cast("bigint").alias("new_words")))
              .groupBy("load_day").agg(*[F.sum(c).alias(c) for c in LOAD_SUMS]))
-    if versions:
-        files = counted.unionByName(files)
-        loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{current}/loads").unionByName(loads)
-    _add_counts(spark, table_path, versions, daily.select("word", "cnt"), {"files": files, "loads": loads})
+    _add_counts(spark, table_path, daily.select("word", "cnt"), {"files": (FILES_SCHEMA, files), "loads": (LOADS_SCHEMA, loads)})
     return added
 
 
 def read_loads(spark: SparkSession, table_path: str) -> DataFrame:
     """What each load added to the table, and its number of words afterwards, by date."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return spark.createDataFrame([], f"{LOADS_SCHEMA}, table_words BIGINT")
-    loads = spark.read.schema(LOADS_SCHEMA).parquet(f"{_snapshot(table_path, versions[-1])}/loads")
+    loads = _read(spark, table_path, table_runs(spark, table_path), "loads", LOADS_SCHEMA)
     # One row per date.
     return loads.groupBy("load_day").agg(*[F.sum(c).alias(c) for c in LOAD_SUMS]).withColumn(
         "table_words", F.sum("new_words").over(Window.orderBy("load_day")))

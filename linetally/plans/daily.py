@@ -24,7 +24,8 @@ from linetally.operators.aggregate import field_totals
 from linetally.operators.once import count_tokens_once
 from linetally.session import new_work_dir
 from linetally.sources import fs
-from linetally.sources.landing import CORPUS, FLOWLOG, drop_copies, read_table, visible_files
+from linetally.sources.landing import (CORPUS, FLOWLOG, drop_copies, read_table, rows_of_files,
+                                       visible_files)
 from linetally.sources.sink import QUARANTINE, kv_line, read_kv_text
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
@@ -143,7 +144,7 @@ def daily_word_count_job(spark: SparkSession, root: str, out_root: str) -> list[
     files = day_files(read_table(spark, root, "source_files"), CORPUS)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        rows = read_table(spark, root, "text_lines").join(changed.select("file_id", DAY), "file_id")
+        rows = rows_of_files(read_table(spark, root, "text_lines"), changed.select("file_id", DAY))
         text = rows.select("file_id", "byte_offset", DAY,
                            drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
         counts = count_tokens_once(text, "line", by=(DAY,)).orderBy(DAY, "word")
@@ -162,7 +163,7 @@ def daily_flow_totals_job(spark: SparkSession, root: str, out_root: str) -> list
     files = day_files(read_table(spark, root, "source_files"), FLOWLOG)
 
     def build(changed: DataFrame) -> list[DailyOutput]:
-        rows = read_table(spark, root, "flow_lines").join(changed.select("file_id", DAY), "file_id")
+        rows = rows_of_files(read_table(spark, root, "flow_lines"), changed.select("file_id", DAY))
         parsed, rejected = parse_flow_lines(rows, keep=("file_id", "byte_offset", DAY))
         amounts = drop_copies(parsed.select("file_id", "byte_offset", DAY, "phone", *BYTE_FIELDS))
         totals = field_totals(amounts, [DAY, "phone"], BYTE_FIELDS)

@@ -21,14 +21,15 @@ def input_file_listing(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "path", "dataset", "size_bytes", "modified_at")
 
 
-def _without_bom(lines: DataFrame) -> DataFrame:
-    return lines.select("file_id", "byte_offset",
+def without_bom(lines: DataFrame) -> DataFrame:
+    """``lines`` less the byte-order mark that starts a file."""
+    return lines.select(*[c for c in lines.columns if c != "line"],
                         drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
 
 
 def corpus_text(spark: SparkSession, root: str) -> DataFrame:
     """Visible corpus lines, one per (file_id, byte_offset), leading byte-order mark removed."""
-    return _without_bom(visible_lines(read_table(spark, root, "source_files"),
+    return without_bom(visible_lines(read_table(spark, root, "source_files"),
                                       read_table(spark, root, "text_lines"), CORPUS))
 
 
@@ -39,13 +40,13 @@ def corpus_rows(spark: SparkSession, root: str) -> DataFrame:
     (:func:`linetally.operators.once.count_tokens_once`) or that copies
     cannot change, such as distinct tokens.
     """
-    return _without_bom(visible_rows(read_table(spark, root, "source_files"),
+    return without_bom(visible_rows(read_table(spark, root, "source_files"),
                                      read_table(spark, root, "text_lines"), CORPUS))
 
 
 def flowlog_text_rows(spark: SparkSession, root: str) -> DataFrame:
     """Visible traffic-log rows as text, copies still in, leading byte-order mark removed."""
-    return _without_bom(visible_rows(read_table(spark, root, "source_files"),
+    return without_bom(visible_rows(read_table(spark, root, "source_files"),
                                      read_table(spark, root, "flow_lines"), FLOWLOG))
 
 

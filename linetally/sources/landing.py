@@ -53,6 +53,36 @@ def visible_files(files: DataFrame, dataset: str | None = None) -> DataFrame:
     return files.filter(keep)
 
 
+# Ids that are looked at one by one to find the gaps between them, and ranges a scan is given.
+LISTED_IDS = 10_000
+ID_RANGES = 16
+
+
+def id_ranges(files: DataFrame, most: int = ID_RANGES) -> list[tuple[int, int]]:
+    """At most ``most`` ranges of ``file_id`` that hold all ``files``, cut at the widest gaps.
+
+    More than :data:`LISTED_IDS` files get one range from the lowest id to the highest.
+    """
+    ids = sorted(r.file_id for r in files.select("file_id").where("file_id is not null").limit(LISTED_IDS + 1).collect())
+    if len(ids) > LISTED_IDS:
+        return [tuple(files.agg(F.min("file_id"), F.max("file_id")).first())]
+    widest = sorted(range(1, len(ids)), key=lambda i: ids[i - 1] - ids[i])[:most - 1]
+    cuts = [0, *sorted(widest), len(ids)]
+    return [(ids[low], ids[high - 1]) for low, high in zip(cuts, cuts[1:]) if low < high]
+
+
+def rows_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``lines`` that belong to ``files``, with the other columns of ``files``.
+
+    The ranges of the files' ids reach the scan, which skips the row groups outside
+    them: a table written in the order files arrive is read only where these files are.
+    """
+    inside = F.lit(False)
+    for low, high in id_ranges(files):
+        inside = inside | F.col("file_id").between(low, high)
+    return lines.where(inside).join(files, "file_id")
+
+
 LINE_KEY = ("file_id", "byte_offset")
 
 

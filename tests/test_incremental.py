@@ -6,10 +6,11 @@ import datetime as dt
 import os
 from pathlib import Path
 
-from linetally.plans.count_table import (_read_bucketed, load_new_files, merge_counts,
-                                         read_count_table, read_loads, upsert_counts)
+from linetally.plans.count_table import (load_new_files, read_count_table, read_loads, table_runs,
+                                         upsert_counts)
 from linetally.plans.daily import (daily_flow_totals_job, daily_word_count_job,
                                    read_daily_word_counts)
+from linetally.sources.landing import id_ranges, rows_of_files
 
 FILES = "file_id long, path string, dataset string, size_bytes long, modified_at timestamp_ntz"
 LINES = "file_id long, byte_offset long, line string"
@@ -134,17 +135,42 @@ def test_upsert_applies_a_batch_once(spark, tmp_path):
     assert read_count_table(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_upsert_merge_shuffles_only_the_new_counts(spark, tmp_path):
+def test_upserts_write_in_proportion_to_their_batches(spark, tmp_path):
     table = str(tmp_path / "counts")
     words = spark.range(2000).selectExpr("concat('w', id) AS word", "1L AS cnt")
-    upsert_counts(spark, table, words, "batch-1", buckets=8)
-    stored, name = _read_bucketed(spark, f"{table}/v=00000001/counts", 8)
+    upsert_counts(spark, table, words, "first")
+    written = 0
+    for number in range(16):
+        fresh = spark.createDataFrame([(f"w{number}", 2), (f"new{number}", 1)], "word string, cnt long")
+        upsert_counts(spark, table, fresh, f"batch-{number}")
+        written += spark.read.parquet(f"{table}/v={number + 2:08d}/counts").count()
+    # 16 batches of two words write each word a few times, and never the 2,000 words of the table.
+    assert written <= 32 * 5
+    runs = table_runs(spark, table)
+    assert runs[0] == (1, 2000) and len(runs) <= 6
+    assert all(older > 2 * newer for (_, older), (_, newer) in zip(runs, runs[1:]))
+    got = {r.word: r.cnt for r in read_count_table(spark, table).collect()}
+    assert got == {**{f"w{i}": 3 if i < 16 else 1 for i in range(2000)}, **{f"new{i}": 1 for i in range(16)}}
+    upsert_counts(spark, table, words, "batch-3")
+    assert table_runs(spark, table) == runs
+
+
+def test_a_new_file_reads_only_the_row_groups_around_it(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    lines = spark.range(100_000).selectExpr("id div 100 AS file_id", "id % 100 AS byte_offset", "concat('a line ', id) AS line")
+    lines.coalesce(1).sortWithinPartitions("file_id").write.option("parquet.block.size", 64 << 10).option(
+        "parquet.page.size", 4 << 10).parquet(path)
+    files = spark.createDataFrame([(3, "x"), (700, "y"), (702, "z")], "file_id long, day string")
+    assert id_ranges(files, 2) == [(3, 3), (700, 702)]
+    assert id_ranges(files.limit(0)) == []
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its scans and their metrics
     try:
-        fresh = spark.createDataFrame([("w1", 2), ("new", 1)], "word string, cnt long")
-        plan = merge_counts(stored, fresh.groupBy("word").sum("cnt")
-                            .withColumnRenamed("sum(cnt)", "cnt"))._jdf.queryExecution() \
-            .executedPlan().toString()
+        found = rows_of_files(spark.read.parquet(path), files)
+        assert len(found.collect()) == 300
     finally:
-        spark.sql(f"DROP TABLE {name}")
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scan = next(leaf for leaf in map(leaves.apply, range(leaves.size())) if "FileScan parquet" in leaf.toString())
+    assert "PushedFilters: [Or(" in scan.toString()
+    assert 300 <= scan.metrics().apply("numOutputRows").value() < 20_000
