@@ -61,6 +61,8 @@ def start_flow_totals_stream(lines: DataFrame, files: DataFrame, table_path: str
                              state_partitions: int | None = None) -> StreamingQuery:
     """Start keeping per-phone totals of ``lines`` and quarantining bad lines.
 
+    ``files`` lists the files, as a table or as a stream of listing rows; with a stream,
+    lines that arrive before their file is listed wait for it.
     ``checkpoint`` holds the query's progress and its de-duplication state;
     restart with the same checkpoint and tables to resume.  ``compact_every``
     folds the delta table into a snapshot after every that many micro-batches;

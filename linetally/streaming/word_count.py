@@ -2,15 +2,16 @@
 
 Lines of visible corpus files are de-duplicated by (file_id, byte_offset)
 in the query's state, with no watermark: a re-delivered line is ignored
-however late it comes, and no line is ever dropped for lateness.  Tokens
-are counted by a streaming aggregation whose state lives in the checkpoint,
-so a restart resumes from the last committed micro-batch with nothing lost
-or counted twice.  Changed counts go to a durable update table
-(:mod:`linetally.streaming.update_table`).
-
-Both pieces of state grow with the data (one entry per distinct line and per
-distinct word), so the state store is RocksDB, which keeps it on local disk
-instead of the executor heap and checkpoints it incrementally.
+however late it comes, and no line is ever dropped for lateness.  The words of
+each micro-batch's new lines are counted into a durable table of per-batch counts
+(:mod:`linetally.streaming.update_table`), whose sums are the running counts.
+
+The file listing is a table, or a stream of its own.  With a stream, lines that
+arrive before their file is listed wait for it (:mod:`linetally.streaming.late_files`).
+
+The state grows with the data (one entry per distinct line), so the state store is
+RocksDB, which keeps it on local disk instead of the executor heap and checkpoints it
+incrementally.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from linetally.plans.reference_sql import reference_sql
 from linetally.session import new_work_dir
 from linetally.sizing import partitions_for
 from linetally.sources.landing import CORPUS, read_table, visible_files
-from linetally.streaming.update_table import COMPACT_EVERY, batch_writer, compact, read_latest
+from linetally.streaming.late_files import lines_of_listed_files
+from linetally.streaming.update_table import COMPACT_EVERY, compact, read_sums, write_batch_once
 
 # Once every line has arrived, the stream holds the batch job's word counts:
 # this reference SQL over the landing tables states them.
@@ -68,25 +70,22 @@ def start_query(writer, spark: SparkSession, state_partitions: int | None) -> St
 
 
 def unique_visible_lines(lines: DataFrame, files: DataFrame, dataset: str) -> DataFrame:
-    """Streamed lines of visible files of ``dataset``, each (file_id, byte_offset) once."""
+    """Streamed lines of visible files of ``dataset``, each (file_id, byte_offset) once.
+
+    With a streamed listing, a line comes out once its file is listed.
+    """
+    if files.isStreaming:
+        return lines_of_listed_files(lines.dropDuplicates(["file_id", "byte_offset"]), files, dataset)
     ids = visible_files(files, dataset).select("file_id")
     return lines.join(ids, "file_id", "left_semi").dropDuplicates(["file_id", "byte_offset"])
 
 
-def corpus_word_count_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The running word counts of a stream of corpus lines (a streaming frame)."""
-    fresh = unique_visible_lines(lines, files, CORPUS)
-    text = fresh.select(drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
-    return word_count(text, "line")
-
-
-def _write_and_compact(table_path: str, compact_every: int | None):
-    write = batch_writer(table_path)
-
+def _count_batch(table_path: str, compact_every: int | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        text = batch.select(drop_leading_bom(F.col("line"), F.col("byte_offset")).alias("line"))
+        write_batch_once(word_count(text, "line"), table_path, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_path, "word", ["cnt"], COUNTS_SCHEMA)
+            compact(batch.sparkSession, table_path, "word", ["cnt"], COUNTS_SCHEMA, sums=True)
     return handle
 
 
@@ -95,8 +94,9 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
                             processing_time: str | None = None,
                             compact_every: int | None = COMPACT_EVERY,
                             state_partitions: int | None = None) -> StreamingQuery:
-    """Start keeping the counts of ``lines`` in the update table at ``table_path``.
+    """Start keeping the counts of ``lines`` in the table at ``table_path``.
 
+    ``files`` lists the files, as a table or as a stream of listing rows.
     ``checkpoint`` holds the query's progress and state; restart with the
     same checkpoint and table to resume.  ``available_now`` processes what
     has arrived and stops; otherwise the query runs until stopped.
@@ -107,10 +107,10 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
     by the first start of a checkpoint.
     """
     use_rocksdb_state(lines.sparkSession)
-    writer = (corpus_word_count_stream(lines, files).writeStream
-              .outputMode("update")
+    writer = (unique_visible_lines(lines, files, CORPUS).writeStream
+              .outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_and_compact(table_path, compact_every)))
+              .foreachBatch(_count_batch(table_path, compact_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -119,8 +119,8 @@ def start_word_count_stream(lines: DataFrame, files: DataFrame, table_path: str,
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current (word, cnt) rows of a word count update table."""
-    return read_latest(spark, table_path, "word", ["cnt"], COUNTS_SCHEMA)
+    """The current (word, cnt) rows of a word count table."""
+    return read_sums(spark, table_path, "word", ["cnt"], COUNTS_SCHEMA)
 
 
 def table_stream_path(root: str, name: str) -> str:

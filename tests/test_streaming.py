@@ -145,3 +145,25 @@ def test_stream_restarts_after_a_batch_was_published_but_not_committed(spark, tm
     _deliver(spark, src, "part-2", [(1, 20, "a")])
     _run(start)
     assert {tuple(r) for r in read_word_counts(spark, table).collect()} == {("a", 2), ("b", 1)}
+
+
+def test_lines_wait_until_their_file_is_listed(spark, tmp_path):
+    src, listing, table, cp = (tmp_path / n for n in ("src", "listing", "table", "cp"))
+    listed = "file_id long, path string, dataset string"
+
+    def run():
+        lines, files = read_line_stream(spark, str(src / "*")), spark.readStream.schema(listed).parquet(str(listing / "*"))
+        start_word_count_stream(lines, files, str(table), str(cp), available_now=True, state_partitions=3).awaitTermination()
+        return {tuple(r) for r in read_word_counts(spark, str(table)).collect()}
+
+    def name(part, rows):
+        spark.createDataFrame(rows, listed).write.parquet(str(listing / part))
+
+    name("part-1", [(1, "/in/a", "corpus")])
+    _deliver(spark, src, "part-1", [(1, 0, "\ufeffa b"), (2, 0, "\ufeffb c"), (2, 9, "c"), (2, 9, "c"), (3, 0, "hidden"), (4, 0, "log")])
+    assert run() == {("a", 1), ("b", 1)}
+    name("part-2", [(2, "/in/b", "corpus"), (3, "/in/_c", "corpus"), (4, "/in/d", "flowlog"), (1, "/in/a", "corpus")])
+    _deliver(spark, src, "part-2", [(2, 9, "c"), (3, 5, "hidden"), (2, 20, "d")])
+    assert run() == {("a", 1), ("b", 2), ("c", 2), ("d", 1)}
+    _deliver(spark, src, "part-3", [(1, 0, "\ufeffa b"), (2, 30, "d")])
+    assert run() == {("a", 1), ("b", 2), ("c", 2), ("d", 2)}
