@@ -10,7 +10,7 @@ express the step, since they stay in the JVM and combine before the shuffle.
 import itertools
 import re
 from itertools import islice
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Tuple
 
 import numpy as np
@@ -56,7 +56,8 @@ def flat_map_pairs(df: DataFrame, column: str, fn: PairFunction,
 
 
 def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema: str,
-                  combine: bool = False, arrow: bool = False) -> DataFrame:
+                  combine: bool = False, arrow: bool = False,
+                  order_by: Sequence[str] = ()) -> DataFrame:
     """Call ``fn(key, batches)`` once per distinct ``key`` and return its rows.
 
     ``batches`` is an iterator of pandas frames that together hold every
@@ -80,17 +81,26 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: GroupFunction, schema
     shuffle and the Python side grow with the distinct values of a key, not
     with its rows.  This is the combiner of a map-reduce job, and it keeps
     one very frequent key from flooding one task.
+
+    With ``order_by`` the values of a group come in ascending order of these
+    columns, NULLs first: a secondary sort, done by the same sort that brings the
+    keys together.  ``value`` may be a struct to hand over several columns.
     """
+    if combine and order_by:
+        raise ValueError("combined values have no order of their own")
+    places = [f"_order{i}" for i in range(len(order_by))]
     if combine:
         source = (df.groupBy(key, value).agg(F.count(F.lit(1)).alias("count"))
                   .select(F.col(key).alias("_key"), F.col(value).alias("value"), "count"))
     else:
-        source = df.select(F.col(key).alias("_key"), F.col(value).alias("value"))
+        source = df.select(F.col(key).alias("_key"), F.col(value).alias("value"),
+                           *[F.col(c).alias(place) for c, place in zip(order_by, places)])
     # A fixed partition count, sized to the input, keeps adaptive execution
     # from merging the Python pass, the costly step, into a few tasks.
     parts = partitions_for(df)
     ordered = (source.repartition(parts, "_key")
-               .sortWithinPartitions(F.col("_key").asc_nulls_first()))
+               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in ("_key", *places)])
+               .drop(*places))
     out_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,6 +273,27 @@ def lower_median(key: Any, batches: Iterator[pd.DataFrame]) -> Iterator[Tuple[An
     yield key, int(values[order][position])
 
 
+def longest_run(key: Any, batches: Iterator[pa.RecordBatch]) -> Iterator[Tuple[Any, ...]]:
+    """``(key, name, length, *place)`` of the longest run of equal names among ordered values.
+
+    A value is a struct of a name and the columns that tell its place.  A NULL
+    name ends a run and starts none; of equally long runs the first counts.
+    """
+    best, name, length, place = (0,), None, 0, ()
+    for batch in batches:
+        names, *places = (batch.column("value").field(i) for i in range(batch.column("value").type.num_fields))
+        row = 0
+        for found, run in itertools.groupby(names.to_pylist()):
+            if row or found != name:
+                name, length, place = found, 0, tuple(p[row].as_py() for p in places)
+            size = sum(1 for _ in run)
+            length, row = length + size, row + size
+            if name is not None and length > best[0]:
+                best = (length, name, place)
+    if best[0]:
+        yield key, best[1], best[0], *best[2]
+
+
 def sum_values_arrow(key: Any, batches: Iterator[pa.RecordBatch]) -> Iterator[Tuple[Any, Any]]:
     """:func:`sum_values` over Arrow batches (``reduce_groups(..., arrow=True)``)."""
     total, seen = 0, False

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.lines import day_of_path
 from linetally.operators.aggregate import field_totals, sum_by_key
-from linetally.operators.custom import lower_median_arrow, reduce_groups
+from linetally.operators.custom import longest_run, lower_median_arrow, reduce_groups
 from linetally.operators.ranking import rank_all, top_per_group
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.sort import sort_by_key
 from linetally.plans.inputs import flowlog_rows
-from linetally.sources.landing import drop_copies, read_table
+from linetally.sources.landing import FLOWLOG, drop_copies, read_table, visible_files
 from linetally.sources.tsv import BYTE_FIELDS, parse_flow_lines
 
 TOP_HOSTS = 3
@@ -140,3 +141,17 @@ def all_sources_phone_totals(spark: SparkSession, root: str) -> DataFrame:
     cols = ["phone", *BYTE_FIELDS]
     both = records(spark, root).select(*cols).unionByName(flowlog_phone_amounts(spark, root))
     return field_totals(both, "phone", BYTE_FIELDS)
+
+
+def phone_longest_host_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each phone's longest run of successive log lines to one host, and where it starts.
+
+    A phone's lines are ordered by the day of their file's folder, then file, then offset.
+    """
+    days = visible_files(read_table(spark, root, "source_files"), FLOWLOG).select(
+        "file_id", day_of_path(F.col("path")).alias("day"))
+    lines = flowlog_records(spark, root).where("phone IS NOT NULL").join(days, "file_id").select(
+        "phone", "day", "file_id", "byte_offset", F.struct("host", "file_id", "byte_offset").alias("visit"))
+    return reduce_groups(lines, "phone", "visit", longest_run,
+                         "phone string, host string, run_lines bigint, file_id bigint, byte_offset bigint",
+                         arrow=True, order_by=("day", "file_id", "byte_offset"))
