@@ -41,6 +41,12 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _REMEMBERED = 500_000
 
 
+def _letters(word: str) -> str:
+    """A word less all that is no letter; fractions, raised digits and Roman numerals are none."""
+    rest = _NOT_LETTERS.sub("", word)
+    return rest if not rest or rest.isalpha() else "".join(filter(str.isalpha, rest))
+
+
 def _codes(text: str) -> np.ndarray:
     return mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1 << 33))
 
@@ -66,7 +72,7 @@ def count_grams(documents: DataFrame, order: int = ORDER, text: str = "text", la
         for name, words in counts.items():
             clean: Counter = Counter()
             for word, count in words.items():
-                clean[_NOT_LETTERS.sub("", word)] += count
+                clean[_letters(word)] += count
             clean.pop("", None)
             if not clean:
                 continue
@@ -157,7 +163,7 @@ class LanguageModels:
 
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Nats that each language's model needs for each word, then the number of characters."""
-        clean = [_NOT_LETTERS.sub("", word) for word in words]
+        clean = [_letters(word) for word in words]
         text, depth = _framed(clean)
         sums = prefix_sums(_codes(text))
         chance = np.full((len(text), len(self.languages)), 1e-4)
@@ -216,7 +222,7 @@ def _looked_up_costs(documents: DataFrame, models: LanguageModels) -> DataFrame:
         for batch in batches:
             rows, found, times = [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = Counter(_NOT_LETTERS.sub("", word) for word in (text.as_py() or "").lower().split())
+                counts = Counter(_letters(word) for word in (text.as_py() or "").lower().split())
                 counts.pop("", None)
                 rows += [row] * len(counts)
                 found += counts.keys()

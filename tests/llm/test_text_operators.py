@@ -124,7 +124,7 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "sch"]}
     rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(20)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
     models = language.train_languages(spark.createDataFrame([*rows, (900, None, "aa"), (901, "kalo", None)], "doc_id long, text string, lang string"))
-    odd = [(1, None), (2, ""), (3, "12 !?"), (4, "kalomi lomika"), (5, "strungsch ungstr"), (6, "漢字 漢字漢字")]
+    odd = [(1, None), (2, ""), (3, "12 !? \u00bd \u00b2 \u2167 \u2460"), (4, "kalomi lomika"), (5, "strungsch ungstr"), (6, "漢字 漢字漢字")]
     frame = spark.createDataFrame(odd, "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify_language(frame, models).collect()}
     assert [got[i] for i in range(1, 6)] == ["und", "und", "und", "aa", "bb"]
@@ -184,6 +184,25 @@ def test_visible_text_keeps_layout(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div title="5" tall">text</div>', "text"), ("<a title=don't>link</a>", "link"), ("<a title='a > b' href=x>y</a>", "y"),
+    ('<p title = "a>b" hidden>no</p><b x="">yes</b>', "yes"), ('<i a=1/2 style=display:none>no</i>end', "end"),
+])
+def test_quotes_open_values_only_after_an_equals_sign(html, text):
+    assert html_text.visible_text(html) == text
+
+
+def test_passages_go_from_400_bytes_on(spark):
+    # Made-up documents: two share 399 bytes, two share 400, and two share 60 short words (300 bytes).
+    rng = random.Random(9)
+    noise = lambda size: "".join(rng.choices("abcdefghij", k=size))
+    below, just, words = noise(399), noise(400), " ".join(noise(4) for _ in range(60))
+    texts = [f"{noise(300)}|{shared}~{noise(300)}" if number % 2 else f"{noise(200)}<{shared}>{noise(100)}"
+             for shared in (below, just, words) for number in range(2)]
+    rows = suffix_dedup.repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.n_removed, r.n_spans) for r in sorted(rows, key=lambda r: r.doc_id)] == [(0, 0)] * 2 + [(400, 1)] * 2 + [(0, 0)] * 2
+
+
 @pytest.mark.parametrize("html,text", [
     ("<table>loose <b>words</b> first<tr><td>a<td>b</td></tr>between<tr><td>c<td>d</table>", "loose words firstbetween\na  b\nc  d"),
     ("<table><tbody>in the body<tr><td>a</table>", "in the body\na"),
