@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from landing_data import assert_same_rows, duck, tables_dir
-from linetally.plans import audit, corpus, count_table, daily, inputs, jobs, traffic
+from linetally.plans import audit, corpus, count_table, daily, inputs, jobs, phrases, traffic
 from linetally.plans.reference_sql import reference_sql
 from linetally.streaming import flow_totals, word_count
 
@@ -40,6 +40,8 @@ REPORTS = {
     "landing_file_audit": audit.landing_file_audit,
     "count_run_changes": audit.count_run_changes,
     "word_count_loads": count_table.run_word_count_loads,
+    "phone_longest_host_run": traffic.phone_longest_host_run,
+    "phrase_search": phrases.phrase_search,
 }
 
 # Jobs that write files, with the reference SQL of what they return.
