@@ -1,26 +1,24 @@
 """Linking documents whose sets of word n-grams have a high Jaccard similarity.
 
-Equal sets are taken together first; what follows sees each distinct set once.
+Equal sets count as one.  Shingles are ordered from rare to frequent, by counts over all documents, and a
+set is listed under its first ones only: so many that two linked sets must share one of them.  Passages that
+many documents share are frequent, so they bring sets together only where little else is in them.
 
-Index with block skipping: the hash space is cut into position blocks, as many
-as sets of a size may differ in, and some more.  Two similar sets then agree
-entirely in at least one block that is not empty.  The index lists sets by
-(size class, position block, content of that block), so a list skips every set
-that differs there, and a shingle that every document shares makes no long list.
+Block skipping: an index list is cut into blocks of similar set sizes, and a set looks only into the blocks
+that can hold a partner.  There it skips every set that, by the positions of the shared shingle, has too few
+shingles left for a link.
 
-Answers from similar sets: sets that meet in the lists form families.  Members
-within the threshold of the family's first set take its answer and need no
-comparison among themselves; the others are compared in bounded tiles with the
-members whose distance to the first set leaves a link possible.
+Answers from similar sets: each set is first compared with the first set of each of its lists.  Those that
+link take over its answer, its group, and are not compared among themselves; only sets of the same list
+that are still in different groups are.
 
-The result is exact up to collisions of 64-bit hashes.  A document with fewer words than ``words`` has its whole sequence as the only shingle.  Null texts
-and texts without words have no shingles and link with nothing.
+The result is exact up to collisions of 64-bit hashes.  A document with fewer words than ``words`` has its
+whole sequence as the only shingle.  Null texts and texts without words have no shingles and link with nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +27,13 @@ from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
 from linetally.llm.flat_text import byte_codes, mix, prefix_sums, rolling_hashes, slices, span_hashes, word_spans
-from linetally.llm.tables import partitions_by_bytes, stored
-from linetally.llm.window_exchange import PACKED_DDL, as_table, pack, unpack
+from linetally.llm.tables import stored
 
-#: Sets in one tile; a task compares two tiles at a time.
-TILE = 2048
-# Shared shingles that one product counts at a time, which bounds its memory.
-_COLUMNS = 2048
-# Size classes span this factor.
-_CLASS = 1.25
+# Shingles are counted in 2**18 buckets by their first bits: a table of 2 MB at every input size.
+_BUCKET_BITS = 18
+_REST_BITS = np.uint64(64 - _BUCKET_BITS)
+# Shingles that one Arrow batch of sets holds before the next one starts.
+_BATCH_SHINGLES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -64,57 +60,43 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5555)), keepdims=True)).view(np.int64)[0])
 
 
-@lru_cache(maxsize=None)
-def _blocks_of_class(number: int, percent: int) -> tuple[int, int]:
-    """For a size class: how many shingles two linked sets may differ in, and the number of blocks."""
-    largest = int(_CLASS ** (number + 1))
-    differ = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
-    return differ, differ + 1 + (differ + 9) // 10
-
-
-def _block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set: one for each position block that is not empty, in each size class it may link in."""
-    size, keys = len(shingles), []
-    own = int(np.log(size) / np.log(_CLASS) + 1e-9)
-    lists = [own] + [own + 1] * (int(np.ceil(_CLASS ** (own + 1) * percent / 100 - 1e-6)) <= size)
-    for number in lists:
-        differ, blocks = _blocks_of_class(number, percent)
-        step = 0
-        while True:
-            place = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-            content = np.add.reduceat(mix(shingles), first)
-            names = mix(content ^ mix(place[first] * np.uint64(1 << 20) + np.uint64(number * 64 + step)))
-            keys.append(names)
-            # Differences can spoil one filled block each; a set with too few filled ones
-            # is also listed by finer blocks, as is any set that agrees with it in the rest.
-            if len(first) > differ or len(first) == size:
-                break
-            blocks, step = blocks * 4, step + 1
-    return np.concatenate(keys)
-
-
-def _links_between(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which pairs of sets are similar enough, by counting shared elements in one product."""
-    both = np.concatenate([*left, *right])
-    _, place, times = np.unique(both, return_inverse=True, return_counts=True)
-    sizes = np.fromiter(map(len, [*left, *right]), np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    shared = times[place] > 1
-    _, place = np.unique(place[shared], return_inverse=True)
-    owner = owner[shared]
-    common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(place.max(initial=-1)) + 1, _COLUMNS):
-        here = (place >= start) & (place < start + _COLUMNS)
-        marks = np.zeros((len(sizes), _COLUMNS), np.float32)
-        marks[owner[here], place[here] - start] = 1
-        common += marks[:len(left)] @ marks[len(left):].T
-    union = sizes[:len(left), None] + sizes[None, len(left):] - common
-    return 100 * common >= percent * union
-
-
-def _as_set(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), np.uint64)
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> _REST_BITS).astype(np.int64)
+
+
+def rarity_ranks(texts: DataFrame, words: int) -> np.ndarray:
+    """The place of each bucket of shingles when all are ordered from rare to frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), words):
+                np.add.at(counts, _buckets(shingles), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(counts[filled])], ["bucket", "n"])
+
+    total = np.zeros(1 << _BUCKET_BITS, np.int64)
+    found = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    ranks = np.empty(len(total), np.uint32)
+    ranks[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint32)
+    return ranks
+
+
+def rarest_shingles(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, rarest first: one more than a linked set may lack.
+
+    The place of a shingle's bucket takes the position of its first bits, so different shingles stay different.
+    """
+    listed = len(shingles) + 1 - -(-len(shingles) * percent // 100)
+    places = ranks[_buckets(shingles)].astype(np.uint64) << _REST_BITS
+    return np.sort(places | (shingles & np.uint64((1 << int(_REST_BITS)) - 1)))[:listed]
+
+
+def _arrays(sets: list[np.ndarray]) -> pa.Array:
+    """A column of arrays of signed 64-bit numbers."""
+    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
 
 
 def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -122,126 +104,81 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     Documents link if at least ``percent`` of the shingles in either are in both.
     """
-
-    ranges = partitions_by_bytes(documents, 8 << 20)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ranks = rarity_ranks(texts, words)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, listed = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 names.append(_name(shingles) if len(shingles) else None)
-                keys.append(_block_keys(shingles, percent).tobytes() if len(shingles) else b"")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.binary())],
-                ["doc_id", "n_shingles", "name", "keys"])
-
-    def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Equal sets bring equal keys: one of them is enough.
-            names, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            packed = batch.column(1).take(pa.array(first)).to_pylist()
-            keys = np.frombuffer(b"".join(packed), np.uint64)
-            owners = np.repeat(names, np.fromiter((len(k) // 8 for k in packed), np.int64, len(packed)))
-            order = np.argsort(keys)
-            yield from as_table(pack(0, ranges, 0, keys[order], owners[order])).to_batches()
-
-    def shared_lists(table: pa.Table) -> pa.Table:
-        keys, _, owners = unpack(table, np.int64)
-        order = np.lexsort([owners, keys])
-        keys, owners = keys[order], owners[order]
-        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        first = owners[new][np.cumsum(new) - 1]
-        edges = np.unique(np.column_stack([owners, first])[owners != first], axis=0)
-        return pa.table({"u": edges[:, 0], "v": edges[:, 1]})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sizes = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, name long, keys binary"), "set-index")
-    edges = sizes.where("name is not null").select("name", "keys").mapInArrow(by_range, PACKED_DDL).groupBy("range").applyInArrow(
-        shared_lists, "u long, v long")
-    families = connected_components(edges)
-    members = stored(families.unionByName(families.select(F.col("component").alias("node"), "component").distinct()), "set-families")
-    firsts = sizes.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    chosen = members.join(firsts, members["node"] == firsts["name"]).select("doc_id", "name", F.col("component").alias("family"))
-    links = _family_links(texts, chosen, words, percent)
-    # Links name sets by their smallest doc_id, so components do too.
-    components = connected_components(links)
-    labels = firsts.join(components, firsts["doc_id"] == components["node"], "left").select(
-        F.col("name").alias("set"), F.coalesce("component", "doc_id").alias("component_id"))
-    return sizes.join(labels, sizes["name"] == labels["set"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _family_links(texts: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within families (``u``, ``v``), enough of them to connect all that is linked."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("family"), pa.array(found, pa.binary())],
-                                             ["doc_id", "family", "shingles"])
-
-    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                listed.append(rarest_shingles(shingles, ranks, percent) if len(shingles) else shingles)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _arrays(listed)],
+                                             ["doc_id", "n_shingles", "name", "listed"])
+
+    sizes = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, name long, listed array<long>"), "shingle-index")
+    named = sizes.where("name is not null")
+    entries = named.select("name", F.col("n_shingles").cast("int").alias("n"), F.posexplode("listed").alias("position", "shingle"))
+    lists = entries.groupBy("shingle").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last")
+    # Equal sets bring equal entries: one of them is enough.
+    shared = stored(entries.join(lists.drop("last"), "shingle").distinct(), "shared-lists")
+
+    members = shared.select("name").distinct().join(named.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "name")
+    sets = stored(_sets_of(texts.join(members, "doc_id").select("name", "text"), words), "shingle-sets")
+    tried = shared.where("name != first").select(F.col("name").alias("u"), F.col("first").alias("v")).distinct()
+    links = stored(_linked(tried, sets, percent), "links-to-first-sets")
+    others = _linked(_open_pairs(shared, connected_components(links), percent), sets, percent)
+    groups = connected_components(links.unionByName(others))
+
+    grouped = sizes.join(groups, sizes["name"] == groups["node"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"))
+    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def _sets_of(texts: DataFrame, words: int) -> DataFrame:
+    """``name`` and ``shingles`` of each text."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for one, two in zip(batch.column("shingles"), batch.column("first_shingles")):
-                one, two = _as_set(one), _as_set(two)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                out.append((common, len(one) + len(two) - common))
-            common, union = np.array(out, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("family"), batch.column("first"), batch.column("shingles"),
-                 pa.array(1 - common / np.maximum(union, 1)), pa.array(100 * common >= percent * union)],
-                ["doc_id", "family", "first", "shingles", "distance", "linked"])
-
-    member_sets = stored(texts.join(chosen.select("doc_id", "family"), "doc_id").mapInArrow(sets, "doc_id long, family long, shingles binary"), "family-sets")
-    firsts = member_sets.groupBy("family").agg(F.min_by("shingles", "doc_id").alias("first_shingles"), F.min("doc_id").alias("first"))
-    measured = stored(member_sets.join(firsts, "family").mapInArrow(
-        distances, "doc_id long, family long, first long, shingles binary, distance double, linked boolean"), "family-distances")
-    stars = measured.where("linked and doc_id != first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
-    # Distances obey the triangle inequality: a link needs distances to the first set that
-    # differ by at most the threshold.  Tiles follow that distance, and only near ones meet.
-    reach = (100 - percent) / 100 + 1e-9
-    families = measured.groupBy("family").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("open"))
-    opened = measured.join(families.where("open > 0"), "family")
-    bands = F.greatest(F.lit(1), F.ceil(F.col("members") / TILE)).cast("int")
-    tiled = opened.withColumn("bands", bands).withColumn("tile", F.pmod(F.xxhash64("doc_id"), "bands").cast("int"))
-    ranges = tiled.groupBy("family", "tile", "linked").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
-    left = ranges.where("not linked").select("family", F.col("tile").alias("t1"), F.col("low").alias("l1"), F.col("high").alias("h1"))
-    right = ranges.select("family", F.col("tile").alias("t2"), F.col("linked").alias("k2"), F.col("low").alias("l2"), F.col("high").alias("h2"))
-    pairs = left.join(right, "family").where(
-        (F.col("k2") | (F.col("t1") <= F.col("t2"))) & (F.col("l2") <= F.col("h1") + reach) & (F.col("l1") <= F.col("h2") + reach))
-    pairs = stored(pairs.select("family", "t1", "t2", "k2", F.monotonically_increasing_id().alias("pair")), "tile-pairs")
-    sides = pairs.select("family", F.col("t1").alias("tile"), F.lit(False).alias("linked"), "pair", F.lit(0).alias("side")).unionByName(
-        pairs.select("family", F.col("t2").alias("tile"), F.col("k2").alias("linked"), "pair", F.lit(1).alias("side")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        ids = table["doc_id"].to_numpy()
-        found = [_as_set(v) for v in table["shingles"]]
-        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        linked = _links_between([found[i] for i in one], [found[i] for i in two], percent)
-        # A spanning forest of the links says as much as all of them.
-        group = {int(i): int(i) for i in ids}
-
-        def top(node: int) -> int:
-            while group[node] != node:
-                group[node] = group[group[node]]
-                node = group[node]
-            return node
-
-        edges = []
-        for row, column in zip(*map(np.ndarray.tolist, np.nonzero(linked))):
-            u, v = int(ids[one[row]]), int(ids[two[column]])
-            a, b = top(u), top(v)
-            if a != b:
-                group[a] = b
-                edges.append((u, v))
-        return pa.table({"u": pa.array([e[0] for e in edges], pa.int64()), "v": pa.array([e[1] for e in edges], pa.int64())})
-
-    compared = tiled.select("family", "tile", "linked", "doc_id", "shingles").join(sides, ["family", "tile", "linked"]).select(
-        "pair", "side", "doc_id", "shingles").groupBy("pair").applyInArrow(compare, "u long, v long")
-    return stars.unionByName(compared)
+            start, found = 0, []
+            for number, shingles in enumerate(shingle_sets(batch.column(1), words), 1):
+                found.append(shingles)
+                if number == batch.num_rows or sum(map(len, found[-64:])) * len(found) > 64 * _BATCH_SHINGLES:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:number], _arrays(found)], ["name", "shingles"])
+                    start, found = number, []
+
+    return texts.mapInArrow(collect, "name long, shingles array<long>")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``u``, ``v``) of sets that are similar enough."""
+    one = sets.select(F.col("name").alias("u"), F.col("shingles").alias("left"))
+    two = sets.select(F.col("name").alias("v"), F.col("shingles").alias("right"))
+    common = F.size(F.array_intersect("left", "right"))
+    return pairs.join(one, "u").join(two, "v").withColumn("common", common).where(
+        100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common"))).select("u", "v")
+
+
+def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``u``, ``v``) of sets in a list that may link and are not in the same group yet."""
+    # Sizes of linked sets differ by less than one block, so a set looks into its own and the next one.
+    block = F.floor(F.log("n") / F.log(F.lit(100 / percent * (1 + 1e-6)))).cast("int")
+    placed = shared.join(groups, shared["name"] == groups["node"], "left").select(
+        "shingle", "name", "n", "position", "first", F.coalesce("component", "name").alias("group"), block.alias("block"))
+    unsettled = placed.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    placed = stored(placed.join(unsettled.select("shingle"), "shingle"), "open-lists")
+    small = placed.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), F.col("name").alias("u"),
+                          F.col("n").alias("n_u"), F.col("position").alias("at_u"), F.col("group").alias("group_u"))
+    large = placed.select("shingle", "block", F.col("name").alias("v"), F.col("n").alias("n_v"), F.col("position").alias("at_v"),
+                          F.col("group").alias("group_v"), "first")
+    left_over = F.least(F.col("n_u") - F.col("at_u"), F.col("n_v") - F.col("at_v"))
+    return small.join(large, ["shingle", "block"]).where(
+        (F.struct("n_u", "u") < F.struct(F.col("n_v").alias("n_u"), F.col("v").alias("u"))) & (F.col("group_u") != F.col("group_v"))
+        & (F.col("u") != F.col("first")) & (F.col("v") != F.col("first"))  # these were compared before
+        & (100 * F.col("n_u") >= percent * F.col("n_v"))
+        & ((100 + percent) * left_over >= percent * (F.col("n_u") + F.col("n_v")))).select("u", "v").distinct()
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,14 +101,28 @@ def test_near_copies_share_a_component(frame, texts, words, percent):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
-def test_large_sets_meet_wherever_they_differ():
-    # A made-up worst case: every difference falls into another one of the fullest blocks.
-    one = np.unique(np.random.default_rng(4).integers(0, 1 << 64, 1000, dtype=np.uint64))
-    blocks = jaccard_join._blocks_of_class(30, 90)[1]
-    place = ((one >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-    filled, first, sizes = np.unique(place, return_index=True, return_counts=True)
-    two = np.delete(one, first[np.argsort(-sizes)[:100]])
-    assert set(jaccard_join._block_keys(one, 90)) & set(jaccard_join._block_keys(two, 90))
+def test_linked_sets_share_a_listed_shingle_wherever_they_differ():
+    # A made-up worst case: one set lacks exactly the rarest shingles of the other.
+    rng = np.random.default_rng(4)
+    ranks = rng.permutation(1 << 18).astype(np.uint32)
+    one = np.unique(rng.integers(0, 1 << 64, 1000, dtype=np.uint64))
+    order = np.argsort(ranks[jaccard_join._buckets(one)])
+    listed = set(jaccard_join.rarest_shingles(one, ranks, 90))
+    assert len(listed) == 101
+    assert listed & set(jaccard_join.rarest_shingles(np.sort(one[order[100:]]), ranks, 90))
+
+
+def test_groups_hold_together_by_links_past_the_first_set(spark):
+    # Made-up chains: each text changes one word of the one before it, so only neighbours link; all share a long line.
+    line = " ".join(f"same{i}" for i in range(15))
+    rows = []
+    for chain in range(6):
+        words = [f"c{chain}w{i}" for i in range(60)]
+        for step in range(12):
+            rows.append((chain * 100 + step, " ".join(words) + " " + line))
+            words[step * 5] = f"new{chain}x{step}"
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i // 100 * 100 for i, _ in rows}
 
 
 def test_one_row_of_each_group_of_copies_stays(spark):
