@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
@@ -124,11 +124,18 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     # Equal sets bring equal entries: one of them is enough.
     shared = stored(entries.join(lists.drop("last"), "shingle").distinct(), "shared-lists")
 
-    members = shared.select("name").distinct().join(named.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "name")
-    sets = stored(_sets_of(texts.join(members, "doc_id").select("name", "text"), words), "shingle-sets")
-    tried = shared.where("name != first").select(F.col("name").alias("u"), F.col("first").alias("v")).distinct()
-    links = stored(_linked(tried, sets, percent), "links-to-first-sets")
-    others = _linked(_open_pairs(shared, connected_components(links), percent), sets, percent)
+    texts_of_sets = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        # Stored pairs and ids have a known size: Spark broadcasts them if they are small, and no text is shuffled.
+        pairs = stored(pairs, "set-pairs")
+        ends = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
+        members = stored(ends.join(texts_of_sets, "name"), "paired-sets")
+        sets = stored(_sets_of(texts.join(members, "doc_id").select("name", "text"), words), "shingle-sets")
+        return stored(_similar(pairs, sets, percent), "set-links")
+
+    links = linked(_first_pairs(shared, percent))
+    others = linked(_open_pairs(shared, connected_components(links), percent))
     groups = connected_components(links.unionByName(others))
 
     grouped = sizes.join(groups, sizes["name"] == groups["node"], "left").select(
@@ -152,7 +159,7 @@ def _sets_of(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "name long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``u``, ``v``) of sets that are similar enough."""
     one = sets.select(F.col("name").alias("u"), F.col("shingles").alias("left"))
     two = sets.select(F.col("name").alias("v"), F.col("shingles").alias("right"))
@@ -161,6 +168,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common"))).select("u", "v")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes, and the shingles left after the shared one in either set, allow a link between ``u`` and ``v``."""
+    left_over = F.least(F.col("n_u") - F.col("at_u"), F.col("n_v") - F.col("at_v"))
+    return ((100 * F.least("n_u", "n_v") >= percent * F.greatest("n_u", "n_v"))
+            & ((100 + percent) * left_over >= percent * (F.col("n_u") + F.col("n_v"))))
+
+
+def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``u``, ``v``) of a set and the first set of one of its lists that may link."""
+    one = shared.where("name != first").select("shingle", F.col("name").alias("u"), F.col("n").alias("n_u"), F.col("position").alias("at_u"))
+    two = shared.where("name = first").select("shingle", F.col("name").alias("v"), F.col("n").alias("n_v"), F.col("position").alias("at_v"))
+    return one.join(two, "shingle").where(_may_link(percent)).select("u", "v").distinct()
+
+
 def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (``u``, ``v``) of sets in a list that may link and are not in the same group yet."""
     # Sizes of linked sets differ by less than one block, so a set looks into its own and the next one.
@@ -173,12 +194,10 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame
                           F.col("n").alias("n_u"), F.col("position").alias("at_u"), F.col("group").alias("group_u"))
     large = placed.select("shingle", "block", F.col("name").alias("v"), F.col("n").alias("n_v"), F.col("position").alias("at_v"),
                           F.col("group").alias("group_v"), "first")
-    left_over = F.least(F.col("n_u") - F.col("at_u"), F.col("n_v") - F.col("at_v"))
     return small.join(large, ["shingle", "block"]).where(
         (F.struct("n_u", "u") < F.struct(F.col("n_v").alias("n_u"), F.col("v").alias("u"))) & (F.col("group_u") != F.col("group_v"))
         & (F.col("u") != F.col("first")) & (F.col("v") != F.col("first"))  # these were compared before
-        & (100 * F.col("n_u") >= percent * F.col("n_v"))
-        & ((100 + percent) * left_over >= percent * (F.col("n_u") + F.col("n_v")))).select("u", "v").distinct()
+        & _may_link(percent)).select("u", "v").distinct()
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
