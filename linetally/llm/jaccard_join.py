@@ -120,9 +120,12 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     sizes = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, name long, listed array<long>"), "shingle-index")
     named = sizes.where("name is not null")
     entries = named.select("name", F.col("n_shingles").cast("int").alias("n"), F.posexplode("listed").alias("position", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last")
+    # The first set of a list has the fewest shingles that are rarer than the shared one: most likely the text that
+    # the others were copied from, so that nearly all sets with a link in the list link to it too.
+    lists = entries.groupBy("shingle").agg(F.min(F.struct("position", "name"))["name"].alias("first"),
+                                           F.min("name").alias("least"), F.max("name").alias("most")).where("least != most")
     # Equal sets bring equal entries: one of them is enough.
-    shared = stored(entries.join(lists.drop("last"), "shingle").distinct(), "shared-lists")
+    shared = stored(entries.join(lists.select("shingle", "first"), "shingle").distinct(), "shared-lists")
 
     texts_of_sets = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
 
