@@ -133,6 +133,10 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         # Stored pairs and ids have a known size: Spark broadcasts them if they are small, and no text is shuffled.
         pairs = stored(pairs, "set-pairs")
         ends = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
+        members = ends.join(texts_of_sets, "name")
+        parts = stored(named.join(members, ["name", "doc_id"]).select("name", "n_shingles", "listed"), "paired-lists")
+        pairs = stored(_enough_in_common(pairs, parts, percent), "close-pairs")
+        ends = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
         members = stored(ends.join(texts_of_sets, "name"), "paired-sets")
         sets = stored(_sets_of(texts.join(members, "doc_id").select("name", "text"), words), "shingle-sets")
         return stored(_similar(pairs, sets, percent), "set-links")
@@ -162,6 +166,18 @@ def _sets_of(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "name long, shingles array<long>")
 
 
+def _enough_in_common(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``u``, ``v``) whose listed shingles, a small part of each set, still allow a link.
+
+    A shingle in both sets that is not listed in both stands behind the listed ones of the set whose list ends first.
+    """
+    one = parts.select(F.col("name").alias("u"), F.col("n_shingles").alias("n_u"), F.col("listed").alias("left"))
+    two = parts.select(F.col("name").alias("v"), F.col("n_shingles").alias("n_v"), F.col("listed").alias("right"))
+    most = F.size(F.array_intersect("left", "right")) + F.greatest(F.col("n_u") - F.size("left"), F.col("n_v") - F.size("right"))
+    return pairs.join(one, "u").join(two, "v").where(
+        (100 + percent) * most >= percent * (F.col("n_u") + F.col("n_v"))).select("u", "v").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``u``, ``v``) of sets that are similar enough."""
     one = sets.select(F.col("name").alias("u"), F.col("shingles").alias("left"))
