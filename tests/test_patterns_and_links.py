@@ -6,9 +6,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landing_data import duck, tables_dir
+from linetally.plans import word_sets
 from linetally.plans.link_ranking import phone_host_ranking, rank_links
 from linetally.plans.word_sets import frequent_sets
 
@@ -28,6 +30,18 @@ def test_frequent_sets_equal_a_count_of_all_sets(spark, percent):
     assert len(got) == len({tuple(r.words) for r in got})
 
 
+def test_frequent_sets_add_up_over_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(word_sets, "BLOCK_BYTES", 64)
+    monkeypatch.setattr(word_sets, "SETS_AT_ONCE", 2)
+    texts = ["a b c d"] * 70 + ["b c d e"] * 70 + ["f"] * 60
+    lines = spark.createDataFrame([(t,) for t in texts], "line string").repartition(3)
+    got = {tuple(r.words): r.lines for r in frequent_sets(lines, 35).collect()}
+    subsets = {some for held in ("abcd", "bcde") for size in range(1, 5) for some in combinations(held, size)}
+    assert got == {some: 140 if set(some) <= set("bcd") else 70 for some in subsets}
+    block = next(word_sets._line_bits(["a", "b"])(iter([pa.record_batch({"items": [["a", "x"], ["b", "a"]]})] * 9)))
+    assert block.column("bits")[0].as_buffer().size == 64
+
+
 def _scores(edges):
     nodes = sorted({(0, a) for a, _ in edges} | {(1, b) for _, b in edges})
     place = {node: i for i, node in enumerate(nodes)}
