@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from landing_data import duck, tables_dir
-from linetally.plans import word_sets
+from linetally.plans import link_ranking, word_sets
 from linetally.plans.link_ranking import phone_host_ranking, rank_links
 from linetally.plans.word_sets import frequent_sets
 
@@ -68,6 +68,17 @@ def test_link_scores_equal_the_exact_solution(spark):
     assert rank_links(frame.limit(0), "phone", "host").count() == 0
 
 
+@pytest.mark.parametrize("shared", [0, 500])
+@pytest.mark.parametrize("ends", [("phone", "host"), ("host", "phone")])
+def test_link_scores_do_not_depend_on_where_links_lie(spark, monkeypatch, shared, ends):
+    monkeypatch.setattr(link_ranking, "SHARED_NODES", shared)
+    edges = {(f"n{i}", f"n{i * i % 7}") for i in range(40)} | {(f"n{i}", "n1") for i in range(0, 40, 3)}
+    frame = spark.createDataFrame(sorted(edges), list(ends))
+    names = dict(zip(("phone", "host"), ends))
+    _assert_scores(rank_links(frame, *ends).collect(), {(names[kind], n): score for (kind, n), score in _scores(edges).items()})
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_ranking_of_the_traffic_records(spark):
     root = tables_dir("sf0.001")
     edges = duck(root).execute("SELECT DISTINCT phone, host FROM flow_records WHERE phone IS NOT NULL AND host IS NOT NULL").fetchall()
