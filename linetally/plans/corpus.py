@@ -17,10 +17,11 @@ from linetally.operators.ranking import top_k, top_per_group
 from linetally.operators.sketch import approx_distinct
 from linetally.operators.tokenize import tokenize
 from linetally.operators.once import count_tokens_once
-from linetally.plans.inputs import corpus_rows
+from linetally.plans.inputs import corpus_rows, corpus_text
 from linetally.sources.landing import (CORPUS, read_table, spread_small_input, visible_files,
                                        visible_lines)
 from linetally.session import new_work_dir
+from linetally.sizing import estimated_bytes
 from linetally.sources.sink import publish, write_table
 from linetally.sources.text import split_line_breaks
 
@@ -28,6 +29,10 @@ TOP_WORDS = 100
 KEYWORDS = 10
 # Bytes of an index row group: what a lookup of one word reads at least.
 INDEX_BLOCK_BYTES = 8 << 20
+# Bytes of the stored lines, about, whose words one task counts by file.
+BYTES_PER_COUNT = 8 << 20
+# Bytes of a file that are counted together.
+STRETCH_BYTES = 4 << 20
 
 
 def all_line_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -89,13 +94,26 @@ def distinct_words_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct(tokens, "word", alias="distinct_words")
 
 
+def file_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each token within each visible corpus file: (file_id, word, cnt).
+
+    Lines lie together by file, in stretches of :data:`STRETCH_BYTES`, so most counts of a
+    file add up within a task.  The number of tasks follows the size of the text, which
+    keeps the words that one task counts few.
+    """
+    size = estimated_bytes(read_table(spark, root, "text_lines"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_COUNT))
+    stretch = F.floor(F.col("byte_offset") / STRETCH_BYTES)
+    return word_count(corpus_text(spark, root).repartition(tasks, "file_id", stretch), "line", by=("file_id",))
+
+
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Count each token within each visible corpus file, with the file's path.
 
     Counting happens before the path is attached, so the join carries one row
     per (file, token) instead of one per occurrence.
     """
-    counts = count_tokens_once(corpus_rows(spark, root), "line", by=("file_id",))
+    counts = file_word_counts(spark, root)
     paths = visible_files(read_table(spark, root, "source_files"), CORPUS).select("file_id", "path")
     return counts.join(paths, "file_id").select("file_id", "path", "word", "cnt")
 
@@ -113,8 +131,7 @@ def file_keywords(spark: SparkSession, root: str, k: int = KEYWORDS) -> DataFram
     A word weighs its count in the file times the logarithm of (files / files
     holding the word), so a word that every file holds weighs nothing.
     """
-    path = write_table(count_tokens_once(corpus_rows(spark, root), "line", by=("file_id",)),
-                       new_work_dir(spark, "file-words"))
+    path = write_table(file_word_counts(spark, root), new_work_dir(spark, "file-words"))
     counts = spark.read.parquet(path)
     files = counts.select("file_id").distinct().count()
     holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))

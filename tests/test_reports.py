@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from landing_data import assert_same_rows, duck, tables_dir
@@ -97,3 +99,14 @@ def test_sorted_report_is_in_byte_order(spark):
     phones = [r.phone for r in rows if r.phone is not None]
     assert phones == sorted(phones, key=lambda p: p.encode("utf-8"))
     assert all(r.phone is not None for r in rows[1:]) or rows[0].phone is None
+
+
+def test_tasks_that_count_words_by_file_grow_with_the_text(spark, monkeypatch):
+    root = tables_dir("sf0.001")
+    expected = corpus.word_count_per_file(spark, root).collect()
+    monkeypatch.setattr(corpus, "BYTES_PER_COUNT", 1000)
+    monkeypatch.setattr(corpus, "STRETCH_BYTES", 100)
+    counts = corpus.word_count_per_file(spark, root)
+    tasks = [int(n) for n in re.findall(r"RepartitionByExpression .*, (\d+)", counts._jdf.queryExecution().optimizedPlan().toString())]
+    assert tasks and tasks[0] > spark.sparkContext.defaultParallelism
+    assert_same_rows(counts.collect(), expected)
