@@ -18,16 +18,16 @@ whole sequence as the only shingle.  Null texts and texts without words have no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
 from linetally.llm.flat_text import byte_codes, mix, prefix_sums, rolling_hashes, slices, span_hashes, word_spans
-from linetally.llm.tables import stored
+from linetally.llm.tables import likely_in, stored, stored_for_now
 
 # Shingles are counted in 2**18 buckets by their first bits: a table of 2 MB at every input size.
 _BUCKET_BITS = 18
@@ -117,38 +117,49 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _arrays(listed)],
                                              ["doc_id", "n_shingles", "name", "listed"])
 
-    sizes = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, name long, listed array<long>"), "shingle-index")
-    named = sizes.where("name is not null")
+    with stored_for_now(documents.sparkSession) as store:
+        sizes = store(texts.mapInArrow(index, "doc_id long, n_shingles long, name long, listed array<long>"), "shingle-index")
+        named = sizes.where("name is not null")
+        shared = store(_shared_lists(named), "shared-lists")
+        texts_of_sets = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+
+        def linked(pairs: DataFrame) -> DataFrame:
+            # Stored pairs and ids have a known size: Spark broadcasts them if they are small.  Only lists and texts
+            # that pairs need are shuffled.
+            pairs = store(pairs, "set-pairs")
+            members = store(_ends(pairs).join(texts_of_sets, "name"), "paired-names")
+            parts = store(likely_in(named, members, "doc_id").join(members, ["name", "doc_id"]).select("name", "n_shingles", "listed"), "paired-lists")
+            pairs = store(_enough_in_common(pairs, parts, percent), "close-pairs")
+            members = store(_ends(pairs).join(members, "name"), "paired-sets")
+            sets = store(_sets_of(likely_in(texts, members, "doc_id").join(members, "doc_id").select("name", "text"), words), "shingle-sets")
+            return store(_similar(pairs, sets, percent), "set-links")
+
+        links = linked(_first_pairs(shared, percent))
+        others = linked(_open_pairs(shared, connected_components(links), percent, store))
+        groups = connected_components(links.unionByName(others))
+
+        grouped = sizes.join(groups, sizes["name"] == groups["node"], "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"))
+        smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+        return stored(grouped.join(smallest, "group", "left").select(
+            "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")), "linked-documents")
+
+
+def _shared_lists(named: DataFrame) -> DataFrame:
+    """Entries (``shingle``, ``name``, ``n``, ``position``) of lists with several sets, and the ``first`` set of each list.
+
+    The first set of a list has the fewest shingles that are rarer than the shared one: most likely the text that
+    the others were copied from, so that nearly all sets with a link in the list link to it too.
+    """
     entries = named.select("name", F.col("n_shingles").cast("int").alias("n"), F.posexplode("listed").alias("position", "shingle"))
-    # The first set of a list has the fewest shingles that are rarer than the shared one: most likely the text that
-    # the others were copied from, so that nearly all sets with a link in the list link to it too.
-    lists = entries.groupBy("shingle").agg(F.min(F.struct("position", "name"))["name"].alias("first"),
-                                           F.min("name").alias("least"), F.max("name").alias("most")).where("least != most")
+    whole = Window.partitionBy("shingle").orderBy("position", "name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lists = entries.withColumns({"first": F.first("name").over(whole), "least": F.min("name").over(whole), "most": F.max("name").over(whole)})
     # Equal sets bring equal entries: one of them is enough.
-    shared = stored(entries.join(lists.select("shingle", "first"), "shingle").distinct(), "shared-lists")
-
-    texts_of_sets = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        # Stored pairs and ids have a known size: Spark broadcasts them if they are small, and no text is shuffled.
-        pairs = stored(pairs, "set-pairs")
-        ends = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
-        members = ends.join(texts_of_sets, "name")
-        parts = stored(named.join(members, ["name", "doc_id"]).select("name", "n_shingles", "listed"), "paired-lists")
-        pairs = stored(_enough_in_common(pairs, parts, percent), "close-pairs")
-        ends = pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
-        members = stored(ends.join(texts_of_sets, "name"), "paired-sets")
-        sets = stored(_sets_of(texts.join(members, "doc_id").select("name", "text"), words), "shingle-sets")
-        return stored(_similar(pairs, sets, percent), "set-links")
+    return lists.where("least != most").select("shingle", "name", "n", "position", "first").distinct()
 
-    links = linked(_first_pairs(shared, percent))
-    others = linked(_open_pairs(shared, connected_components(links), percent))
-    groups = connected_components(links.unionByName(others))
 
-    grouped = sizes.join(groups, sizes["name"] == groups["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"))
-    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("u", "v")).alias("name")).distinct()
 
 
 def _sets_of(texts: DataFrame, words: int) -> DataFrame:
@@ -201,14 +212,15 @@ def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
     return one.join(two, "shingle").where(_may_link(percent)).select("u", "v").distinct()
 
 
-def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, groups: DataFrame, percent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Pairs (``u``, ``v``) of sets in a list that may link and are not in the same group yet."""
     # Sizes of linked sets differ by less than one block, so a set looks into its own and the next one.
     block = F.floor(F.log("n") / F.log(F.lit(100 / percent * (1 + 1e-6)))).cast("int")
     placed = shared.join(groups, shared["name"] == groups["node"], "left").select(
         "shingle", "name", "n", "position", "first", F.coalesce("component", "name").alias("group"), block.alias("block"))
-    unsettled = placed.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    placed = stored(placed.join(unsettled.select("shingle"), "shingle"), "open-lists")
+    whole = Window.partitionBy("shingle")
+    placed = placed.withColumns({"least": F.min("group").over(whole), "most": F.max("group").over(whole)})
+    placed = store(placed.where("least != most").drop("least", "most"), "open-lists")
     small = placed.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), F.col("name").alias("u"),
                           F.col("n").alias("n_u"), F.col("position").alias("at_u"), F.col("group").alias("group_u"))
     large = placed.select("shingle", "block", F.col("name").alias("v"), F.col("n").alias("n_v"), F.col("position").alias("at_v"),

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linetally.llm import bpe, html_text, jaccard_join, language, mixing, substring_dedup, suffix_dedup, toxicity
+from linetally.llm.tables import likely_in
+from linetally.session import checkpoint_root
+from linetally.sources.fs import list_names
 
 SCHEMA = "doc_id long, text string, note string"
 
@@ -125,6 +128,23 @@ def test_groups_hold_together_by_links_past_the_first_set(spark):
     assert got == {i: i // 100 * 100 for i, _ in rows}
 
 
+def test_linking_leaves_only_its_result_on_disk(spark, frame):
+    before = set(list_names(spark, checkpoint_root(spark)))
+    linked = jaccard_join.link_documents(frame)
+    # Spark looks after its own checkpoints, the folders rdd-*.
+    made = {name for name in list_names(spark, checkpoint_root(spark)) if not name.startswith("rdd-")} - before
+    assert len(made) == 1 and made.pop().startswith("linked-documents-")
+    assert linked.count() == frame.count()
+
+
+def test_rows_are_thinned_out_before_a_join_without_losing_any(spark):
+    rows = spark.range(-50_000, 50_000).select(F.col("id").alias("key"), F.lit("x").alias("text"))
+    wanted = rows.where("key % 100 = 0").select("key")
+    found = {r.key for r in likely_in(rows, wanted, "key").select("key").collect()}
+    assert found >= set(range(-50_000, 50_000, 100)) and len(found) < 1_100
+    assert likely_in(rows, wanted.limit(0), "key").count() == 0
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     # Made-up documents: a row delivered twice, and rows without an id.
     text = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abc"}
