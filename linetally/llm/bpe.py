@@ -36,10 +36,11 @@ _SPACE = "\\t-\\r \\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u20
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # How a byte-level model parts words further before it merges bytes.
 _PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts are worked on in groups of about this many characters.
-_GROUP_CHARS = 4 << 20
-# A task starts its table anew beyond this many words.
-_REMEMBERED = 1_000_000
+# Texts are worked on in groups of about this many characters. Every word of a group is a
+# Python string for a while, which takes over ten times the memory of its text.
+_GROUP_CHARS = 512 << 10
+# A task starts its table anew beyond this many words: about 40 MB.
+_REMEMBERED = 250_000
 
 
 def _vocabulary(definition: str) -> tuple[dict[int, bytes], dict[str, int]]:

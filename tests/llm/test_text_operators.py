@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,3 +259,22 @@ def test_empty_tables_give_empty_results(frame):
 def test_decoded_digest_is_that_of_the_text(frame, texts):
     got = {r.doc_id: r.decoded_sha256 for r in bpe.token_digests(frame, bpe.tokenizer_definition()).collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t, _ in texts}
+
+
+@pytest.mark.parametrize("operator", ["toxicity", "token ids"])
+def test_long_columns_of_text_take_little_memory(operator):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(5000)]
+    column = pa.array([" ".join(rng.choices(words, k=350)) for _ in range(2000)])  # 4 MB of made-up words
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BUCKET_BITS), 0.0)
+    table = bpe.WordTable(bpe.tokenizer_definition())
+    tracemalloc.start()
+    try:
+        if operator == "toxicity":
+            assert len(model.scores(column)) == len(column)
+        else:
+            assert sum(len(table.encode(group)[1]) for _, group in bpe._groups(column)) == len(column)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
