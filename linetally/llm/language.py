@@ -19,7 +19,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.flat_text import mix, prefix_sums, rolling_hashes
+from linetally.llm.flat_text import mix, prefix_sums, rolling_hashes, slices, span_hashes
 from linetally.llm.tables import schema_with, stored
 
 UNKNOWN = "und"
@@ -39,10 +38,23 @@ _WORDS_TOGETHER = 20_000
 _DISCOUNT = 0.75
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _REMEMBERED = 500_000
+# Text that is split into words at once.
+_SPLIT_BYTES = 2 << 20
+# Chance of a character that no model has seen.
+_UNSEEN = 1e-4
+
+
+def _split(texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
+    """Words of some rows at a time, after the number of the first row; a text without words has an empty one."""
+    for first, _, offsets in slices(texts, _SPLIT_BYTES):
+        yield first, pc.utf8_split_whitespace(texts.slice(first, len(offsets) - 1).fill_null(""))
 
 
 def _letters(word: str) -> str:
-    """A word less all that is no letter; fractions, raised digits and Roman numerals are none."""
+    """A word in lower case, less all that is no letter; fractions, raised digits and Roman numerals are none."""
+    word = word.lower()
+    if word.isalpha():
+        return word
     rest = _NOT_LETTERS.sub("", word)
     return rest if not rest or rest.isalpha() else "".join(filter(str.isalpha, rest))
 
@@ -96,10 +108,12 @@ def count_grams(documents: DataFrame, order: int = ORDER, text: str = "text", la
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts[name].update(value.as_py().lower().split())
-                if len(counts[name]) > _REMEMBERED:
-                    yield grams(counts)
+            for name in batch.column(0).unique().to_pylist():
+                for _, words in _split(batch.filter(pc.equal(batch.column(0), name)).column(1)):
+                    found = words.flatten().value_counts()
+                    counts[name].update(dict(zip(*(found.field(i).to_numpy(zero_copy_only=False).tolist() for i in (0, 1)))))
+                    if len(counts[name]) > _REMEMBERED:
+                        yield grams(counts)
         yield grams(counts)
 
     rows = documents.where(F.col(text).isNotNull() & (F.col(lang) != "")).select(lang, text)
@@ -128,31 +142,53 @@ def smoothed(grams: DataFrame) -> DataFrame:
     return shares.unionByName(weights).groupBy("lang", "gram").agg(F.max("share").alias("share"), F.max("weight").alias("weight"))
 
 
+def _find(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted hash would be among sorted ones, and whether it is there."""
+    place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    return place, hashes[place] == wanted
+
+
 def _lookup_tables(rows: pa.Table, languages: list[str], order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tables of :class:`LanguageModels` from rows of :func:`smoothed`."""
+    """Tables of :class:`LanguageModels` from rows of :func:`smoothed`.
+
+    What a sequence leaves to shorter ones is added up here, once, so a character
+    needs only the longest known sequence that ends with it.
+    """
     lengths = pc.utf8_length(rows["gram"]).to_numpy()
     place = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
     share, weight = pc.fill_null(rows["share"], 0.0).to_numpy(), pc.fill_null(rows["weight"], 1.0).to_numpy()
-    tables = []
-    for length in range(order + 1):
+    nothing = np.zeros(1, np.uint64)
+    left = np.ones((1, len(languages)), np.float32)
+    left[0, place[lengths == 0]] = weight[lengths == 0]
+    chance = np.full(left.shape, _UNSEEN)
+    tables = [(nothing, -np.log(chance), left)]
+    for length in range(1, order + 1):
         here = np.flatnonzero(lengths == length)
-        hashes = [np.zeros(0 if length else len(here), np.uint64)]
-        for first in range(0, len(here) if length else 0, 100_000):
+        hashes = [np.zeros((0, 3), np.uint64)]
+        for first in range(0, len(here), 100_000):
             text = "".join(rows["gram"].take(pa.array(here[first:first + 100_000])).to_pylist())
-            hashes.append(rolling_hashes(prefix_sums(_codes(text)), length)[::length])
-        known, row = np.unique(np.concatenate(hashes), return_inverse=True)
+            sums, starts = prefix_sums(_codes(text)), np.arange(0, len(text), length)
+            ends = starts + length
+            # Each sequence, the one before its last character, and the one after its first.
+            hashes.append(np.column_stack([span_hashes(sums, a, b) for a, b in ((starts, ends), (starts, ends - 1), (starts + 1, ends))]))
+        own, before, after = np.concatenate(hashes).T
+        known, one, row = np.unique(own, return_index=True, return_inverse=True)
+        # Every part of a known sequence is known too.
+        chance = chance[_find(tables[-1][0], after[one])[0]]
+        chance *= left[_find(tables[-1][0], before[one])[0]]
+        chance[row, place[here]] += share[here].astype(np.float32)
+        left = np.ones(chance.shape, np.float32)
+        left[row, place[here]] = weight[here]
         if not len(known):
-            known = np.zeros(1, np.uint64)
-        shares, weights = np.zeros((len(known), len(languages)), np.float32), np.ones((len(known), len(languages)), np.float32)
-        shares[row, place[here]], weights[row, place[here]] = share[here], weight[here]
-        tables.append((known, shares, weights))
+            known, chance, left = nothing, np.ones((1, len(languages))), np.ones((1, len(languages)), np.float32)
+        tables.append((known, -np.log(chance), left))
     return tables
 
 
 @dataclass
 class LanguageModels:
     languages: list[str]
-    #: By length of sequence: sorted hashes, and the share and the left weight of each sequence by language.
+    #: By length of sequence: sorted hashes, and by language the nats of each sequence's last character and the weight it leaves.
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     #: Nats per character beyond which a text is rejected.
     limit: float = float("inf")
@@ -166,39 +202,41 @@ class LanguageModels:
         clean = [_letters(word) for word in words]
         text, depth = _framed(clean)
         sums = prefix_sums(_codes(text))
-        chance = np.full((len(text), len(self.languages)), 1e-4)
-        left = np.repeat(self.tables[0][2][:1], len(text), axis=0)
-        for length, (hashes, share, weight) in enumerate(self.tables[1:], 1):
-            grams = rolling_hashes(sums, length)
-            place = np.minimum(np.searchsorted(hashes, grams), len(hashes) - 1)
-            known = hashes[place] == grams
-            used = depth[length - 1:] >= length - 1
-            here = np.where((known & used)[:, None], share[place], 0)
-            end = slice(length - 1, None)
-            chance[end] = np.where(used[:, None], here + left[end] * chance[end], chance[end])
-            left = np.ones_like(chance)
-            left[length:] = np.where(known[:-1, None], weight[place[:-1]], 1)
-        costs = np.concatenate([[np.zeros(len(self.languages))], np.cumsum(-np.log(chance[1:]), axis=0)])
+        nats = np.zeros((len(text), len(self.languages)))
+        # Most characters end a known sequence of full length; the others fall back to shorter ones.
+        rest = np.arange(1, len(text))
+        for length in range(len(self.tables) - 1, 0, -1):
+            fits = depth[rest] >= length - 1
+            ends = rest[fits]
+            place, known = _find(self.tables[length][0], span_hashes(sums, ends - length + 1, ends + 1))
+            nats[ends[known]] += self.tables[length][1][place[known]]
+            ends = ends[~known]
+            hashes, _, left = self.tables[length - 1]
+            place, known = _find(hashes, span_hashes(sums, ends - length + 1, ends))
+            nats[ends[known]] -= np.log(left[place[known]], dtype=np.float64)
+            rest = np.concatenate([rest[~fits], ends])
+        nats[rest] += self.tables[0][1]
+        costs = np.concatenate([[np.zeros(len(self.languages))], np.cumsum(nats[1:], axis=0)])
         sizes = np.fromiter(map(len, clean), np.int64, len(clean))
         edges = np.concatenate([[0], np.cumsum(sizes + 1)])
         return np.column_stack([np.diff(costs[edges], axis=0), sizes + 1]) * (sizes > 0)[:, None]
 
-    def costs(self, texts: list[str]) -> np.ndarray:
+    def costs(self, texts: pa.Array) -> np.ndarray:
         """Sums of :meth:`word_costs` over each text; each distinct word is worked out once."""
-        if len(self.places) > _REMEMBERED:
-            self.places.clear()
-            self.learnt.clear()
-        words = [text.lower().split() for text in texts]
-        new = list(set().union(*words) - self.places.keys())
-        if new:
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.learnt[:] = [np.concatenate([*self.learnt, *(self.word_costs(new[i:i + 50_000]) for i in range(0, len(new), 50_000))])]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         out = np.zeros((len(texts), len(self.languages) + 1))
-        if len(place):
-            filled = counts > 0
-            out[filled] = np.add.reduceat(self.learnt[0][place], (np.cumsum(counts) - counts)[filled])
+        for first, split in _split(texts):
+            if len(self.places) > _REMEMBERED:
+                self.places.clear()
+                self.learnt.clear()
+            coded = split.flatten().dictionary_encode()
+            words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = [word for word in words if word not in self.places]
+            if new:
+                self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+                self.learnt[:] = [np.concatenate([*self.learnt, *(self.word_costs(new[i:i + 50_000]) for i in range(0, len(new), 50_000))])]
+            known = self.learnt[0][np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
+            counts = pc.list_value_length(split).to_numpy()
+            out[first:first + len(split)] = np.add.reduceat(known[coded.indices.to_numpy()], np.cumsum(counts) - counts)
         return out
 
 
@@ -222,7 +260,7 @@ def _looked_up_costs(documents: DataFrame, models: LanguageModels) -> DataFrame:
         for batch in batches:
             rows, found, times = [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = Counter(_letters(word) for word in (text.as_py() or "").lower().split())
+                counts = Counter(_letters(word) for word in (text.as_py() or "").split())
                 counts.pop("", None)
                 rows += [row] * len(counts)
                 found += counts.keys()
@@ -266,9 +304,7 @@ def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame
                     costs[row] = value or 0
                 batch = batch.select(batch.schema.names[:-1])
             elif languages:
-                column = batch.column("text")
-                for first in range(0, len(batch), 256):
-                    costs[first:first + 256] = shared.value.costs([t or "" for t in column.slice(first, 256).to_pylist()])
+                costs = shared.value.costs(batch.column("text"))
             size = costs[:, -1]
             rate = costs[:, :-1] / np.maximum(size, 1)[:, None] if languages else np.zeros((len(batch), 1))
             best = rate.min(1)

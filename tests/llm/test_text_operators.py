@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -183,6 +184,29 @@ def test_rare_sequences_stay_in_a_large_model(spark):
     assert len(models.tables[5][0]) == len({text for word in words for text in (f" {word}", f"{word} ")})
 
 
+def test_a_known_character_is_looked_up_once_and_others_fall_back(spark, monkeypatch):
+    rows = [("kalomi lomika mikalo", "aa"), ("strung schung Strung", "bb")]
+    models = language.train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    counts = language.count_grams(spark.createDataFrame(rows, "text string, lang string"))
+    learnt = {(r.lang, r.gram): r for r in language.smoothed(counts).collect()}
+
+    def chance(lang: str, before: str, char: str) -> float:
+        shorter = chance(lang, before[1:], char) if before else 1e-4
+        row, context = learnt.get((lang, before + char)), learnt.get((lang, before))
+        return (row and row.share or 0) + (context.weight if context and context.weight is not None else 1) * shorter
+
+    words = ["kalomi", "strung", "kastru", "xyz", "l"]
+    expected = [[-sum(math.log(chance(lang, f" {w} "[max(0, i - 4):i], f" {w} "[i])) for i in range(1, len(w) + 2)) for lang in ("aa", "bb")] + [len(w) + 1]
+                for w in words]
+    assert models.word_costs(words) == pytest.approx(np.array(expected), rel=1e-6)
+
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *args, **kwargs: searched.append(np.size(v)) or search(a, v, *args, **kwargs))
+    models.word_costs(["kalomi", "schung"] * 100)
+    # One search for the place of each character in its word, one in the models.
+    assert sum(searched) <= 2 * (7 * 200 + 1)
+
+
 def test_toxicity_finds_the_marked_word_also_misspelt(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(200)]
