Sort phrase index places once instead of gathering them first

Symptom: Building the index for phrase_search spilled to disk, in three of its steps.
Evidence: Every word was grouped by line before the sort. On 163 MB of stored lines with 2 GB of memory for 6 tasks, both sides of that grouping and the sort after it spilled 2,348 MB to disk, and 1,399 MB were shuffled.
Fix: Each place of a word is now one index row (word, file_id, byte_offset, position), so only the sort remains, and its task count follows the size of the text. An index stored earlier, which holds lists in a column named positions, has to be built again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 604 s, shuffle 4.66 -> 2.57 GB, spill 1.45 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 4294 -> 2269 s, shuffle 28.73 -> 15.21 GB, spill 8.27 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 865 -> 458 s, shuffle 4.66 -> 2.57 GB, spill 1.45 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -29,6 +29,8 @@ TOP_WORDS = 100
 KEYWORDS = 10
 # Bytes of an index row group: what a lookup of one word reads at least.
 INDEX_BLOCK_BYTES = 8 << 20
+# Bytes of the stored lines, about, whose words one task sorts for an index.
+INDEXED_BYTES = 4 << 20
 # Bytes of the stored lines, about, whose words one task counts by file.
 BYTES_PER_COUNT = 8 << 20
 # Bytes of a file that are counted together.

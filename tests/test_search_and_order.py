@@ -9,7 +9,7 @@ import pytest
 
 from landing_data import duck, tables_dir
 from linetally.operators.custom import longest_run, reduce_groups
-from linetally.plans.phrases import build_phrase_index, find_phrases
+from linetally.plans.phrases import build_phrase_index, find_phrases, word_places
 from linetally.plans.reference_sql import reference_sql
 from linetally.plans.spelling import core_word_counts, one_edit_pairs
 from linetally.plans.upload_quantiles import QUANTILES, upload_quantiles_by_span
@@ -58,6 +58,21 @@ def test_phrases_are_found_where_they_stand(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 20_000  # of 40,013 rows in the index
 
 
+def test_word_places_are_sorted_once_and_never_gathered(spark, tmp_path):
+    rows = [(2, 0, "b a b"), (1, 7, "a\ta"), (1, None, "to be"), (1, None, "to be or"), (None, 3, "b"), (1, 0, ""), (1, 3, None)]
+    places = word_places(spark.createDataFrame(rows, "file_id long, byte_offset long, line string"))
+    assert list(map(tuple, places.collect())) == [
+        ("a", 1, 7, 1), ("a", 1, 7, 2), ("a", 2, 0, 2), ("b", None, 3, 1), ("b", 2, 0, 1), ("b", 2, 0, 3),
+        ("be", 1, None, 2), ("be", 1, None, 2), ("or", 1, None, 3), ("to", 1, None, 1), ("to", 1, None, 1)]
+    plan = places._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Repartition") == 1
+    lines = spark.createDataFrame(rows, "file_id long, byte_offset long, line string")
+    path = build_phrase_index(lines, str(tmp_path / "index"))
+    got = find_phrases(spark, path, ["to be", "b", "a a"]).collect()
+    # Two lines under one key count as one line that holds every place twice.
+    assert sorted(map(str, map(tuple, got))) == ["('a a', 1, 7, 1)", "('b', 2, 0, 1)", "('b', 2, 0, 3)", "('b', None, 3, 1)"]
+
+
 def _one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
