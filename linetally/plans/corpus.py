Move words once when building the word index

Symptom: Building the index for word_index spilled to disk, in all of its steps.
Evidence: Each scan task gathered the lines of every word it met before the first shuffle, and the result was shuffled again to sort it. On 163 MB of stored lines with 2 GB of memory for 6 tasks, this spilled 1,053 MB to disk and shuffled 687 MB.
Fix: Copies of lines are dropped first. The words are then dealt out in the order of the index, into as many tasks as the size of the text asks for, and gathered and sorted there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 630 s, shuffle 2.36 -> 2.13 GB, spill 0.45 -> 0.00 GB, read 0.93 -> 0.94 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 302 -> 118 MB; at 6 GB of input CPU 2885 -> 3056 s, shuffle 14.27 -> 12.67 GB, spill 6.29 -> 0.71 GB, read 6.01 -> 6.03 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 603 -> 621 s, shuffle 2.36 -> 2.13 GB, spill 0.45 -> 0.00 GB, read 0.93 -> 0.94 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 302 -> 118 MB.

@@ -18,10 +18,10 @@ from linetally.operators.sketch import approx_distinct
 from linetally.operators.tokenize import tokenize
 from linetally.operators.once import count_tokens_once
 from linetally.plans.inputs import corpus_rows, corpus_text
-from linetally.sources.landing import (CORPUS, read_table, spread_small_input, visible_files,
+from linetally.sources.landing import (CORPUS, read_table, spread_small_input, unique_lines, visible_files,
                                        visible_lines)
 from linetally.session import new_work_dir
-from linetally.sizing import estimated_bytes
+from linetally.sizing import estimated_bytes, partitions_for
 from linetally.sources.sink import publish, write_table
 from linetally.sources.text import split_line_breaks
 
@@ -143,19 +143,27 @@ def file_keywords(spark: SparkSession, root: str, k: int = KEYWORDS) -> DataFram
         "file_id", "rank", "word", "cnt", "weight")
 
 
+def lines_of_words(rows: DataFrame) -> DataFrame:
+    """The lines that hold each word, (word, file_id, offsets), sorted by word over all files.
+
+    Words are dealt out by the order of the result, so that they are moved once, and into as
+    many tasks as the size of the text asks for, so that each gathers few.  Copies of a line
+    are dropped before, or the words of a line with many copies would meet in a few tasks.
+    """
+    words = F.array_distinct(F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), F.lit(0)))
+    held = unique_lines(rows).select(F.explode(words).alias("word"), "file_id", "byte_offset")
+    return (held.repartitionByRange(partitions_for(rows, INDEXED_BYTES), "word", "file_id")
+            .groupBy("word", "file_id").agg(F.sort_array(F.collect_set("byte_offset")).alias("offsets"))
+            .sortWithinPartitions("word", "file_id"))
+
+
 def build_word_index(rows: DataFrame, path: str) -> str:
     """Write an index of the lines that hold each word: (word, file_id, offsets).
 
     The index is sorted by word over all its files and cut into small row
     groups, so that a filter on ``word`` reads only the row groups around it.
-    Copies of a line fall together in the set of offsets.
     """
-    words = F.array_distinct(F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), F.lit(0)))
-    index = (rows.select(F.explode(words).alias("word"), "file_id", "byte_offset")
-             .groupBy("word", "file_id")
-             .agg(F.sort_array(F.collect_set("byte_offset")).alias("offsets")))
-    ordered = index.orderBy("word", "file_id")
-    return publish(ordered, path, lambda writer, dst: writer.option(
+    return publish(lines_of_words(rows), path, lambda writer, dst: writer.option(
         "parquet.block.size", INDEX_BLOCK_BYTES).parquet(dst))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from landing_data import duck, tables_dir
 from linetally.operators.custom import longest_run, reduce_groups
+from linetally.plans.corpus import lines_of_words
 from linetally.plans.phrases import build_phrase_index, find_phrases, word_places
 from linetally.plans.reference_sql import reference_sql
 from linetally.plans.spelling import core_word_counts, one_edit_pairs
@@ -58,6 +59,22 @@ def test_phrases_are_found_where_they_stand(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 20_000  # of 40,013 rows in the index
 
 
+@pytest.mark.parametrize("all_keys", ["false", "true"])
+def test_words_move_once_to_the_lines_that_hold_them(spark, all_keys):
+    rows = [(2, 0, "b a b"), (1, 7, "a\ta"), (1, 7, "a\ta"), (1, 3, "a"), (1, 3, "c"), (1, None, "to a"), (None, 3, "b"),
+            (None, 1, "b"), (3, None, "to"), (1, 0, ""), (1, 9, None)]
+    before = spark.conf.get("spark.sql.requireAllClusterKeysForDistribution")
+    spark.conf.set("spark.sql.requireAllClusterKeysForDistribution", all_keys)
+    try:
+        index = lines_of_words(spark.createDataFrame(rows, "file_id long, byte_offset long, line string"))
+        assert list(map(tuple, index.collect())) == [
+            ("a", 1, [3, 7]), ("a", 2, [0]), ("b", None, [1, 3]), ("b", 2, [0]), ("c", 1, [3]), ("to", 1, []), ("to", 3, [])]
+        plan = index._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.requireAllClusterKeysForDistribution", before)
+    assert "rangepartitioning(word" in plan and "hashpartitioning(word" not in plan
+
+
 def test_word_places_are_sorted_once_and_never_gathered(spark, tmp_path):
     rows = [(2, 0, "b a b"), (1, 7, "a\ta"), (1, None, "to be"), (1, None, "to be or"), (None, 3, "b"), (1, 0, ""), (1, 3, None)]
     places = word_places(spark.createDataFrame(rows, "file_id long, byte_offset long, line string"))
