Move words once when looking for spelling variants

Symptom: spelling_variants shuffled far more than it read.
Evidence: Each word was shuffled with all its single deletions four times: once for each side of the join for replaced characters, and twice for missing ones, first to drop repeats. Over 0.04 GB of tables, 366 MB were shuffled and as many read.
Fix: One join now finds both kinds of pairs. A word also stands for itself with nothing deleted, and repeats are left out by looking at neighbouring characters. Both sides of the join are the same rows, so Spark shuffles them once; long words, which meet by halves, do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 380 -> 268 s, shuffle 2.64 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 239 -> 201 MB; at 6 GB of input CPU 1205 -> 890 s, shuffle 14.03 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.04 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 275 MB; with hot keys, at 1 GB of input CPU 341 -> 284 s, shuffle 2.64 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.50 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 239 -> 201 MB.

@@ -30,29 +30,38 @@ def core_word_counts(counts: DataFrame) -> DataFrame:
     return cores.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
+def _meetings(rows: DataFrame, condition: str) -> DataFrame:
+    """Every two words of ``rows``, named a and b, for which ``condition`` holds.
+
+    As long as no part of it restricts one of the two alone, Spark moves the rows once for both.
+    """
+    return rows.alias("a").join(rows.alias("b"), F.expr(condition)).select(
+        "a.word", "a.cnt", F.col("b.word").alias("longer"), F.col("b.cnt").alias("longer_cnt"))
+
+
 def one_edit_pairs(counts: DataFrame, long_word: int = LONG_WORD) -> DataFrame:
     """All pairs of distinct words (word, cnt) that differ by one inserted, deleted or replaced character.
 
     Returns (word, variant, cnt, variant_cnt), the more frequent word first, equal counts in byte order.
     """
     sized = counts.withColumn("length", F.char_length("word"))
-    gone = sized.where(F.col("length") <= long_word + 1).select(
-        F.col("word").alias("longer"), F.col("cnt").alias("longer_cnt"), "length", F.explode(F.expr("sequence(1, length)")).alias("place")
-    ).withColumn("rest", F.expr("concat(left(longer, place - 1), substr(longer, place + 1))"))
-    short = gone.where(F.col("length") <= long_word)
-    other = short.select(F.col("longer").alias("word"), F.col("longer_cnt").alias("cnt"), "place", "rest")
-    replaced = other.join(short, ["place", "rest"]).where("word < longer").select("word", "cnt", "longer", "longer_cnt")
-    missing = (gone.select("longer", "longer_cnt", "rest").distinct()
-               .join(sized.where(F.col("length") <= long_word), F.col("rest") == F.col("word")).select("word", "cnt", "longer", "longer_cnt"))
+    # At place 0 nothing is deleted, so a word also meets those that lack one of its characters.
+    rests = sized.where(F.col("length") <= long_word + 1).select(
+        "word", "cnt", F.explode(F.expr("sequence(0, length)")).alias("place")
+    ).withColumn("rest", F.expr("concat(left(word, place - 1), substr(word, place + 1))"))
+    # Deleting any of several equal neighbours leaves the same, so only the last of them counts.
+    replaced = "a.place = b.place and a.word < b.word"
+    missing = "a.place = 0 and b.place > 0 and substr(b.word, b.place, 1) != substr(b.word, b.place + 1, 1)"
+    # Two long words meet by halves.
+    met = _meetings(rests, f"a.rest = b.rest and ({replaced} or {missing})").where(
+        F.least(F.char_length("word"), F.char_length("longer")) <= long_word)
     # Halves are cut for the shorter word of a pair, which may be this one or have one character less.
     halves = sized.where(F.col("length") > long_word).select(
         "word", "cnt", F.explode(F.expr("array_distinct(array(length div 2, (length - 1) div 2))")).alias("half")).select(
         "word", "cnt", F.explode(F.expr("array(struct('first' AS side, left(word, half) AS part), struct('last' AS side, right(word, half) AS part))")).alias("key"))
-    partner = halves.select("key", F.col("word").alias("longer"), F.col("cnt").alias("longer_cnt"))
-    near = halves.join(partner, "key").where("word < longer").select("word", "cnt", "longer", "longer_cnt").distinct().where(
-        F.levenshtein("word", "longer", 1) == 1)
+    near = _meetings(halves, "a.key = b.key").where("word < longer").distinct().where(F.levenshtein("word", "longer", 1) == 1)
     first = "cnt > longer_cnt or (cnt = longer_cnt and word < longer)"
-    return replaced.unionByName(missing).unionByName(near).select(
+    return met.unionByName(near).select(
         F.expr(f"if({first}, word, longer)").alias("word"), F.expr(f"if({first}, longer, word)").alias("variant"),
         F.greatest("cnt", "longer_cnt").alias("cnt"), F.least("cnt", "longer_cnt").alias("variant_cnt"))
 

@@ -110,6 +110,26 @@ def test_spelling_variants_equal_a_comparison_of_all_words(spark, long_word):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_words_move_once_to_meet_their_variants(spark, tmp_path):
+    words = [("aab", 2), ("ab", 2), ("aaab", 1), ("b", None), (None, 3), ("abcdef", 1), ("abcde", 1), ("abcdeg", 4)]
+    spark.createDataFrame(words, "word string, cnt long").write.parquet(str(tmp_path / "words"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = one_edit_pairs(spark.read.parquet(str(tmp_path / "words")), long_word=5)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, pairs.collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == [("aab", "aaab", 2, 1), ("aab", "ab", 2, 2), ("ab", "b", 2, 2), ("abcde", "abcdef", 1, 1),
+                   ("abcdeg", "abcde", 4, 1), ("abcdeg", "abcdef", 4, 1)]
+    # One exchange for each way to meet, and one to drop repeated meetings of long words.
+    assert plan.count("ReusedExchange") == 2 and plan.count("- Exchange hashpartitioning") == 3
+
+
 def test_words_lose_what_surrounds_their_letters(spark):
     tokens = [('"word,"', 2), ("word", 1), ("...", 5), ("7", 1), ("x", 1), ("(x)", 1), ("a-b́!", 1), ("\n1a\nb2", 1)]
     got = {r.word: r.cnt for r in core_word_counts(spark.createDataFrame(tokens, "word string, cnt long")).collect()}
